@@ -1,0 +1,23 @@
+"""Size-checked broadcast of lookup relations."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Lookups at or under this many rows are shipped to every task; anything larger
+# is joined with a shuffle so that no executor has to hold it whole.
+DEFAULT_BROADCAST_ROWS = 100_000
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """Mark ``df`` for broadcast only after proving it has at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Past the bound the frame is
+    returned unhinted, so the join falls back to a shuffle join (and adaptive
+    execution may still broadcast it if its real size turns out small).
+    """
+    n = df.limit(max_rows + 1).count()
+    if n <= max_rows:
+        return F.broadcast(df)
+    return df
