@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 _SUCCESS = "_SUCCESS"
 _VERSION_PREFIX = "v="
+_PART_PREFIX = "part="
 
 
 def new_token() -> str:
@@ -42,18 +43,21 @@ class TableStore:
         fs = jpath.getFileSystem(self.spark._jsc.hadoopConfiguration())
         return fs, jpath
 
-    def _versions(self, name: str) -> list[str]:
+    def _complete_dirs(self, name: str, prefix: str) -> list[str]:
         fs, jpath = self._fs_and_path(f"{self.root}/{name}")
         if not fs.exists(jpath):
             return []
         found = []
         for status in fs.listStatus(jpath):
             leaf = status.getPath().getName()
-            if status.isDirectory() and leaf.startswith(_VERSION_PREFIX):
+            if status.isDirectory() and leaf.startswith(prefix):
                 if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), _SUCCESS)):
                     found.append(leaf)
         return sorted(found)
 
+    def _versions(self, name: str) -> list[str]:
+        return self._complete_dirs(name, _VERSION_PREFIX)
+
     # -- public API ----------------------------------------------------------
     def path_of(self, name: str) -> str | None:
         """Folder of the newest complete version of ``name``, or None."""
@@ -63,15 +67,61 @@ class TableStore:
     def exists(self, name: str) -> bool:
         return self.path_of(name) is not None
 
-    def write(self, df: DataFrame, name: str, partition_by: Iterable[str] | None = None) -> str:
-        """Replace table ``name`` whole with the rows of ``df``; returns the version folder."""
-        path = f"{self.root}/{name}/{_VERSION_PREFIX}{new_token()}"
+    def write(
+        self,
+        df: DataFrame,
+        name: str,
+        partition_by: Iterable[str] | None = None,
+        run_id: str | None = None,
+    ) -> str:
+        """Replace table ``name`` whole with the rows of ``df``; returns the version folder.
+
+        With ``run_id`` the version is tagged by that run (versions of later
+        runs must get later ids) so that a rerun can tell which tables the run
+        already finished; see :meth:`written_in_run`.
+        """
+        tag = f"{run_id}.{new_token()}" if run_id else new_token()
+        path = f"{self.root}/{name}/{_VERSION_PREFIX}{tag}"
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         return path
 
+    def written_in_run(self, name: str, run_id: str) -> bool:
+        """Whether a complete version of ``name`` was written by run ``run_id``."""
+        return bool(self._complete_dirs(name, f"{_VERSION_PREFIX}{run_id}."))
+
+    def append_part(self, df: DataFrame, name: str, part_id: str) -> bool:
+        """Add the rows of ``df`` to the append-only table ``name`` as part ``part_id``.
+
+        Writing a part that is already complete does nothing and returns False,
+        so a replayed batch is never added twice. A part left incomplete by a
+        stopped write is ignored by readers and written again.
+        """
+        if self._complete_dirs(name, f"{_PART_PREFIX}{part_id}."):
+            return False
+        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{_PART_PREFIX}{part_id}.{new_token()}")
+        return True
+
+    def read_parts(self, name: str, schema=None, only: Iterable[str] | None = None) -> DataFrame:
+        """Complete parts of an append-only table (all, or those in ``only``), one attempt per part."""
+        wanted = set(only) if only is not None else None
+        chosen: dict[str, str] = {}
+        for leaf in self._complete_dirs(name, _PART_PREFIX):
+            part_id = leaf[len(_PART_PREFIX):].rsplit(".", 1)[0]
+            if wanted is None or part_id in wanted:
+                chosen.setdefault(part_id, leaf)
+        paths = [f"{self.root}/{name}/{leaf}" for leaf in sorted(chosen.values())]
+        if not paths:
+            if schema is None:
+                raise FileNotFoundError(f"table {name!r} has no complete part under {self.root}")
+            return self.spark.createDataFrame([], schema)
+        reader = self.spark.read
+        if schema is not None:
+            reader = reader.schema(schema)
+        return reader.parquet(*paths)
+
     def read(self, name: str) -> DataFrame:
         """The newest complete version of table ``name``."""
         path = self.path_of(name)
