@@ -8,10 +8,8 @@ from basketcpi.functions.parsing import (
     round_half_away,
     text_or_nan,
 )
-from basketcpi.functions.lookup import bounded_broadcast
 
 __all__ = [
-    "bounded_broadcast",
     "month_of",
     "parse_amount",
     "parse_decimal_text",

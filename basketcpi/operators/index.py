@@ -2,30 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcpi.functions import bounded_broadcast, round_half_away
-from basketcpi.operators.baskets import active_months, base_weights
+from basketcpi.functions import round_half_away
 
-# Normalised prices have one row per bucket and month: a few hundred rows.
-PRICE_ROWS = 100_000
 
-
-def personal_index(weights: DataFrame, cpi_norm: DataFrame, basket: DataFrame | None = None) -> DataFrame:
+def personal_index(weights: DataFrame, cpi_norm: DataFrame) -> DataFrame:
     """``round(sum(w0 * cpi_index), 2)`` per user and active month.
 
-    Each active month joins the user's base basket (on user, no shuffle: both
-    sides are clustered by user), then the month's normalised prices (a
-    broadcast). Unpriced buckets drop out and weights are not renormalised, so
-    the sum can be partial; a month with no priced bucket has no row. The
-    month's own spending mix never matters, only that it is active.
+    One pass over the weights, which are clustered by user: a window over the
+    user finds the base month and carries the base basket (one entry per
+    detail category of that month, so a short array) to every row; each
+    active month then prices that basket against the month's normalised
+    prices (a broadcast join when Spark's size estimate allows, as it does for
+    a table of one row per bucket and month). Unpriced buckets drop out and
+    weights are not renormalised, so the sum can be partial; a month with no
+    priced bucket has no row. The month's own spending mix never matters, only
+    that it is active.
     """
-    if basket is None:
-        basket = base_weights(weights)
-    months = active_months(weights)
-    prices = bounded_broadcast(cpi_norm.select("category", "month", "cpi_index"), PRICE_ROWS)
-    priced = months.join(basket.select("cc_num", "category", "w0"), "cc_num").join(prices, ["category", "month"])
+    user = Window.partitionBy("cc_num")
+    based = weights.withColumn("_base", F.min("month").over(user))
+    basket = F.collect_list(
+        F.when(F.col("month") == F.col("_base"), F.struct(F.col("category"), F.col("weight").alias("w0")))
+    ).over(user)
+    months = based.withColumn("_basket", basket).groupBy("cc_num", "month").agg(F.first("_basket").alias("_basket"))
+    items = months.select("cc_num", "month", F.explode("_basket").alias("_b")).select(
+        "cc_num", "month", F.col("_b.category").alias("category"), F.col("_b.w0").alias("w0")
+    )
+    priced = items.join(cpi_norm.select("category", "month", "cpi_index"), ["category", "month"])
     return priced.groupBy("cc_num", "month").agg(
         round_half_away(F.sum(F.col("w0") * F.col("cpi_index")), 2).alias("personal_cpi")
     )

@@ -7,13 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcpi.functions import bounded_broadcast, parse_decimal_text
+from basketcpi.functions import parse_decimal_text
 from basketcpi.taxonomy import DEFAULT_BUCKET, HEADLINE_BUCKET, PRICE_END_YEAR, PRICE_START_YEAR
 
-# Series maps and price tables are a few hundred rows per series; anything past
-# this bound is not a lookup and is joined with a shuffle.
-LOOKUP_ROWS = 100_000
-
 _MONTHLY_PERIOD = r"^M(0[1-9]|1[0-2])$"
 _YEAR = r"^[0-9]{4}$"
 
@@ -54,14 +50,14 @@ def select_series(
 
     The range decides each bucket's first loaded month and so its price base.
     """
-    ids = bounded_broadcast(_series_ids_frame(series, obs.sparkSession).distinct(), LOOKUP_ROWS)
+    ids = _series_ids_frame(series, obs.sparkSession).distinct()
     in_range = obs.where(F.year("month").between(start, end))
     return in_range.join(ids, "series_id", "left_semi")
 
 
 def label_series(obs: DataFrame, series_map: DataFrame, default: str = DEFAULT_BUCKET) -> DataFrame:
     """Attach the bucket of each observation's series; unlisted series get ``default``."""
-    lookup = bounded_broadcast(series_map.select("series_id", F.col("bucket").alias("_bucket")), LOOKUP_ROWS)
+    lookup = series_map.select("series_id", F.col("bucket").alias("_bucket"))
     return obs.join(lookup, "series_id", "left").select(
         "series_id", "month", F.coalesce("_bucket", F.lit(default)).alias("category"), "value"
     )
@@ -93,9 +89,11 @@ def cpi_base_values(cpi_series: DataFrame) -> DataFrame:
 def normalize_cpi(cpi_series: DataFrame) -> DataFrame:
     """``cpi_norm``: each bucket's value over its base value, times 100, unrounded.
 
-    Two series priced into one bucket would give one bucket two values in a
-    month; that is an error, not two rows.
+    The base (first month) and its value come from windows over the bucket, so
+    the prices are read once. Two series priced into one bucket would give one
+    bucket two values in a month; that is an error, not two rows.
     """
+    bucket = Window.partitionBy("category")
     per_month = Window.partitionBy("category", "month")
     checked = cpi_series.withColumn("_n", F.count(F.lit(1)).over(per_month)).withColumn(
         "value",
@@ -103,10 +101,9 @@ def normalize_cpi(cpi_series: DataFrame) -> DataFrame:
             F.raise_error(F.concat(F.lit("two price series in one bucket: "), F.col("category")))
         ),
     )
-    base = cpi_base_values(cpi_series).select("category", "base_val")
-    joined = checked.join(base, "category")
-    return joined.select(
-        "category", "month", (F.try_divide(F.col("value"), F.col("base_val")) * F.lit(100.0)).alias("cpi_index")
+    based = checked.withColumn("_base_val", F.min_by("value", "month").over(bucket))
+    return based.select(
+        "category", "month", (F.try_divide(F.col("value"), F.col("_base_val")) * F.lit(100.0)).alias("cpi_index")
     )
 
 

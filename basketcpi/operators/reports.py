@@ -5,12 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcpi.functions import bounded_broadcast
 from basketcpi.session import ensure_checkpoint_dir
 
-# The headline has one row per priced month.
-HEADLINE_ROWS = 100_000
-
 
 def history_span(index: DataFrame) -> DataFrame:
     """First and last index month, last value and gap-filled month count per user."""
@@ -24,23 +20,25 @@ def history_span(index: DataFrame) -> DataFrame:
     )
 
 
-def span_months(index: DataFrame) -> DataFrame:
-    """Every calendar month of each user's span, first to last inclusive."""
-    span = index.groupBy("cc_num").agg(F.min("month").alias("first"), F.max("month").alias("last"))
-    return span.select(
-        "cc_num", F.explode(F.sequence("first", "last", F.expr("INTERVAL 1 MONTH"))).alias("month")
-    )
-
-
 def personal_vs_headline(index: DataFrame, headline: DataFrame) -> DataFrame:
     """A user's index beside the headline over the user's own span.
 
     A month of the span appears when it has an index row or a headline value;
-    priced months without spending stay, with a null personal value.
+    priced months without spending stay, with a null personal value. One pass
+    over the index: each user's months become a small month-to-value map (at
+    most one entry per calendar month), which the exploded span looks up.
     """
-    head = bounded_broadcast(headline.select("month", F.col("cpi_index").alias("headline_cpi")), HEADLINE_ROWS)
-    months = span_months(index)
-    joined = months.join(index, ["cc_num", "month"], "left").join(head, "month", "left")
+    head = headline.select("month", F.col("cpi_index").alias("headline_cpi"))
+    per_user = index.groupBy("cc_num").agg(
+        F.min("month").alias("_first"),
+        F.max("month").alias("_last"),
+        F.map_from_entries(F.collect_list(F.struct("month", "personal_cpi"))).alias("_values"),
+    )
+    months = per_user.select(
+        "cc_num", "_values", F.explode(F.sequence("_first", "_last", F.expr("INTERVAL 1 MONTH"))).alias("month")
+    )
+    valued = months.select("cc_num", "month", F.try_element_at("_values", F.col("month")).alias("personal_cpi"))
+    joined = valued.join(head, "month", "left")
     return joined.where(F.col("personal_cpi").isNotNull() | F.col("headline_cpi").isNotNull()).select(
         "cc_num", "month", "personal_cpi", "headline_cpi"
     )
@@ -48,7 +46,7 @@ def personal_vs_headline(index: DataFrame, headline: DataFrame) -> DataFrame:
 
 def headline_gap_latest(index: DataFrame, headline: DataFrame) -> DataFrame:
     """How far each user's latest index sits from the headline that month."""
-    head = bounded_broadcast(headline.select("month", F.col("cpi_index").alias("headline_cpi")), HEADLINE_ROWS)
+    head = headline.select("month", F.col("cpi_index").alias("headline_cpi"))
     latest = index.groupBy("cc_num").agg(
         F.max("month").alias("month"), F.max_by("personal_cpi", "month").alias("personal_cpi")
     )
@@ -79,11 +77,30 @@ def user_ids(index: DataFrame) -> DataFrame:
         (F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))).alias("_offset"),
     ).select("_part", F.coalesce("_offset", F.lit(0)).alias("_offset"))
     ranked = fixed.withColumn("_rank", F.row_number().over(Window.partitionBy("_part").orderBy("cc_num")))
-    return ranked.join(bounded_broadcast(offsets, 1_000_000), "_part").select(
+    return ranked.join(offsets, "_part").select(
         "cc_num", (F.col("_offset") + F.col("_rank") - F.lit(1)).cast("bigint").alias("user_id")
     )
 
 
+def chart_numbers(index: DataFrame, users: list[str]) -> DataFrame:
+    """The ``user_ids`` number of each of a few picked users, without numbering everyone.
+
+    A user's number is the count of indexed users with a smaller card number,
+    so one aggregate over the distinct users (one sum per pick) answers all
+    picks; nothing is sorted or joined.
+    """
+    everyone = distinct_users(index)
+    sums = [F.sum((F.col("cc_num") < F.lit(u)).cast("long")).alias(f"_n{i}") for i, u in enumerate(users)]
+    present = [F.max((F.col("cc_num") == F.lit(u)).cast("int")).alias(f"_h{i}") for i, u in enumerate(users)]
+    counts = everyone.agg(*sums, *present)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(u).alias("cc_num"), F.coalesce(F.col(f"_n{i}"), F.lit(0)).cast("bigint").alias("user_id"),
+                 F.col(f"_h{i}").alias("_present"))
+        for i, u in enumerate(users)
+    ]))
+    return counts.select(rows.alias("_r")).select("_r.*").where(F.col("_present") == 1).drop("_present")
+
+
 def pick_first_user(index: DataFrame) -> DataFrame:
     """The smallest card number with an index (code-point order)."""
     return index.agg(F.min("cc_num").alias("cc_num")).where(F.col("cc_num").isNotNull())

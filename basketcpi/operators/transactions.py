@@ -5,13 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcpi.functions import bounded_broadcast, parse_amount, parse_purchase_time, text_or_nan
+from basketcpi.functions import parse_amount, parse_purchase_time, text_or_nan
 from basketcpi.schemas import RAW_TEXT_COLUMNS
 from basketcpi.taxonomy import DEFAULT_BUCKET
 
-# Category lookups are tiny; broadcasting them avoids shuffling the purchases.
-LOOKUP_ROWS = 10_000
-
 
 def raw_text(landed: DataFrame) -> DataFrame:
     """The four used columns of landed transactions, bound by name, as text."""
@@ -70,7 +67,7 @@ def categorize(purchases: DataFrame, codes: DataFrame) -> DataFrame:
     Matching is exact (case and spaces count); unknown codes give a null
     category and the row stays.
     """
-    lookup = bounded_broadcast(code_lookup(codes), LOOKUP_ROWS)
+    lookup = code_lookup(codes)
     joined = purchases.join(lookup, purchases["category"] == lookup["raw_code"], "left")
     return joined.select("date", "cc_num", F.col("detail_category").alias("category"), "spend")
 
@@ -80,7 +77,7 @@ def assign_bucket(categorized: DataFrame, codes: DataFrame, default: str = DEFAU
 
     A null or unlisted detail category goes to ``default``.
     """
-    lookup = bounded_broadcast(detail_bucket_lookup(codes), LOOKUP_ROWS)
+    lookup = detail_bucket_lookup(codes)
     joined = categorized.join(lookup, categorized["category"] == lookup["detail_category"], "left")
     return joined.select(
         "date",

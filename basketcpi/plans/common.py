@@ -9,7 +9,9 @@ from basketcpi.operators import index as I
 from basketcpi.operators import prices as P
 from basketcpi.operators import transactions as T
 from basketcpi.sources import inputs
+from basketcpi.session import run_folder
 from basketcpi.sources.price_payloads import flatten_cpi_payloads
+from basketcpi.sources.storage import TableStore
 
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
@@ -58,6 +60,18 @@ def cpi_norm(spark: SparkSession, folder: str) -> DataFrame:
     return P.normalize_cpi(cpi_series(spark, folder))
 
 
+def materialized(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once as a table under a fresh run folder and read it back.
+
+    Jobs use it for a relation they read more than once, so its upstream plan
+    (the scan and aggregation of all transactions) runs once, and the lineage
+    of later stages starts at the written table.
+    """
+    store = TableStore(spark, run_folder(spark, f"work-{name}"))
+    store.write(df, name)
+    return store.read(name)
+
+
 def index_from(weights_df: DataFrame, norm: DataFrame) -> DataFrame:
     return I.personal_index(weights_df, norm)
 

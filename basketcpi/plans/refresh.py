@@ -112,7 +112,7 @@ def run_refresh_all(
             store.write(P.load_prices(flat, inputs.series_buckets(spark, folder)), "cpi_series", run_id=run_id)
         elif stage == "personal_index" and not done("personal_index"):
             norm = P.normalize_cpi(store.read("cpi_series"))
-            index = I.personal_index(store.read("monthly_weights"), norm, basket=store.read("base_weights"))
+            index = I.personal_index(store.read("monthly_weights"), norm)
             store.write(index, "personal_index", run_id=run_id)
         elif stage == "personal_forecast" and not done("personal_forecast"):
             store.write(FC.forecast_all_users(store.read("personal_index")), "personal_forecast", run_id=run_id)
@@ -205,7 +205,7 @@ def _split_by_landing(spark: SparkSession, folder: str, cutoff: str) -> tuple[Da
     return before, after
 
 
-def _prices(spark: SparkSession, folder: str) -> DataFrame:
+def normalized_prices(spark: SparkSession, folder: str) -> DataFrame:
     flat = flatten_cpi_payloads(inputs.price_responses(spark, folder), keep_fetched_at=True)
     return P.normalize_cpi(P.load_prices(flat, inputs.series_buckets(spark, folder)))
 
@@ -214,7 +214,7 @@ def refresh_index_incremental(spark: SparkSession, folder: str, cutoff: str = DE
     """Load rows landed before ``cutoff``, then refresh with the rest, restating only touched users."""
     store = TableStore(spark, run_folder(spark, "refresh_index_incremental"))
     codes = inputs.category_codes(spark, folder)
-    norm = store_prices(store, _prices(spark, folder))
+    norm = store_prices(store, normalized_prices(spark, folder))
     before, after = _split_by_landing(spark, folder, cutoff)
     refresh_index(store, before, codes, norm, "initial")
     refresh_index(store, after, codes, norm, "refresh")
@@ -225,7 +225,7 @@ def refresh_forecast_incremental(spark: SparkSession, folder: str, cutoff: str =
     """Forecast the index of rows landed before ``cutoff``, then refresh only users whose index changed."""
     store = TableStore(spark, run_folder(spark, "refresh_forecast_incremental"))
     codes = inputs.category_codes(spark, folder)
-    norm = store_prices(store, _prices(spark, folder))
+    norm = store_prices(store, normalized_prices(spark, folder))
     before, after = _split_by_landing(spark, folder, cutoff)
     refresh_index(store, before, codes, norm, "initial")
     old_index = store.read("personal_index")

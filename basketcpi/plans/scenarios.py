@@ -17,7 +17,8 @@ DEFAULT_SHOCK_PCT = 20
 
 
 def _index_and_weights(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
-    weights = common.weights(spark, folder)
+    """Weights are read twice (for the index and for the shock), so they are written once first."""
+    weights = common.materialized(spark, common.weights(spark, folder), "monthly_weights")
     return common.index_from(weights, common.cpi_norm(spark, folder)), weights
 
 
