@@ -110,7 +110,7 @@ def _kernel(steps: int, min_points: int, min_fit: int, params: tuple[float, floa
                         k = eligible.size
                         phi, theta, stheta = (np.full(k, float(p)) for p in params)
                         w, m = sarima.difference(y, lengths)
-                        sigma2 = np.sum(w * w, axis=1) / np.maximum(m, 1)
+                        sigma2 = sarima.time_sum(w * w) / np.maximum(m, 1)
                         ok = m > 0
                     f, lower, upper = sarima.forecast(y, lengths, phi, theta, stheta, np.where(ok, sigma2, 0.0), steps, z)
                 ok = ok & np.isfinite(f).all(axis=1) & np.isfinite(lower).all(axis=1) & np.isfinite(upper).all(axis=1)

@@ -46,6 +46,18 @@ def difference(y: np.ndarray, n: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.where(mask, w, 0.0), m
 
 
+def time_sum(x: np.ndarray) -> np.ndarray:
+    """Sum over time, left to right.
+
+    A running sum adds the zero padding past a series' end exactly, so the
+    result is the same whatever the width of the batch; NumPy's pairwise
+    ``sum`` would group terms differently for different widths.
+    """
+    if x.shape[1] == 0:
+        return np.zeros(x.shape[:1] + x.shape[2:])
+    return np.cumsum(x, axis=1)[:, -1]
+
+
 def _lag(x: np.ndarray, k: int, lag: int) -> np.ndarray:
     return x[:, k - lag] if k - lag >= 0 else 0.0
 
@@ -90,7 +102,7 @@ def fit(y: np.ndarray, n: np.ndarray, max_iter: int = 60, tol: float = 1e-10):
     params = np.zeros((batch, 3))
     with np.errstate(all="ignore"):
         e, _ = residuals(w, m, params[:, 0], params[:, 1], params[:, 2])
-        ss = np.sum(e * e, axis=1)
+        ss = time_sum(e * e)
         lam = np.full(batch, 1e-3)
         active = (m > 0) & np.isfinite(ss) & (ss > 0.0)
         eye = np.eye(3)
@@ -99,8 +111,8 @@ def fit(y: np.ndarray, n: np.ndarray, max_iter: int = 60, tol: float = 1e-10):
                 break
             e, (da, db, dc) = residuals(w, m, params[:, 0], params[:, 1], params[:, 2], with_grad=True)
             jac = np.stack([da, db, dc], axis=2)  # (B, M, 3)
-            hess = np.einsum("bki,bkj->bij", jac, jac)
-            grad = np.einsum("bki,bk->bi", jac, e)
+            hess = time_sum(jac[:, :, :, None] * jac[:, :, None, :])
+            grad = time_sum(jac * e[:, :, None])
             diag = np.einsum("bii->bi", hess)
             damp = lam[:, None, None] * (diag[:, :, None] * eye + 1e-8 * eye)
             system = hess + damp
@@ -111,7 +123,7 @@ def fit(y: np.ndarray, n: np.ndarray, max_iter: int = 60, tol: float = 1e-10):
             step = -np.einsum("bij,bj->bi", np.linalg.pinv(system), np.where(ok_system[:, None], grad, 0.0))
             trial = params + step
             e_new, _ = residuals(w, m, trial[:, 0], trial[:, 1], trial[:, 2])
-            ss_new = np.sum(e_new * e_new, axis=1)
+            ss_new = time_sum(e_new * e_new)
             better = active & ok_system & np.isfinite(ss_new) & (ss_new < ss)
             gain = np.where(better, (ss - ss_new) / np.maximum(ss, 1e-300), 0.0)
             params = np.where(better[:, None], trial, params)
