@@ -1,6 +1,8 @@
 """Column expressions shared by the operators."""
 
 from basketcpi.functions.parsing import (
+    is_decimal_text,
+    is_purchase_time,
     month_of,
     parse_amount,
     parse_decimal_text,
@@ -10,6 +12,8 @@ from basketcpi.functions.parsing import (
 )
 
 __all__ = [
+    "is_decimal_text",
+    "is_purchase_time",
     "month_of",
     "parse_amount",
     "parse_decimal_text",

@@ -42,6 +42,18 @@ def parse_decimal_text(c: str | Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
+def is_purchase_time(c: str | Column) -> Column:
+    """True exactly when :func:`parse_purchase_time` gives a time (never null)."""
+    c = _col(c)
+    return F.coalesce(c.rlike(PURCHASE_TIME_FORM) & c.try_cast("timestamp_ntz").isNotNull(), F.lit(False))
+
+
+def is_decimal_text(c: str | Column) -> Column:
+    """True exactly when :func:`parse_decimal_text` gives a value (never null)."""
+    c = _col(c)
+    return F.coalesce(c.rlike(DECIMAL_FORM) & (F.abs(c.try_cast("double")) < F.lit(float("inf"))), F.lit(False))
+
+
 def parse_amount(c: str | Column) -> Column:
     """Transaction amount; refunds (negative) and zero amounts parse."""
     return parse_decimal_text(c)

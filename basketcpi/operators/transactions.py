@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcpi.functions import parse_amount, parse_purchase_time, text_or_nan
+from basketcpi.functions import is_decimal_text, is_purchase_time, parse_amount, parse_purchase_time, text_or_nan
 from basketcpi.schemas import RAW_TEXT_COLUMNS
 from basketcpi.taxonomy import DEFAULT_BUCKET
 
@@ -21,14 +21,19 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
     There is no deduplication, trimming or case folding: repeated rows are
     separate purchases, and ``'93..'`` and ``'0093..'`` are different cards.
     A missing card number or code becomes the text ``'nan'``.
+
+    The validity test runs first and the kept rows are then cast without
+    further checks, so each regular expression is evaluated once per row even
+    after the optimizer pushes later filters (such as ``amt > 0``) into the
+    scan stage.
     """
-    parsed = raw.select(
-        parse_purchase_time("trans_date_trans_time").alias("date"),
+    valid = raw.where(is_purchase_time("trans_date_trans_time") & is_decimal_text("amt"))
+    return valid.select(
+        F.col("trans_date_trans_time").try_cast("timestamp_ntz").alias("date"),
         text_or_nan("cc_num").alias("cc_num"),
         text_or_nan("category").alias("category"),
-        parse_amount("amt").alias("amt"),
+        F.col("amt").try_cast("double").alias("amt"),
     )
-    return parsed.where(F.col("date").isNotNull() & F.col("amt").isNotNull())
 
 
 def invalid_transactions(landed: DataFrame) -> DataFrame:
@@ -61,6 +66,30 @@ def detail_bucket_lookup(codes: DataFrame) -> DataFrame:
     return codes.groupBy("detail_category").agg(F.min("bucket").alias("bucket"))
 
 
+def code_bucket_lookup(codes: DataFrame) -> DataFrame:
+    """``raw_code -> (detail_category, bucket)``: both lookups in one small table."""
+    return code_lookup(codes).join(detail_bucket_lookup(codes), "detail_category", "left")
+
+
+def categorize_with_bucket(purchases: DataFrame, codes: DataFrame, default: str = DEFAULT_BUCKET) -> DataFrame:
+    """:func:`categorize` then :func:`assign_bucket`, as one lookup join.
+
+    The code table is small, so the combined lookup is broadcast whenever its
+    size estimate is under Spark's broadcast threshold and the purchases are
+    never shuffled for it. An unknown code gets a null detail category and the
+    ``default`` bucket, exactly as the two-step chain gives.
+    """
+    lookup = code_bucket_lookup(codes)
+    joined = purchases.join(lookup, purchases["category"] == lookup["raw_code"], "left")
+    return joined.select(
+        "date",
+        "cc_num",
+        lookup["detail_category"].alias("detail_category"),
+        F.coalesce(lookup["bucket"], F.lit(default)).alias("bucket"),
+        "spend",
+    )
+
+
 def categorize(purchases: DataFrame, codes: DataFrame) -> DataFrame:
     """Replace the raw code in ``category`` by its detail category.
 

@@ -31,11 +31,11 @@ def categorized(spark: SparkSession, folder: str) -> DataFrame:
 def bucketed(spark: SparkSession, folder: str) -> DataFrame:
     """Purchases with detail category and price bucket."""
     codes = inputs.category_codes(spark, folder)
-    return T.assign_bucket(categorized_from(cleaned(spark, folder), codes), codes)
+    return T.categorize_with_bucket(T.positive_spend(cleaned(spark, folder)), codes)
 
 
 def weights_from_clean(clean: DataFrame, codes: DataFrame) -> DataFrame:
-    return B.monthly_weights(B.monthly_spend(T.assign_bucket(categorized_from(clean, codes), codes)))
+    return B.monthly_weights(B.monthly_spend(T.categorize_with_bucket(T.positive_spend(clean), codes)))
 
 
 def weights(spark: SparkSession, folder: str) -> DataFrame:

@@ -138,7 +138,7 @@ def users_with_purchases(clean: DataFrame) -> DataFrame:
 def recompute_index_for(clean_all: DataFrame, users: DataFrame, codes: DataFrame, norm: DataFrame) -> DataFrame:
     """The personal index of ``users``, recomputed from all of their cleaned rows."""
     mine = T.for_users(clean_all, users)
-    weights = B.monthly_weights(B.monthly_spend(T.assign_bucket(T.categorize(T.positive_spend(mine), codes), codes)))
+    weights = B.monthly_weights(B.monthly_spend(T.categorize_with_bucket(T.positive_spend(mine), codes)))
     return I.personal_index(weights, norm)
 
 

@@ -69,7 +69,7 @@ def maintain_monthly_spend(
     aggregate as a new version of the stored table, tagged by batch id; a
     batch replayed after a stop rewrites the same content.
     """
-    bucketed = T.assign_bucket(T.categorize(T.positive_spend(T.clean_transactions(T.raw_text(stream))), codes), codes)
+    bucketed = T.categorize_with_bucket(T.positive_spend(T.clean_transactions(T.raw_text(stream))), codes)
     totals = bucketed.groupBy(
         "cc_num", month_of("date").alias("month"), "detail_category", F.col("bucket").alias("category")
     ).agg(F.sum("spend").alias("spend")).select("cc_num", "month", "category", "detail_category", "spend")
