@@ -21,16 +21,26 @@ def personal_index(weights: DataFrame, cpi_norm: DataFrame) -> DataFrame:
     priced bucket has no row. The month's own spending mix never matters, only
     that it is active.
     """
+    return personal_index_with_base(weights, cpi_norm).drop("base_month")
+
+
+def personal_index_with_base(weights: DataFrame, cpi_norm: DataFrame) -> DataFrame:
+    """:func:`personal_index` plus each user's base month, found in the same pass."""
     user = Window.partitionBy("cc_num")
     based = weights.withColumn("_base", F.min("month").over(user))
     basket = F.collect_list(
         F.when(F.col("month") == F.col("_base"), F.struct(F.col("category"), F.col("weight").alias("w0")))
     ).over(user)
-    months = based.withColumn("_basket", basket).groupBy("cc_num", "month").agg(F.first("_basket").alias("_basket"))
-    items = months.select("cc_num", "month", F.explode("_basket").alias("_b")).select(
-        "cc_num", "month", F.col("_b.category").alias("category"), F.col("_b.w0").alias("w0")
+    months = (
+        based.withColumn("_basket", basket)
+        .groupBy("cc_num", "month")
+        .agg(F.first("_basket").alias("_basket"), F.first("_base").alias("base_month"))
+    )
+    items = months.select("cc_num", "month", "base_month", F.explode("_basket").alias("_b")).select(
+        "cc_num", "month", "base_month", F.col("_b.category").alias("category"), F.col("_b.w0").alias("w0")
     )
     priced = items.join(cpi_norm.select("category", "month", "cpi_index"), ["category", "month"])
     return priced.groupBy("cc_num", "month").agg(
-        round_half_away(F.sum(F.col("w0") * F.col("cpi_index")), 2).alias("personal_cpi")
+        round_half_away(F.sum(F.col("w0") * F.col("cpi_index")), 2).alias("personal_cpi"),
+        F.first("base_month").alias("base_month"),
     )

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketcpi.operators import index as I
 from basketcpi.operators import prices as P
 from basketcpi.operators import reports as R
 from basketcpi.operators import transactions as T
@@ -34,6 +35,12 @@ def headline_gap_latest(spark: SparkSession, folder: str) -> DataFrame:
     return R.headline_gap_latest(common.index_from(common.weights(spark, folder), norm), P.headline_cpi(norm))
 
 
+def index_by_cohort(spark: SparkSession, folder: str) -> DataFrame:
+    """Who inflation hits hardest: the index distribution of each base-month cohort against the headline."""
+    norm = common.cpi_norm(spark, folder)
+    return R.index_by_cohort(I.personal_index_with_base(common.weights(spark, folder), norm), P.headline_cpi(norm))
+
+
 def history_span(spark: SparkSession, folder: str) -> DataFrame:
     return R.history_span(common.index(spark, folder))
 

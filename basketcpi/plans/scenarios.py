@@ -48,6 +48,11 @@ def valid_scenario_requests(spark: SparkSession, folder: str) -> DataFrame:
     return S.valid_scenario_requests(requests)
 
 
+def rejected_scenario_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """Requests validation sets aside (missing, zero or out-of-range shock), each with its reason."""
+    return S.rejected_scenario_requests(inputs.scenario_requests(spark, folder))
+
+
 def scenario_requests_latest(spark: SparkSession, folder: str) -> DataFrame:
     index, weights = _index_and_weights(spark, folder)
     requests = S.valid_scenario_requests(inputs.scenario_requests(spark, folder))
@@ -103,6 +108,13 @@ SELECT cc_num, month, category, shock_pct, personal_cpi, scenario_cpi, delta FRO
 
 VALID_SCENARIO_REQUESTS_SQL = f"SELECT * FROM scenario_requests WHERE {_VALID_REQUESTS_WHERE}"
 
+REJECTED_SCENARIO_REQUESTS_SQL = """
+SELECT *, CASE WHEN shock_pct IS NULL THEN 'missing shock'
+               WHEN shock_pct = 0 THEN 'zero shock'
+               ELSE 'shock out of range' END AS reason
+FROM scenario_requests
+WHERE shock_pct IS NULL OR shock_pct = 0 OR shock_pct NOT BETWEEN -50 AND 50"""
+
 SCENARIO_REQUESTS_LATEST_SQL = f"""WITH {INDEX_CTE},
 valid AS (SELECT * FROM scenario_requests WHERE {_VALID_REQUESTS_WHERE}),
 latest AS (SELECT cc_num, max(month) AS month, arg_max(personal_cpi, month) AS personal_cpi FROM personal_index GROUP BY cc_num),
