@@ -3,7 +3,8 @@
 Plan shape: the index is gap-filled with Spark windows, each user's filled
 series becomes one array (one value per calendar month of their span, so its
 size is bounded by the calendar, not by how much the user spends), and a single
-``mapInPandas`` stage fits and forecasts every series of an Arrow batch at once
+``mapInPandas`` stage, spread evenly over the cores, fits and forecasts every
+series of an Arrow batch at once
 with the vectorised kernel in :mod:`basketcpi.operators.sarima`. The arrays are
 then exploded back to rows. Routing (flat forecast for short or failed series)
 happens inside the same pass, so there is no union or re-join of methods.
@@ -147,6 +148,21 @@ def _ship_package() -> None:
     cloudpickle.register_pickle_by_value(sys.modules["basketcpi"])
 
 
+def fit_partitions(index: DataFrame) -> int:
+    """Partitions for the model stage: at least one per core of the cluster.
+
+    Fitting is CPU-bound while its input (one short array per user) is small,
+    so adaptive execution would otherwise merge it into a few partitions and
+    leave most cores idle. An explicit partition count is never merged, and a
+    round-robin spread gives every task the same number of series. Spark
+    sorts rows before a round-robin exchange, so a retried task after a lost
+    executor gets the same rows again.
+    """
+    spark = index.sparkSession
+    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return max(shuffle, spark.sparkContext.defaultParallelism)
+
+
 def run_kernel(
     index: DataFrame,
     steps: int = FORECAST_STEPS,
@@ -159,7 +175,7 @@ def run_kernel(
     if steps < 1:
         raise ValueError("steps must be at least 1")
     _ship_package()
-    arrays = series_arrays(fill_months(index))
+    arrays = series_arrays(fill_months(index)).repartition(fit_partitions(index))
     return arrays.mapInPandas(_kernel(steps, min_points, min_fit, params, z), KERNEL_OUTPUT)
 
 
