@@ -4,9 +4,8 @@ Plan shape: the index is gap-filled with Spark windows, each user's filled
 series becomes one array (one value per calendar month of their span, so its
 size is bounded by the calendar, not by how much the user spends), and a single
 ``mapInPandas`` stage, spread evenly over the cores, fits and forecasts every
-series of an Arrow batch at once
-with the vectorised kernel in :mod:`basketcpi.operators.sarima`. The arrays are
-then exploded back to rows. Routing (flat forecast for short or failed series)
+series of an Arrow batch at once with the vectorised kernel in
+:mod:`basketcpi.operators.sarima`. The arrays are then exploded back to rows. Routing (flat forecast for short or failed series)
 happens inside the same pass, so there is no union or re-join of methods.
 """
 
