@@ -35,6 +35,17 @@ TRANSACTIONS = T.StructType([
     T.StructField("spend", T.DoubleType()),
 ])
 
+MONTHLY_SPEND = T.StructType([
+    T.StructField("cc_num", T.StringType()),
+    T.StructField("month", T.DateType()),
+    T.StructField("category", T.StringType()),
+    T.StructField("detail_category", T.StringType()),
+    T.StructField("spend", T.DoubleType()),
+])
+
+# Changed monthly-spend rows of one streaming micro-batch, tagged by batch id.
+MONTHLY_SPEND_CHANGES = T.StructType(list(MONTHLY_SPEND.fields) + [T.StructField("batch_id", T.LongType())])
+
 PERSONAL_INDEX = T.StructType([
     T.StructField("cc_num", T.StringType()),
     T.StructField("month", T.DateType()),

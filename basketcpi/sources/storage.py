@@ -92,6 +92,18 @@ class TableStore:
         """Whether a complete version of ``name`` was written by run ``run_id``."""
         return bool(self._complete_dirs(name, f"{_VERSION_PREFIX}{run_id}."))
 
+    def latest_run_id(self, name: str) -> str | None:
+        """Run id that tagged the newest complete version of ``name``, or None."""
+        for leaf in reversed(self._versions(name)):
+            tag = leaf[len(_VERSION_PREFIX):]
+            if "." in tag:
+                return tag.rsplit(".", 1)[0]
+        return None
+
+    def part_ids(self, name: str) -> list[str]:
+        """Ids of the complete parts of the append-only table ``name``, sorted."""
+        return sorted({leaf[len(_PART_PREFIX):].rsplit(".", 1)[0] for leaf in self._complete_dirs(name, _PART_PREFIX)})
+
     def append_part(self, df: DataFrame, name: str, part_id: str) -> bool:
         """Add the rows of ``df`` to the append-only table ``name`` as part ``part_id``.
 

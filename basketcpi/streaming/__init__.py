@@ -8,10 +8,17 @@ every late row must still count.
 """
 
 from basketcpi.streaming.jobs import (
+    current_monthly_spend,
     ingest_transactions,
     landed_stream,
     maintain_monthly_spend,
     maintain_personal_index,
 )
 
-__all__ = ["ingest_transactions", "landed_stream", "maintain_monthly_spend", "maintain_personal_index"]
+__all__ = [
+    "current_monthly_spend",
+    "ingest_transactions",
+    "landed_stream",
+    "maintain_monthly_spend",
+    "maintain_personal_index",
+]

@@ -53,6 +53,42 @@ def ingest_transactions(
     return _start(writer, checkpoint_dir, available_now, processing_time)
 
 
+# Grouping columns of monthly spend; together they identify a row.
+SPEND_GROUP = ("cc_num", "month", "category", "detail_category")
+SPEND_TABLE = "monthly_spend"
+SPEND_CHANGES = "monthly_spend_changes"
+# Micro-batches between snapshots of the whole table.
+DEFAULT_SNAPSHOT_EVERY = 20
+
+
+def _batch_tag(batch_id: int) -> str:
+    return f"{batch_id:012d}"
+
+
+def current_monthly_spend(store: TableStore) -> DataFrame:
+    """``monthly_spend`` as of the last committed micro-batch.
+
+    The newest snapshot plus every change part written after it; for each
+    group the row of the latest batch wins. The changes since a snapshot are
+    bounded by the snapshot interval, so the read stays close to one scan of
+    the snapshot.
+    """
+    snapshot = store.latest_run_id(SPEND_TABLE)
+    later = [p for p in store.part_ids(SPEND_CHANGES) if snapshot is None or p > snapshot]
+    frames = []
+    if snapshot is not None:
+        frames.append(store.read(SPEND_TABLE).withColumn("batch_id", F.lit(-1).cast("long")))
+    if later:
+        frames.append(store.read_parts(SPEND_CHANGES, schemas.MONTHLY_SPEND_CHANGES, only=later))
+    if not frames:
+        return store.spark.createDataFrame([], schemas.MONTHLY_SPEND)
+    rows = frames[0]
+    for f in frames[1:]:
+        rows = rows.unionByName(f)
+    latest = rows.groupBy(*SPEND_GROUP).agg(F.max_by("spend", "batch_id").alias("spend"))
+    return latest.select("cc_num", "month", "category", "detail_category", "spend")
+
+
 def maintain_monthly_spend(
     stream: DataFrame,
     codes: DataFrame,
@@ -60,24 +96,35 @@ def maintain_monthly_spend(
     checkpoint_dir: str,
     available_now: bool = True,
     processing_time: str | None = None,
+    snapshot_every: int = DEFAULT_SNAPSHOT_EVERY,
 ) -> StreamingQuery:
     """Keep ``monthly_spend`` current as transactions land.
 
     A stateful aggregation without watermark holds the running total of every
     (user, month, detail category) in the state store, so a purchase landing
-    years late still updates its month. Each micro-batch commits the full
-    aggregate as a new version of the stored table, tagged by batch id; a
-    batch replayed after a stop rewrites the same content.
+    years late still updates its month. In update mode a micro-batch emits
+    only the groups it changed, with their new totals; they are appended to
+    ``monthly_spend_changes`` as one part per batch id, so a batch replayed
+    after a stop adds nothing. Every ``snapshot_every`` batches the current
+    table is written whole as a new version of ``monthly_spend``, tagged by
+    batch id. A batch thus costs work in proportion to what it changed, plus
+    one table rewrite per snapshot interval. Read the table with
+    :func:`current_monthly_spend`.
     """
+    if snapshot_every < 1:
+        raise ValueError("snapshot_every must be at least 1")
     bucketed = T.categorize_with_bucket(T.positive_spend(T.clean_transactions(T.raw_text(stream))), codes)
     totals = bucketed.groupBy(
         "cc_num", month_of("date").alias("month"), "detail_category", F.col("bucket").alias("category")
     ).agg(F.sum("spend").alias("spend")).select("cc_num", "month", "category", "detail_category", "spend")
 
     def commit(batch: DataFrame, batch_id: int) -> None:
-        store.write(batch, "monthly_spend", run_id=f"{batch_id:012d}")
+        tag = _batch_tag(batch_id)
+        store.append_part(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), SPEND_CHANGES, tag)
+        if (batch_id + 1) % snapshot_every == 0 and not store.written_in_run(SPEND_TABLE, tag):
+            store.write(current_monthly_spend(store), SPEND_TABLE, run_id=tag)
 
-    writer = totals.writeStream.outputMode("complete").foreachBatch(commit)
+    writer = totals.writeStream.outputMode("update").foreachBatch(commit)
     return _start(writer, checkpoint_dir, available_now, processing_time)
 
 

@@ -10,7 +10,13 @@ from basketcpi.plans import common
 from basketcpi.plans.refresh import normalized_prices, store_prices
 from basketcpi.sources import inputs
 from basketcpi.sources.storage import TableStore
-from basketcpi.streaming import ingest_transactions, landed_stream, maintain_monthly_spend, maintain_personal_index
+from basketcpi.streaming import (
+    current_monthly_spend,
+    ingest_transactions,
+    landed_stream,
+    maintain_monthly_spend,
+    maintain_personal_index,
+)
 from basketcpi.operators import baskets as B
 from tests.compare import data_dir
 
@@ -52,12 +58,17 @@ def test_ingest_equals_batch_cleaning(spark, folder):
     assert got.exceptAll(expected).count() == 0
 
 
-def test_monthly_spend_equals_batch(spark, folder):
+@pytest.mark.parametrize("snapshot_every", [1, 3, 1000])
+def test_monthly_spend_equals_batch(spark, folder, snapshot_every):
     work = tempfile.mkdtemp(prefix="spend-")
     store = TableStore(spark, os.path.join(work, "tables"))
     codes = inputs.category_codes(spark, folder)
-    run_in_steps(spark, folder, lambda s: maintain_monthly_spend(s, codes, store, os.path.join(work, "ckpt")))
-    got = store.read("monthly_spend").withColumn("spend", F.round("spend", 6))
+    run_in_steps(
+        spark, folder,
+        lambda s: maintain_monthly_spend(s, codes, store, os.path.join(work, "ckpt"), snapshot_every=snapshot_every),
+    )
+    assert store.exists("monthly_spend") == (snapshot_every < 1000)
+    got = current_monthly_spend(store).withColumn("spend", F.round("spend", 6))
     expected = B.monthly_spend(common.bucketed(spark, folder)).withColumn("spend", F.round("spend", 6))
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
