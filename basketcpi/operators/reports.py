@@ -96,6 +96,18 @@ def index_by_cohort(index: DataFrame, headline: DataFrame, accuracy: int = 10000
     )
 
 
+def chronological(df: DataFrame, *leading: str) -> DataFrame:
+    """Order rows by ``leading`` columns, then user (if present), then month or date.
+
+    A global sort, meant for the final output of a per-user report, which is
+    small; large relations are never sorted, since their consumers do not
+    depend on row order.
+    """
+    keys = list(leading)
+    keys += [c for c in ("cc_num", "month", "date") if c in df.columns and c not in keys]
+    return df.orderBy(*keys)
+
+
 def distinct_users(index: DataFrame) -> DataFrame:
     return index.select("cc_num").distinct()
 

@@ -54,8 +54,9 @@ def dashboard_user_view(spark: SparkSession, folder: str) -> DataFrame:
     chosen = _picked(R.pick_first_user(common.index(spark, folder)))
     index, headline, weights, categorized = _user_inputs(spark, folder, chosen)
     users = _users_frame(spark, chosen)
-    return D.user_view(users, index, headline, weights, FC.forecast_all_users(index), categorized,
+    view = D.user_view(users, index, headline, weights, FC.forecast_all_users(index), categorized,
                        DEFAULT_SHOCK_BUCKET, DEFAULT_SHOCK_PCT)
+    return R.chronological(view, "panel", "series")
 
 
 def generate_user_charts(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,4 +70,5 @@ def generate_user_charts(spark: SparkSession, folder: str) -> DataFrame:
     index, headline, weights, _ = _user_inputs(spark, folder, chosen)
     users = _users_frame(spark, chosen)
     numbers = R.chart_numbers(full_index, chosen)
-    return D.chart_report(users, numbers, index, headline, weights, FC.forecast_all_users(index))
+    report = D.chart_report(users, numbers, index, headline, weights, FC.forecast_all_users(index))
+    return R.chronological(report, "panel", "series")
