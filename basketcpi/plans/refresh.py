@@ -55,6 +55,9 @@ STORED_TABLES = (
 
 # Landing time that splits the initial load from the refresh in the sample jobs.
 DEFAULT_CUTOFF = "2024-07-01 00:00:00"
+# Batch ids of the initial load and the refresh; later batches sort later.
+INITIAL_BATCH = "0-initial"
+REFRESH_BATCH = "1-refresh"
 
 
 def table_counts(store: TableStore, names: Iterable[str] = STORED_TABLES) -> DataFrame:
@@ -130,45 +133,63 @@ def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
 # Incremental refresh of the personal index and of forecasts
 # ---------------------------------------------------------------------------
 
+# Stored running totals of spend per user, month and detail category: the
+# state touched users are restated from, far smaller than their raw rows.
+SPEND_STATE = "monthly_spend_state"
+SPEND_GROUP = ("cc_num", "month", "category", "detail_category")
+
+
 def users_with_purchases(clean: DataFrame) -> DataFrame:
     """Distinct users that have at least one kept purchase (positive amount)."""
     return clean.where(F.col("amt") > 0).select("cc_num").distinct()
 
 
-def recompute_index_for(clean_all: DataFrame, users: DataFrame, codes: DataFrame, norm: DataFrame) -> DataFrame:
-    """The personal index of ``users``, recomputed from all of their cleaned rows."""
-    mine = T.for_users(clean_all, users)
-    weights = B.monthly_weights(B.monthly_spend(T.categorize_with_bucket(T.positive_spend(mine), codes)))
-    return I.personal_index(weights, norm)
-
-
 def merge_users(stored: DataFrame, users: DataFrame, replacement: DataFrame) -> DataFrame:
     """Stored rows of other users, plus ``replacement`` for ``users`` (their old rows dropped)."""
     kept = stored.join(users.select("cc_num"), "cc_num", "left_anti")
     return kept.unionByName(replacement.select(*stored.columns))
 
 
+def add_spend(state: DataFrame | None, batch_spend: DataFrame) -> DataFrame:
+    """Running monthly spend totals with a batch's totals added, group by group."""
+    rows = batch_spend if state is None else state.unionByName(batch_spend.select(*state.columns))
+    return rows.groupBy(*SPEND_GROUP).agg(F.sum("spend").alias("spend")).select(*SPEND_GROUP, "spend")
+
+
 def refresh_index(
     store: TableStore, new_clean: DataFrame, codes: DataFrame, norm: DataFrame, batch_id: str
 ) -> DataFrame:
     """Append a batch of cleaned transactions and restate the users it touches.
 
-    ``transactions_raw`` is kept as an append-only table of batches, so a
-    replayed batch is not added twice; ``personal_index`` gets a new version
-    in which touched users are recomputed from all their rows and every other
-    user's rows are carried over unchanged. Running it again for the same
-    batch changes nothing. Returns the touched users.
+    ``transactions_raw`` is kept as an append-only table of batches, and
+    ``monthly_spend_state`` holds every user's running monthly spend totals.
+    The batch's purchases are aggregated and added to those totals; each user
+    with a new purchase then gets weights, base month and index recomputed
+    from all of their totals (so from all of their rows), and the new
+    ``personal_index`` version carries every other user's rows over
+    unchanged. A batch therefore costs one pass over the aggregated totals,
+    never over all raw transactions.
+
+    Both tables are versioned by ``batch_id`` (ids must increase from batch
+    to batch), so running the same batch again changes nothing, also after a
+    stop between the two writes. Returns the touched users.
     """
     store.append_part(new_clean, "transactions_raw", batch_id)
-    clean_all = store.read_parts("transactions_raw", schemas.TRANSACTIONS_RAW)
     batch = store.read_parts("transactions_raw", schemas.TRANSACTIONS_RAW, only=[batch_id])
-    touched = users_with_purchases(batch)
-    fresh = recompute_index_for(clean_all, touched, codes, norm)
+    batch_spend = B.monthly_spend(T.categorize_with_bucket(T.positive_spend(batch), codes))
+    touched = batch_spend.select("cc_num").distinct()
+    if store.written_in_run("personal_index", batch_id):
+        return touched
+    if not store.written_in_run(SPEND_STATE, batch_id):
+        prior = store.read(SPEND_STATE) if store.exists(SPEND_STATE) else None
+        store.write(add_spend(prior, batch_spend), SPEND_STATE, run_id=batch_id)
+    totals = T.for_users(store.read(SPEND_STATE), touched)
+    fresh = I.personal_index(B.monthly_weights(totals), norm)
     if store.exists("personal_index"):
         merged = merge_users(store.read("personal_index"), touched, fresh)
     else:
         merged = fresh
-    store.write(merged, "personal_index")
+    store.write(merged, "personal_index", run_id=batch_id)
     return touched
 
 
@@ -216,8 +237,8 @@ def refresh_index_incremental(spark: SparkSession, folder: str, cutoff: str = DE
     codes = inputs.category_codes(spark, folder)
     norm = store_prices(store, normalized_prices(spark, folder))
     before, after = _split_by_landing(spark, folder, cutoff)
-    refresh_index(store, before, codes, norm, "initial")
-    refresh_index(store, after, codes, norm, "refresh")
+    refresh_index(store, before, codes, norm, INITIAL_BATCH)
+    refresh_index(store, after, codes, norm, REFRESH_BATCH)
     return store.read("personal_index")
 
 
@@ -227,10 +248,10 @@ def refresh_forecast_incremental(spark: SparkSession, folder: str, cutoff: str =
     codes = inputs.category_codes(spark, folder)
     norm = store_prices(store, normalized_prices(spark, folder))
     before, after = _split_by_landing(spark, folder, cutoff)
-    refresh_index(store, before, codes, norm, "initial")
+    refresh_index(store, before, codes, norm, INITIAL_BATCH)
     old_index = store.read("personal_index")
     store.write(FC.forecast_all_users(old_index), "personal_forecast")
-    refresh_index(store, after, codes, norm, "refresh")
+    refresh_index(store, after, codes, norm, REFRESH_BATCH)
     refresh_forecasts(store, old_index, store.read("personal_index"))
     return store.read("personal_forecast")
 
