@@ -4,7 +4,10 @@ import csv
 import os
 import tempfile
 
+from basketcpi.operators import baskets as B
+from basketcpi.operators import transactions as T
 from basketcpi.plans import refresh as RF
+from basketcpi.sources import inputs
 from basketcpi.sources.csv_files import read_transactions_csv
 from basketcpi.sources.storage import TableStore
 from tests.compare import data_dir
@@ -67,3 +70,33 @@ def test_csv_columns_bound_by_each_files_header(spark):
         (r["trans_date_trans_time"], r["cc_num"], r["category"], r["amt"]) for r in rows for _ in orders
     )
     assert got == expected
+
+
+def _index_rows(df):
+    return sorted((r["cc_num"], r["month"], r["personal_cpi"]) for r in df.collect())
+
+
+def test_incremental_refresh_is_idempotent_and_resumes_between_writes(spark):
+    folder = data_dir("sf0.001")
+    codes = inputs.category_codes(spark, folder)
+    norm = RF.normalized_prices(spark, folder)
+    before, after = RF._split_by_landing(spark, folder, RF.DEFAULT_CUTOFF)
+
+    clean = TableStore(spark, tempfile.mkdtemp(prefix="clean-"))
+    RF.refresh_index(clean, before, codes, norm, RF.INITIAL_BATCH)
+    RF.refresh_index(clean, after, codes, norm, RF.REFRESH_BATCH)
+    expected = _index_rows(clean.read("personal_index"))
+    # Running the same batch again changes nothing.
+    RF.refresh_index(clean, after, codes, norm, RF.REFRESH_BATCH)
+    assert _index_rows(clean.read("personal_index")) == expected
+
+    # A run stopped after the spend totals were written, before the index was.
+    stopped = TableStore(spark, tempfile.mkdtemp(prefix="stopped-"))
+    RF.refresh_index(stopped, before, codes, norm, RF.INITIAL_BATCH)
+    stopped.append_part(after, "transactions_raw", RF.REFRESH_BATCH)
+    batch_spend = B.monthly_spend(T.categorize_with_bucket(T.positive_spend(after), codes))
+    stopped.write(RF.add_spend(stopped.read(RF.SPEND_STATE), batch_spend), RF.SPEND_STATE, run_id=RF.REFRESH_BATCH)
+    RF.refresh_index(stopped, after, codes, norm, RF.REFRESH_BATCH)
+    got = _index_rows(stopped.read("personal_index"))
+    assert [(c, m) for c, m, _ in got] == [(c, m) for c, m, _ in expected]
+    assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(got, expected))
