@@ -48,3 +48,23 @@ def test_report_user_filter_reaches_the_scan(spark, folder):
 def test_preview_limits_groups_before_the_shuffle(spark, folder):
     text = plan(T.first_transactions(common.categorized(spark, folder), 50))
     assert "WindowGroupLimit" in text
+
+
+def test_spend_is_aggregated_before_any_shuffle(spark, folder):
+    # Map-side partial sums bound what a card with a large share of purchases
+    # ships: at most one row per month and detail category per input task.
+    text = common.weights(spark, folder)._jdf.queryExecution().executedPlan().toString()
+    lines = text.splitlines()
+    group_exchange = next(i for i, line in enumerate(lines) if "Exchange hashpartitioning(cc_num" in line
+                          and "detail_category" in line)
+    assert "partial_sum(spend" in lines[group_exchange + 1]
+    # The only shuffle by user alone comes after the final aggregate.
+    user_exchanges = [i for i, line in enumerate(lines) if "Exchange hashpartitioning(cc_num#" in line
+                      and "detail_category" not in line]
+    assert user_exchanges and all(i < group_exchange for i in user_exchanges)
+
+
+def test_model_stage_is_spread_over_a_fixed_partition_count(spark, folder):
+    text = plan(FC.forecast_all_users(common.index(spark, folder)))
+    below_model = text.split("MapInPandas", 1)[1].splitlines()
+    assert "Exchange RoundRobinPartitioning" in below_model[1]
