@@ -169,12 +169,20 @@ def run_kernel(
     min_fit: int = MIN_FIT_POINTS,
     params: tuple[float, float, float] | None = None,
     z: float = Z_95,
+    partitions: int | None = None,
 ) -> DataFrame:
-    """Fill, fit and forecast every user's series in one pass; one row per user."""
+    """Fill, fit and forecast every user's series in one pass; one row per user.
+
+    ``partitions`` sets how many tasks the model stage has; by default
+    :func:`fit_partitions`. A report on a handful of users passes a small
+    number so it starts no idle Python tasks.
+    """
     if steps < 1:
         raise ValueError("steps must be at least 1")
+    if partitions is not None and partitions < 1:
+        raise ValueError("partitions must be at least 1")
     _ship_package()
-    arrays = series_arrays(fill_months(index)).repartition(fit_partitions(index))
+    arrays = series_arrays(fill_months(index)).repartition(partitions or fit_partitions(index))
     return arrays.mapInPandas(_kernel(steps, min_points, min_fit, params, z), KERNEL_OUTPUT)
 
 
@@ -195,13 +203,16 @@ def explode_forecasts(kernel_rows: DataFrame) -> DataFrame:
     )
 
 
-def forecast_all_users(index: DataFrame, steps: int = FORECAST_STEPS, min_points: int = MIN_POINTS) -> DataFrame:
+def forecast_all_users(
+    index: DataFrame, steps: int = FORECAST_STEPS, min_points: int = MIN_POINTS, partitions: int | None = None
+) -> DataFrame:
     """Seasonal forecast for every user, flat for short or failed series.
 
     ``method`` is ``sarima``, ``naive_short`` (under ``min_points`` filled
     months) or ``naive_fallback`` (too short to fit, or a non-finite fit).
+    ``partitions`` is passed to :func:`run_kernel`.
     """
-    return explode_forecasts(run_kernel(index, steps=steps, min_points=min_points))
+    return explode_forecasts(run_kernel(index, steps=steps, min_points=min_points, partitions=partitions))
 
 
 def forecast_routing(index: DataFrame) -> DataFrame:

@@ -54,7 +54,8 @@ def dashboard_user_view(spark: SparkSession, folder: str) -> DataFrame:
     chosen = _picked(R.pick_first_user(common.index(spark, folder)))
     index, headline, weights, categorized = _user_inputs(spark, folder, chosen)
     users = _users_frame(spark, chosen)
-    view = D.user_view(users, index, headline, weights, FC.forecast_all_users(index), categorized,
+    forecast = FC.forecast_all_users(index, partitions=max(1, len(chosen)))
+    view = D.user_view(users, index, headline, weights, forecast, categorized,
                        DEFAULT_SHOCK_BUCKET, DEFAULT_SHOCK_PCT)
     return R.chronological(view, "panel", "series")
 
@@ -70,5 +71,6 @@ def generate_user_charts(spark: SparkSession, folder: str) -> DataFrame:
     index, headline, weights, _ = _user_inputs(spark, folder, chosen)
     users = _users_frame(spark, chosen)
     numbers = R.chart_numbers(full_index, chosen)
-    report = D.chart_report(users, numbers, index, headline, weights, FC.forecast_all_users(index))
+    forecast = FC.forecast_all_users(index, partitions=max(1, len(chosen)))
+    report = D.chart_report(users, numbers, index, headline, weights, forecast)
     return R.chronological(report, "panel", "series")
