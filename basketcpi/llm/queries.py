@@ -7,7 +7,16 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketcpi.llm import html_text, merge_dropout, packing, pii, similarity_join, toxicity, vector_search
+from basketcpi.llm import (
+    html_text,
+    merge_dropout,
+    packing,
+    pii,
+    repeated_text,
+    similarity_join,
+    toxicity,
+    vector_search,
+)
 from basketcpi.llm.common import read_table
 
 
@@ -78,3 +87,13 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     return html_text.main_text(read_table(spark, folder, "pages")).select(
         "page_id", "url", text.alias("text"), F.length(text).cast("bigint").alias("n_chars")
     )
+
+
+def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document once passages of smaller ids are taken out."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
+    return repeated_text.remove_repeats(docs).select(
+        "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
+        F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
+    )

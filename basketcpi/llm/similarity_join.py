@@ -156,10 +156,10 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 band = mix(band * np.uint64(0x9E3779B97F4A7C15) + hashes[:, :, k])
             keys = [int(mix(mix(g.astype(np.uint64)) + np.uint64(len(g))).sum(dtype=np.uint64).view(np.int64)) for g in sets]
             yield pa.RecordBatch.from_arrays([
-                part.column("doc_id"), pa.array(keys, pa.int64()),
+                part.column("doc_id"), part.column("text_hash"), pa.array(keys, pa.int64()),
                 pa.ListArray.from_arrays(np.arange(0, band.size + 1, BANDS, dtype=np.int32), band.view(np.int64).ravel()),
                 pa.array([g.tobytes() for g in sets], pa.binary()),
-            ], names=["doc_id", "key", "bands", "grams"])
+            ], names=["doc_id", "text_hash", "key", "bands", "grams"])
 
 
 def _compare(frame: pd.DataFrame) -> pd.DataFrame:
@@ -194,18 +194,21 @@ def _compare(frame: pd.DataFrame) -> pd.DataFrame:
 
 
 def similarity_classes(docs: DataFrame) -> DataFrame:
-    """``doc_id, class_id, n_links``: every document's class and its number of similar documents.
+    """``doc_id, text_hash, class_id, n_links``: every document's class and its number of similar documents.
 
     Similar means that the sets of five-word n-grams have a Jaccard similarity
     of 0.8 or more. A class joins documents over chains of links; its id is its
     smallest ``doc_id``. A null text is an empty one, and empty texts are copies
     of each other. Repeated rows count as documents of their own; null ids stay
-    null. Other columns are ignored.
+    null. ``text_hash`` tells apart the texts of rows that repeat an id. Other
+    columns are ignored.
     """
     spark = docs.sparkSession
     sketches = stored(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-        .mapInArrow(_sketch, "doc_id bigint, key bigint, bands array<bigint>, grams binary"),
+        docs.select(
+            F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
+            F.xxhash64("text").alias("text_hash"),
+        ).mapInArrow(_sketch, "doc_id bigint, text_hash bigint, key bigint, bands array<bigint>, grams binary"),
         "shingles",
     )
     sets = sketches.groupBy("key").agg(F.count("*").alias("copies"), F.min("doc_id").alias("first"))
@@ -237,7 +240,19 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
     classed = sets.join(classes.withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     class_ids = classed.groupBy("root").agg(F.min("first").alias("class_id"))
     return (
-        sketches.select("doc_id", "key")
+        sketches.select("doc_id", "text_hash", "key")
         .join(classed.join(class_ids, "root").join(links, "key", "left").select("key", "copies", "class_id", "links"), "key")
-        .select("doc_id", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
+        .select("doc_id", "text_hash", "class_id", (F.col("copies") - 1 + F.coalesce("links", F.lit(0))).alias("n_links"))
     )
+
+
+def one_of_each_class(docs: DataFrame) -> DataFrame:
+    """``docs`` without those that have a similar document with a smaller id.
+
+    Rows equal in id and text are one document. Rows without an id stay.
+    """
+    later = (
+        similarity_classes(docs).where(F.col("doc_id") > F.col("class_id"))
+        .select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash")).distinct()
+    )
+    return docs.join(later, (docs["doc_id"] == later["_id"]) & (F.xxhash64(docs["text"]) == later["_hash"]), "left_anti")
