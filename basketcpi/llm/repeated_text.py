@@ -4,22 +4,25 @@ A byte goes when a 50-byte string that covers it also starts in a document with
 a smaller id. Only the first 50 bytes of suffixes matter, so the difference-cover
 algorithm ends after a fixed number of turns:
 
-1. Names of byte pairs are joined in triples to names of 6 and then of 18 bytes.
+1. Words of 4 bytes are joined in triples to names of 10 and then of 30 bytes.
    The names at the positions of a difference cover are sorted across all texts.
    Of any two equal 50-byte strings, some pair of aligned cover positions has
    equal names, so text without such a neighbour is out.
-2. The recursion on names ends with triples of 18-byte names, which name 50-byte
+2. The recursion on names ends with triples of 30-byte names, which name 50-byte
    prefixes. These are made for all remaining suffixes and sorted.
 3. In that order equal prefixes are adjacent, and the smallest document id among
    them decides.
 
+Whole copies of a document with a smaller id are found first and need none of this.
+
 Texts stay where they are, in chunks. What is shuffled are packed arrays of the
 chunks' distinct names and, back to the chunk, one bit for each.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -35,11 +38,15 @@ from basketcpi.sources.storage import new_token
 
 LENGTH = 50
 # Every number is a difference of two members modulo the period.
-PERIOD, COVER = 31, (1, 5, 11, 24, 25, 27)
-NAMED = 18
-CHUNK_BYTES = 4 << 20
+PERIOD, COVER = 21, (3, 6, 7, 12, 14)
+NAMED = 30
+CHUNK_BYTES = 1 << 20
 FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
 SPANS = T.ArrayType(T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType())]))
+ASKED_SQL = "part int, chunk bigint, names binary, ids binary, runs binary"
+ASKED = pa.schema([
+    ("part", pa.int32()), ("chunk", pa.int64()), ("names", pa.binary()), ("ids", pa.binary()), ("runs", pa.binary())
+])
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -54,7 +61,7 @@ def _triples(names: np.ndarray, second: int, third: int) -> np.ndarray:
 
 
 class Chunk:
-    """The texts of a chunk as one byte array, with the names of its suffixes."""
+    """The texts of a chunk as one byte array; rows are in the order of their ids."""
 
     def __init__(self, packed: bytes):
         self.batch = pa.ipc.open_stream(packed).read_next_batch()
@@ -63,26 +70,43 @@ class Chunk:
         data = texts.buffers()[2]
         self.bytes = np.frombuffer(data, np.uint8)[self.offsets[0]:self.offsets[-1]] if data else np.zeros(0, np.uint8)
         self.offsets -= self.offsets[0]
+        self.ids = self.batch.column("_doc_id").fill_null(LAST_ID).to_numpy()
+        # Equal ids share a rank.
+        self.rank = np.searchsorted(np.unique(self.ids), self.ids).astype(np.int32)
+
+    def copies(self) -> tuple[np.ndarray, np.ndarray]:
+        """Rows long enough to repeat anything, and names of their whole texts."""
+        rows = np.flatnonzero(np.diff(self.offsets) >= LENGTH)
+        digests = [hashlib.blake2b(self.bytes[a:b], digest_size=8).digest() for a, b in zip(self.offsets[rows], self.offsets[rows + 1], strict=True)]
+        return rows, np.frombuffer(b"".join(digests), np.uint64)
+
+    def drop_copies(self, answers: list, parts: int) -> None:
+        """Work out names for all rows but those that copy an earlier document."""
+        rows, names = self.copies()
+        distinct, at, place = np.unique(names, return_index=True, return_inverse=True)
+        first = rows[at]
+        order, starts = _deal(distinct, parts, first)
+        self.copied = np.zeros(len(self.ids), bool)
+        self.copied[rows] = _bits(answers, starts, order)[place] | (self.rank[first][place] < self.rank[rows])
         size = np.diff(self.offsets)
-        ids = self.batch.column("_doc_id").fill_null(LAST_ID).to_numpy()
-        self.ids = np.repeat(ids, size)
-        # How many bytes of its text are left at each position.
-        self.left = np.repeat(self.offsets[1:], size) - np.arange(len(self.bytes))
-        padded = np.concatenate([self.bytes, np.zeros(LENGTH, np.uint8)]).astype(np.uint64) + np.uint64(1)
-        self.names = _triples(_triples(padded[:-1] * np.uint64(512) + padded[1:], 2, 4), 6, 12)
+        self.row = np.repeat(np.arange(len(size), dtype=np.int32), size)
+        self.left = (np.repeat(self.offsets[1:], size) - np.arange(len(self.bytes))).astype(np.int32)
+        self.left[self.copied[self.row]] = 0
+        b = np.concatenate([self.bytes, np.zeros(LENGTH, np.uint8)]).astype(np.uint64)
+        b = b[:-1] << np.uint64(8) | b[1:]
+        self.names = _triples(_triples(b[:-2] << np.uint64(16) | b[2:], 3, 6), 10, 20)
 
     def cover(self) -> np.ndarray:
         """Cover positions where a full name starts."""
-        at = np.arange(0, len(self.bytes), PERIOD)[:, None] + np.array(COVER)
-        at = at.ravel()
+        at = (np.arange(0, len(self.bytes), PERIOD)[:, None] + np.array(COVER)).ravel()
         at = at[at < len(self.bytes)]
         return at[self.left[at] >= NAMED]
 
 
-def _deal(names: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray]:
-    """An order of sorted distinct names by part, and where each part starts."""
+def _deal(names: np.ndarray, parts: int, rows: np.ndarray | int = 0) -> tuple[np.ndarray, np.ndarray]:
+    """An order of distinct names by part and row, and where each part starts."""
     part = (names % np.uint64(parts)).astype(np.int64)
-    order = np.argsort(part, kind="stable")
+    order = np.argsort(part << 32 | rows, kind="stable")
     return order, np.searchsorted(part[order], np.arange(parts + 1))
 
 
@@ -98,31 +122,31 @@ def _bits(answers: list, starts: np.ndarray, order: np.ndarray) -> np.ndarray:
 def _suspects(chunk: Chunk, answers: list, parts: int) -> np.ndarray:
     """Positions whose 50-byte string may also stand in another document."""
     at = chunk.cover()
-    names, place = np.unique(chunk.names[at], return_inverse=True)
-    order, starts = _deal(names, parts)
-    shared = _bits(answers, starts, order)
-    # Names in several documents of this very chunk.
-    low, high = np.full(len(names), LAST_ID), np.full(len(names), -1)
-    row = np.searchsorted(chunk.offsets, at, side="right")
-    np.minimum.at(low, place, row)
-    np.maximum.at(high, place, row)
-    shared |= low != high
+    order = np.argsort(chunk.names[at], kind="stable")
+    ordered = chunk.names[at][order]
+    new = np.flatnonzero(np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)])
+    dealt, starts = _deal(ordered[new], parts)
+    shared = _bits(answers, starts, dealt)
+    # Names in several documents of this very chunk; positions come in document order.
+    if len(new):
+        row = chunk.row[at][order]
+        shared |= row[new] != row[np.append(new[1:], len(row)) - 1]
     count = np.zeros(len(chunk.bytes) + PERIOD + 1, np.int32)
-    count[at[shared[place]] + 1] = 1
-    count = np.cumsum(count)
+    count[at[order[np.repeat(shared, np.diff(np.append(new, len(order))))]] + 1] = 1
+    count = np.cumsum(count, dtype=np.int32)
     near = count[PERIOD:len(chunk.bytes) + PERIOD] > count[:len(chunk.bytes)]
     return np.flatnonzero(near & (chunk.left >= LENGTH))
 
 
 def _prefixes(chunk: Chunk, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct names of the 50-byte prefixes, each one's first id, and each suffix's place."""
-    full = _triples(chunk.names, NAMED, LENGTH - NAMED)[at] if len(at) else np.zeros(0, np.uint64)
-    order = np.lexsort((chunk.ids[at], full))
+    """Sorted distinct names of the 50-byte prefixes, each one's first row, and each suffix's place."""
+    full = _triples(chunk.names, 10, LENGTH - NAMED)[at] if len(at) else np.zeros(0, np.uint64)
+    order = np.argsort(full, kind="stable")
     ordered = full[order]
     new = np.concatenate([[True], ordered[1:] != ordered[:-1]])[:len(ordered)]
     place = np.empty(len(at), np.int64)
     place[order] = np.cumsum(new) - 1
-    return ordered[new], chunk.ids[at][order][new], place
+    return ordered[new], chunk.row[at[order[new]]], place
 
 
 def _pack(docs: DataFrame, chunk_bytes: int) -> DataFrame:
@@ -131,7 +155,9 @@ def _pack(docs: DataFrame, chunk_bytes: int) -> DataFrame:
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         options = pa.ipc.IpcWriteOptions(compression="zstd")
 
-        def written(rows: pa.RecordBatch) -> pa.RecordBatch:
+        def written(held: list[pa.RecordBatch]) -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            rows = table.take(pc.sort_indices(table["_doc_id"])).combine_chunks().to_batches()[0]
             sink = pa.BufferOutputStream()
             with pa.ipc.new_stream(sink, rows.schema, options=options) as out:
                 out.write_batch(rows)
@@ -144,47 +170,66 @@ def _pack(docs: DataFrame, chunk_bytes: int) -> DataFrame:
             for a, b in zip([0, *cut + 1], [*cut + 1, batch.num_rows], strict=True):
                 held.append(batch.slice(a, b - a))
                 if b != batch.num_rows or b - 1 in cut:
-                    yield written(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+                    yield written(held)
                     held = []
             held = [h for h in held if h.num_rows]
             size = (size + int(lengths.sum())) % chunk_bytes
         if held:
-            yield written(pa.Table.from_batches(held).combine_chunks().to_batches()[0])
+            yield written(held)
 
     return docs.mapInArrow(pack, "packed binary").select(F.monotonically_increasing_id().alias("chunk"), "packed")
 
 
-def _answers(asked: DataFrame, answer) -> DataFrame:
+def _answers(asked: DataFrame, answer: Callable[[pd.DataFrame], pd.DataFrame], name: str) -> DataFrame:
     """The parts' answers collected for each chunk."""
     return (
         asked.groupBy("part").applyInPandas(answer, "chunk bigint, part int, bits binary")
-        .groupBy("chunk").agg(F.collect_list(F.struct("part", "bits")).alias("answers"))
+        .groupBy("chunk").agg(F.collect_list(F.struct("part", "bits")).alias(name))
     )
 
 
 def _shared_names(frame: pd.DataFrame) -> pd.DataFrame:
     """For each chunk's names, whether another chunk has them too."""
-    names = [np.frombuffer(n, np.uint32) for n in frame["names"]]
-    distinct, counts = np.unique(np.concatenate(names), return_counts=True)
-    several = distinct[counts > 1]
-    bits = [np.packbits(np.isin(n, several, assume_unique=False)).tobytes() for n in names]
-    return pd.DataFrame({"chunk": frame["chunk"], "part": frame["part"], "bits": bits})
+    names = np.concatenate([np.frombuffer(n, np.uint32) for n in frame["names"]])
+    ordered = np.sort(names)
+    several = np.unique(ordered[1:][ordered[1:] == ordered[:-1]])
+    at = np.minimum(np.searchsorted(several, names), max(0, len(several) - 1))
+    return _replies(frame, several[at] == names if len(several) else np.zeros(len(names), bool), 4)
 
 
-def _earlier_prefixes(frame: pd.DataFrame) -> pd.DataFrame:
-    """For each chunk's prefixes, whether a document with a smaller id than the chunk's first has them."""
+def _earlier_names(frame: pd.DataFrame) -> pd.DataFrame:
+    """For each chunk's names, whether a document with a smaller id than the chunk's first one has them."""
     names = np.concatenate([np.frombuffer(n, np.uint64) for n in frame["names"]])
     ids = np.concatenate([
         np.repeat(np.frombuffer(i, np.int64), np.frombuffer(n, np.int32)) for i, n in zip(frame["ids"], frame["runs"], strict=True)
     ])
-    order = np.lexsort((ids, names))
-    new = np.concatenate([[True], names[order][1:] != names[order][:-1]])[:len(order)]
-    first = ids[order][new][np.cumsum(new) - 1]
+    order = np.argsort(names)
+    new = np.concatenate([[True], names[order][1:] != names[order][:-1]])
     earlier = np.empty(len(names), bool)
-    earlier[order] = first < ids[order]
-    ends = np.cumsum([len(n) // 8 for n in frame["names"]])
-    bits = [np.packbits(part).tobytes() for part in np.split(earlier, ends[:-1])]
-    return pd.DataFrame({"chunk": frame["chunk"], "part": frame["part"], "bits": bits})
+    earlier[order] = np.minimum.reduceat(ids[order], np.flatnonzero(new))[np.cumsum(new) - 1] < ids[order]
+    return _replies(frame, earlier, 8)
+
+
+def _replies(frame: pd.DataFrame, bits: np.ndarray, width: int) -> pd.DataFrame:
+    ends = np.cumsum([len(n) // width for n in frame["names"]])
+    packed = [np.packbits(part).tobytes() for part in np.split(bits, ends[:-1])]
+    return pd.DataFrame({"chunk": frame["chunk"], "part": frame["part"], "bits": packed})
+
+
+def _ask_earlier(number: int, names: np.ndarray, first: np.ndarray, ids: np.ndarray, parts: int) -> pa.RecordBatch:
+    """Distinct names by part, with the id of the first row of the chunk that has each."""
+    dealt, starts = _deal(names, parts, first)
+    out = []
+    for p, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
+        if a < b:
+            # Names are in the order of their rows, so runs of one id take little room.
+            own = ids[first[dealt[a:b]]]
+            at = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
+            runs = np.diff(np.append(at, len(own))).astype(np.int32)
+            out.append({
+                "part": p, "chunk": number, "names": names[dealt[a:b]].tobytes(), "ids": own[at].tobytes(), "runs": runs.tobytes()
+            })
+    return pa.RecordBatch.from_pylist(out, schema=ASKED)
 
 
 def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
@@ -207,56 +252,54 @@ def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
     ).saveAsTable(table)
     chunks = spark.table(table)
 
-    def ask_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Chunk]]:
         for batch in batches:
-            for number, packed in zip(batch.column("chunk").to_pylist(), batch.column("packed"), strict=True):
-                chunk = Chunk(packed.as_py())
-                names = np.unique(chunk.names[chunk.cover()])
-                order, starts = _deal(names, parts)
-                # The part tells the rest of a name's bits.
-                short = (names[order] >> np.uint64(32)).astype(np.uint32)
-                yield pa.RecordBatch.from_pylist([
-                    {"part": p, "chunk": number, "names": short[a:b].tobytes()}
-                    for p, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)) if a < b
-                ], schema=pa.schema([("part", pa.int32()), ("chunk", pa.int64()), ("names", pa.binary())]))
-
-    shared = stored(_answers(chunks.mapInArrow(ask_names, "part int, chunk bigint, names binary"), _shared_names), "names")
+            for i in range(batch.num_rows):
+                row = batch.slice(i, 1).to_pylist()[0]
+                yield row, Chunk(row.pop("packed"))
 
-    def ask_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        schema = pa.schema([
-            ("part", pa.int32()), ("chunk", pa.int64()), ("names", pa.binary()), ("ids", pa.binary()), ("runs", pa.binary())
-        ])
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row["packed"])
-                names, ids, _ = _prefixes(chunk, _suspects(chunk, row["answers"], parts))
-                order, starts = _deal(names, parts)
-                out = []
-                for p, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)):
-                    if a < b:
-                        own = ids[order[a:b]]
-                        at = np.flatnonzero(np.concatenate([[True], own[1:] != own[:-1]]))
-                        runs = np.diff(np.append(at, len(own))).astype(np.int32)
-                        out.append({
-                            "part": p, "chunk": row["chunk"], "names": names[order[a:b]].tobytes(),
-                            "ids": own[at].tobytes(), "runs": runs.tobytes(),
-                        })
-                yield pa.RecordBatch.from_pylist(out, schema=schema)
-
-    asked = chunks.join(shared, "chunk", "left").mapInArrow(
-        ask_prefixes, "part int, chunk bigint, names binary, ids binary, runs binary"
+    def ask_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk in opened(batches):
+            rows, names = chunk.copies()
+            distinct, first = np.unique(names, return_index=True)
+            yield _ask_earlier(row["chunk"], distinct, rows[first], chunk.ids, parts)
+
+    copies = stored(_answers(chunks.mapInArrow(ask_copies, ASKED_SQL), _earlier_names, "copies"), "copies")
+    told = chunks.join(copies, "chunk", "left")
+
+    def ask_names(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk in opened(batches):
+            chunk.drop_copies(row["copies"], parts)
+            names = np.unique(chunk.names[chunk.cover()])
+            order, starts = _deal(names, parts)
+            # The part tells the rest of a name's bits.
+            short = (names[order] >> np.uint64(32)).astype(np.uint32)
+            yield pa.RecordBatch.from_pylist([
+                {"part": p, "chunk": row["chunk"], "names": short[a:b].tobytes()}
+                for p, (a, b) in enumerate(zip(starts[:-1], starts[1:], strict=True)) if a < b
+            ], schema=pa.schema([ASKED.field(i) for i in range(3)]))
+
+    shared = stored(
+        _answers(told.mapInArrow(ask_names, "part int, chunk bigint, names binary"), _shared_names, "shared"), "names"
     )
-    earlier = stored(_answers(asked, _earlier_prefixes).withColumnRenamed("answers", "earlier"), "prefixes")
+    told = told.join(shared, "chunk", "left")
+
+    def ask_prefixes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row, chunk in opened(batches):
+            chunk.drop_copies(row["copies"], parts)
+            names, first, _ = _prefixes(chunk, _suspects(chunk, row["shared"], parts))
+            yield _ask_earlier(row["chunk"], names, first, chunk.ids, parts)
+
+    earlier = stored(_answers(told.mapInArrow(ask_prefixes, ASKED_SQL), _earlier_names, "earlier"), "prefixes")
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in batch.to_pylist():
-                chunk = Chunk(row["packed"])
-                at = _suspects(chunk, row["answers"], parts)
-                names, ids, place = _prefixes(chunk, at)
-                order, starts = _deal(names, parts)
-                gone = at[_bits(row["earlier"], starts, order)[place] | (ids[place] < chunk.ids[at])] if len(at) else at
-                yield _without(chunk, gone)
+        for row, chunk in opened(batches):
+            chunk.drop_copies(row["copies"], parts)
+            at = _suspects(chunk, row["shared"], parts)
+            names, first, place = _prefixes(chunk, at)
+            order, starts = _deal(names, parts, first)
+            gone = _bits(row["earlier"], starts, order)[place] | (chunk.rank[first][place] < chunk.rank[chunk.row[at]])
+            yield _without(chunk, at[gone])
 
     fields = [f for f in docs.schema.fields if f.name not in ("kept", "removed")]
     schema = T.StructType([*fields]).add("kept", "binary").add("removed", SPANS)
@@ -267,7 +310,7 @@ def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
             yield batch.select([*names, "kept", "removed"])
 
     result = stored(
-        chunks.join(shared, "chunk", "left").join(earlier, "chunk", "left").mapInArrow(finish, schema), "kept"
+        told.join(earlier, "chunk", "left").mapInArrow(finish, schema), "kept"
     )
     spark.sql(f"DROP TABLE {table}")
     return result
@@ -278,7 +321,7 @@ def _without(chunk: Chunk, gone: np.ndarray) -> pa.RecordBatch:
     edge = np.zeros(len(chunk.bytes) + 1, np.int32)
     edge[gone] += 1
     np.subtract.at(edge, gone + LENGTH, 1)
-    covered = np.cumsum(edge[:-1]) > 0
+    covered = (np.cumsum(edge[:-1]) > 0) | chunk.copied[chunk.row]
     kept, removed = [], []
     for a, b in zip(chunk.offsets[:-1], chunk.offsets[1:], strict=True):
         own = covered[a:b]
