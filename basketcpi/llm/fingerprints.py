@@ -62,7 +62,9 @@ def sample_value(term: Column, log_weight: Column, position: int) -> Column:
     r = -F.log(_uniform(a, 0) * _uniform(a, 1))
     c = -F.log(_uniform(b, 0) * _uniform(b, 1))
     beta = _uniform(a, 2)
-    return F.log(c) - r * (F.floor(log_weight / r + beta) - beta + 1)
+    # Most terms occur once, which needs no rounding of their weight.
+    step = F.when(log_weight == 0, r * (1 - beta)).otherwise(r * (F.floor(log_weight / r + beta) - beta + 1))
+    return F.log(c) - step
 
 
 def fingerprints(texts: DataFrame, text: str = "text", positions: int = POSITIONS) -> DataFrame:
