@@ -11,10 +11,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A purchase time is ``yyyy-MM-dd HH:mm:ss`` or ``yyyy-MM-ddTHH:mm:ss``.
-PURCHASE_TIME_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}$"
+PURCHASE_TIME_FORM = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 # A decimal number: optional sign, digits, optionally a point and more digits.
-DECIMAL_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+DECIMAL_FORM = r"^[+-]?[0-9]+(\.[0-9]+)?\z"
 
 # Text a missing card number or category code becomes, so that the row stays
 # joinable instead of vanishing from equi-joins on null keys.

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from basketcpi.functions import parse_decimal_text
 from basketcpi.taxonomy import DEFAULT_BUCKET, HEADLINE_BUCKET, PRICE_END_YEAR, PRICE_START_YEAR
 
-_MONTHLY_PERIOD = r"^M(0[1-9]|1[0-2])$"
-_YEAR = r"^[0-9]{4}$"
+_MONTHLY_PERIOD = r"^M(0[1-9]|1[0-2])\z"
+_YEAR = r"^[0-9]{4}\z"
 
 
 def monthly_observations(flat: DataFrame) -> DataFrame:

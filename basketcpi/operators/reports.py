@@ -142,6 +142,8 @@ def chart_numbers(index: DataFrame, users: list[str]) -> DataFrame:
     so one aggregate over the distinct users (one sum per pick) answers all
     picks; nothing is sorted or joined.
     """
+    if not users:
+        return index.sparkSession.createDataFrame([], "cc_num string, user_id bigint")
     everyone = distinct_users(index)
     sums = [F.sum((F.col("cc_num") < F.lit(u)).cast("long")).alias(f"_n{i}") for i, u in enumerate(users)]
     present = [F.max((F.col("cc_num") == F.lit(u)).cast("int")).alias(f"_h{i}") for i, u in enumerate(users)]

@@ -8,6 +8,8 @@ those card numbers, a filter Parquet applies while reading.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,14 +51,23 @@ def _users_frame(spark: SparkSession, users: list[str]) -> DataFrame:
     return spark.createDataFrame([(u,) for u in users], "cc_num string")
 
 
-def dashboard_user_view(spark: SparkSession, folder: str) -> DataFrame:
-    """The dashboard as it opens: on the smallest card number, with the standing transport shock."""
-    chosen = _picked(R.pick_first_user(common.index(spark, folder)))
+def dashboard_user_view(
+    spark: SparkSession,
+    folder: str,
+    users: Iterable[str] | None = None,
+    bucket: str = DEFAULT_SHOCK_BUCKET,
+    shock_pct: int = DEFAULT_SHOCK_PCT,
+) -> DataFrame:
+    """The dashboard of chosen card numbers under a chosen what-if shock.
+
+    By default it opens on the smallest card number with the standing
+    transport shock. Without transactions it is empty.
+    """
+    chosen = list(users) if users is not None else _picked(R.pick_first_user(common.index(spark, folder)))
     index, headline, weights, categorized = _user_inputs(spark, folder, chosen)
-    users = _users_frame(spark, chosen)
+    picked = _users_frame(spark, chosen)
     forecast = FC.forecast_all_users(index, partitions=max(1, len(chosen)))
-    view = D.user_view(users, index, headline, weights, forecast, categorized,
-                       DEFAULT_SHOCK_BUCKET, DEFAULT_SHOCK_PCT)
+    view = D.user_view(picked, index, headline, weights, forecast, categorized, bucket, shock_pct)
     return R.chronological(view, "panel", "series")
 
 

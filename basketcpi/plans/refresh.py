@@ -109,6 +109,9 @@ def run_refresh_all(
             stored = store.read("monthly_weights")
             if not done("base_month"):
                 store.write(B.base_month(stored), "base_month", run_id=run_id)
+            # Later incremental refreshes add to these totals.
+            if not done(SPEND_STATE):
+                store.write(stored.select(*SPEND_GROUP, "spend"), SPEND_STATE, run_id=run_id)
             store.write(B.base_weights(stored), "base_weights", run_id=run_id)
         elif stage == "cpi_series" and not done("cpi_series"):
             flat = flatten_cpi_payloads(inputs.price_responses(spark, folder), keep_fetched_at=True)
@@ -170,10 +173,12 @@ def refresh_index(
     unchanged. A batch therefore costs one pass over the aggregated totals,
     never over all raw transactions.
 
-    Both tables are versioned by ``batch_id`` (ids must increase from batch
-    to batch), so running the same batch again changes nothing, also after a
-    stop between the two writes. Returns the touched users.
+    Both tables are tagged by ``batch_id``, so running the same batch again changes nothing, also after a
+    stop between the two writes. Returns the touched users. A stored index
+    without the totals it was made from cannot be refreshed and is an error.
     """
+    if store.exists("personal_index") and not store.exists(SPEND_STATE):
+        raise RuntimeError(f"{store.root} has an index but no {SPEND_STATE}; rebuild it before refreshing")
     store.append_part(new_clean, "transactions_raw", batch_id)
     batch = store.read_parts("transactions_raw", schemas.TRANSACTIONS_RAW, only=[batch_id])
     batch_spend = B.monthly_spend(T.categorize_with_bucket(T.positive_spend(batch), codes))

@@ -60,18 +60,3 @@ PERSONAL_FORECAST = T.StructType([
     T.StructField("upper", T.DoubleType()),
     T.StructField("method", T.StringType()),
 ])
-
-# The part of a price-API response body that is read.
-PRICE_PAYLOAD = T.StructType([
-    T.StructField("status", T.StringType()),
-    T.StructField("Results", T.StructType([
-        T.StructField("series", T.ArrayType(T.StructType([
-            T.StructField("seriesID", T.StringType()),
-            T.StructField("data", T.ArrayType(T.StructType([
-                T.StructField("year", T.StringType()),
-                T.StructField("period", T.StringType()),
-                T.StructField("value", T.StringType()),
-            ]))),
-        ]))),
-    ])),
-])

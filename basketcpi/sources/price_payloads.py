@@ -1,53 +1,37 @@
 """Landed responses of the official price-index API.
 
-Each response row carries the JSON body as text. Bodies are decoded with a fixed
-schema (only the fields used are read) and a corrupt-record column, so a body
-cut off mid-text or a body of the wrong shape is recognised without failing the
-job.
+Each response row carries the JSON body as text. Bodies are parsed as variants,
+so one cut off mid-text or of the wrong shape is recognised without failing the
+job, and only the fields used are read.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from basketcpi.schemas import PRICE_PAYLOAD
-
-_CORRUPT = "_corrupt_body"
-_DECODE_SCHEMA = T.StructType(list(PRICE_PAYLOAD.fields) + [T.StructField(_CORRUPT, T.StringType())])
-
 
 class RejectedPayloads(RuntimeError):
     """Raised in strict mode when some responses carry no usable results."""
 
 
 def decode_payloads(responses: DataFrame, body: str = "body") -> DataFrame:
-    """Add ``payload`` (decoded body) and ``accepted`` to every response row.
+    """Add ``accepted``, ``series`` and ``status`` to every response row.
 
     A response is accepted when its body is valid JSON with a list at
-    ``Results.series``; an empty list is still accepted.
+    ``Results.series``; an empty list is still accepted. Each entry of the list
+    is decoded on its own, so a malformed one costs only itself. ``status`` is
+    the top-level status text, whatever else the body holds.
     """
-    payload = F.from_json(F.col(body), _DECODE_SCHEMA, {"columnNameOfCorruptRecord": _CORRUPT, "mode": "PERMISSIVE"})
-    return (
-        responses.withColumn("payload", payload)
-        .withColumn(
-            "accepted",
-            F.col("payload").isNotNull()
-            & F.col(f"payload.{_CORRUPT}").isNull()
-            & F.col("payload.Results.series").isNotNull(),
-        )
-    )
+    json = F.try_parse_json(F.col(body))
+    series = F.try_variant_get(json, "$.Results.series", "array<variant>")
+    return responses.withColumns({
+        "series": series, "accepted": series.isNotNull(), "status": F.try_variant_get(json, "$.status", "string")
+    })
 
 
 def rejected_cpi_payloads(responses: DataFrame) -> DataFrame:
     """Responses without usable results, with their top-level status text."""
-    decoded = decode_payloads(responses)
-    return decoded.where(~F.col("accepted")).select(
-        "response_id",
-        "fetched_at",
-        F.when(F.col(f"payload.{_CORRUPT}").isNull(), F.col("payload.status")).alias("status"),
-    )
+    return decode_payloads(responses).where(~F.col("accepted")).select("response_id", "fetched_at", "status")
 
 
 def flatten_cpi_payloads(responses: DataFrame, strict: bool = False, keep_fetched_at: bool = False) -> DataFrame:
@@ -67,16 +51,15 @@ def flatten_cpi_payloads(responses: DataFrame, strict: bool = False, keep_fetche
         )
     extra = ["fetched_at"] if keep_fetched_at else []
     series = decoded.where(F.col("accepted")).select(
-        "response_id", *extra, F.explode("payload.Results.series").alias("s")
+        "response_id", *extra, F.explode("series").alias("s")
     )
     obs = series.select(
-        "response_id", *extra, F.col("s.seriesID").alias("series_id"), F.explode("s.data").alias("d")
+        "response_id", *extra, F.try_variant_get("s", "$.seriesID", "string").alias("series_id"),
+        F.explode(F.try_variant_get("s", "$.data", "array<variant>")).alias("d"),
     )
     return obs.select(
         "response_id",
         "series_id",
-        F.col("d.year").alias("year"),
-        F.col("d.period").alias("period"),
-        F.col("d.value").alias("value"),
+        *(F.try_variant_get("d", f"$.{name}", "string").alias(name) for name in ("year", "period", "value")),
         *extra,
     )

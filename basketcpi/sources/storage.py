@@ -53,8 +53,9 @@ class TableStore:
             if status.isDirectory() and leaf.startswith(prefix):
                 if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), _SUCCESS)):
                     found.append(leaf)
-        return sorted(found)
+        return sorted(found, key=lambda leaf: (leaf.rpartition(".")[2].removeprefix(prefix), leaf))
 
+    # A folder's token tells when it was written; run ids only recognise finished work.
     def _versions(self, name: str) -> list[str]:
         return self._complete_dirs(name, _VERSION_PREFIX)
 
@@ -76,9 +77,9 @@ class TableStore:
     ) -> str:
         """Replace table ``name`` whole with the rows of ``df``; returns the version folder.
 
-        With ``run_id`` the version is tagged by that run (versions of later
-        runs must get later ids) so that a rerun can tell which tables the run
-        already finished; see :meth:`written_in_run`.
+        With ``run_id`` the version is tagged by that run, so that a rerun can
+        tell which tables the run already finished; see :meth:`written_in_run`.
+        Whatever the run ids, the version written last is the current one.
         """
         tag = f"{run_id}.{new_token()}" if run_id else new_token()
         path = f"{self.root}/{name}/{_VERSION_PREFIX}{tag}"

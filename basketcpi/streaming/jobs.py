@@ -22,6 +22,8 @@ def landed_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
         spark.readStream.schema(schemas.CARD_TRANSACTIONS)
         .option("maxFilesPerTrigger", files_per_batch)
         .option("latestFirst", False)
+        # Backfills copied with their old times must not count as long seen.
+        .option("maxFileAge", "36500d")
         .parquet(landing_dir)
     )
 
@@ -53,6 +55,16 @@ def ingest_transactions(
     return _start(writer, checkpoint_dir, available_now, processing_time)
 
 
+def claim_table(store: TableStore, name: str, checkpoint_dir: str) -> None:
+    """Tie a maintained table to one checkpoint; another one would repeat or skip its batches."""
+    owner = f"{name}_stream"
+    checkpoint_dir = checkpoint_dir.rstrip("/")
+    if not store.exists(owner):
+        store.write(store.spark.createDataFrame([(checkpoint_dir,)], "checkpoint string"), owner)
+    elif (known := store.read(owner).first()["checkpoint"]) != checkpoint_dir:
+        raise ValueError(f"{name} under {store.root} is maintained with the checkpoint {known}")
+
+
 # Grouping columns of monthly spend; together they identify a row.
 SPEND_GROUP = ("cc_num", "month", "category", "detail_category")
 SPEND_TABLE = "monthly_spend"
@@ -113,6 +125,7 @@ def maintain_monthly_spend(
     """
     if snapshot_every < 1:
         raise ValueError("snapshot_every must be at least 1")
+    claim_table(store, SPEND_TABLE, checkpoint_dir)
     bucketed = T.categorize_with_bucket(T.positive_spend(T.clean_transactions(T.raw_text(stream))), codes)
     totals = bucketed.groupBy(
         "cc_num", month_of("date").alias("month"), "detail_category", F.col("bucket").alias("category")
@@ -120,7 +133,10 @@ def maintain_monthly_spend(
 
     def commit(batch: DataFrame, batch_id: int) -> None:
         tag = _batch_tag(batch_id)
-        store.append_part(batch.withColumn("batch_id", F.lit(batch_id).cast("long")), SPEND_CHANGES, tag)
+        changes = batch.withColumn("batch_id", F.lit(batch_id).cast("long"))
+        if not store.append_part(changes, SPEND_CHANGES, tag):
+            # A replayed batch must still run, or its aggregation state is never committed.
+            changes.write.format("noop").mode("overwrite").save()
         if (batch_id + 1) % snapshot_every == 0 and not store.written_in_run(SPEND_TABLE, tag):
             store.write(current_monthly_spend(store), SPEND_TABLE, run_id=tag)
 
@@ -144,6 +160,7 @@ def maintain_personal_index(
     restated in full from all of their stored rows, since a late purchase can
     move their base month and so change every month of their index.
     """
+    claim_table(store, "personal_index", checkpoint_dir)
     cleaned = T.clean_transactions(T.raw_text(stream))
 
     def commit(batch: DataFrame, batch_id: int) -> None:
