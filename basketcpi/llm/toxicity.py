@@ -26,6 +26,8 @@ WINDOW, STRIDE = 32, 24
 HIDDEN, EMBEDDED = 6, 6
 NGRAM_BUCKETS = 1 << 15
 STEPS, BATCH, RATE = 240, 128, 0.02
+# Words whose n-grams are worked out at once.
+SLICE_WORDS = 8192
 # Texts read, and windows scored, at once.
 TEXTS, CHUNK = 1024, 1024
 WORD = re.compile(r"\w+")
@@ -40,6 +42,12 @@ def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
 
     A word's start and end are marked; of words over 62 characters, the first count.
     """
+    if len(words) > SLICE_WORDS:
+        parts = [ngrams(words[a:a + SLICE_WORDS]) for a in range(0, len(words), SLICE_WORDS)]
+        return (
+            np.concatenate([grams for grams, _ in parts]),
+            np.concatenate([owner + i * SLICE_WORDS for i, (_, owner) in enumerate(parts)], dtype=np.int32),
+        )
     width = max(3, min(62, max(map(len, words), default=0)) + 2)
     marked = np.array([f"^{w[:62]}$" for w in words], dtype=f"<U{width}")
     code = marked.view(np.uint32).reshape(len(words), width).astype(np.uint64)
@@ -53,7 +61,7 @@ def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         row, at = np.nonzero(np.arange(width - n + 1) + n <= (np.maximum(size, 3) if n == 3 else size)[:, None])
         buckets.append((mixed[row, at] >> np.uint64(9)) % np.uint64(NGRAM_BUCKETS))
         owners.append(row)
-    buckets, owners = np.concatenate(buckets).astype(np.int64), np.concatenate(owners)
+    buckets, owners = np.concatenate(buckets).astype(np.int32), np.concatenate(owners).astype(np.int32)
     order = np.argsort(owners, kind="stable")
     return buckets[order], owners[order]
 
@@ -169,13 +177,17 @@ def _leans(inside: np.ndarray, outside: np.ndarray, toxic: int, clean: int) -> n
 
     It is the signed root of the likelihood ratio beyond three deviations, over
     the root of the number of toxic texts, so chance findings count as nothing.
+    What clean texts often hold too, such as words of a language with many toxic
+    texts, counts by the square of its purity.
     """
     n = inside + outside
     expected = n * toxic / (toxic + clean)
     ratio = inside * np.log(np.maximum(inside, 1e-9) / np.maximum(expected, 1e-9))
     rest = outside * np.log(np.maximum(outside, 1e-9) / np.maximum(n - expected, 1e-9))
     surprise = np.sqrt(np.maximum(0, 2 * (ratio + rest))) * (inside > expected)
-    return (np.maximum(0, surprise - 3) / math.sqrt(toxic)).astype(np.float32)
+    base = toxic / (toxic + clean)
+    purity = np.maximum(0, inside / np.maximum(n, 1) - base) / (1 - base)
+    return (np.maximum(0, surprise - 3) / math.sqrt(toxic) * purity**2).astype(np.float32)
 
 
 def fit(texts: list[str], labels: list[int], seed: int = 7) -> Network:
@@ -228,7 +240,9 @@ def _sums(group: np.ndarray, values: np.ndarray, groups: int) -> np.ndarray:
 def _train(net: Network, names: list[str], coded: list[np.ndarray], labels: list[int], rng: np.random.Generator) -> None:
     """Adam over windows: the two of each text that lean most towards toxic, or the first alone if it is toxic."""
     p = net.p
-    strength = net.inputs(names)[0][:, 2 * EMBEDDED:].sum(axis=1)
+    strength = np.concatenate([
+        net.inputs(names[a:a + SLICE_WORDS])[0][:, 2 * EMBEDDED:].sum(axis=1) for a in range(0, len(names), SLICE_WORDS)
+    ])
     samples = []
     for ids, label in zip(coded, labels, strict=True):
         own = sorted((ids[a:a + WINDOW] for a in windows(len(ids))), key=lambda w: -strength[w].max())
