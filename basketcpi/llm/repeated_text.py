@@ -168,11 +168,11 @@ def _pack(docs: DataFrame, chunk_bytes: int) -> DataFrame:
             lengths = pc.binary_length(batch.column("_text")).to_numpy()
             cut = np.flatnonzero(np.diff((size + np.cumsum(lengths)) // chunk_bytes, prepend=size // chunk_bytes))
             for a, b in zip([0, *cut + 1], [*cut + 1, batch.num_rows], strict=True):
-                held.append(batch.slice(a, b - a))
-                if b != batch.num_rows or b - 1 in cut:
+                if a < b:
+                    held.append(batch.slice(a, b - a))
+                if held and b - 1 in cut:
                     yield written(held)
                     held = []
-            held = [h for h in held if h.num_rows]
             size = (size + int(lengths.sum())) % chunk_bytes
         if held:
             yield written(held)
