@@ -33,7 +33,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from basketcpi.llm.common import stored, tasks
-from basketcpi.session import run_folder
 from basketcpi.sources.storage import new_token
 
 LENGTH = 50
@@ -247,9 +246,7 @@ def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
     })
     # Bucketed by chunk, so that answers come to the texts and not the other way round.
     table = f"text_chunks_{new_token()}".replace("-", "_")
-    _pack(texts, chunk_bytes).write.option("path", f"{run_folder(spark, 'chunks')}/table").option("compression", "none").bucketBy(
-        parts, "chunk"
-    ).saveAsTable(table)
+    _pack(texts, chunk_bytes).write.option("compression", "none").bucketBy(parts, "chunk").saveAsTable(table)
     chunks = spark.table(table)
 
     def opened(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, Chunk]]:
@@ -312,6 +309,7 @@ def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
     result = stored(
         told.join(earlier, "chunk", "left").mapInArrow(finish, schema), "kept"
     )
+    # The result no longer reads the chunks, which this call alone has made.
     spark.sql(f"DROP TABLE {table}")
     return result
 
