@@ -6,6 +6,11 @@ of the term turn its weight into a sample value, and the term with the smallest
 value is the sample (Ioffe, 2010). Two texts agree at a position with a
 probability equal to the generalised Jaccard similarity of their weighted terms.
 
+The two gamma variables are drawn as sums of exponential ones, chosen so that a
+term that occurs once has a plain exponential value. Values are compared by
+their place in that distribution, which for such a term is its hash itself, so
+only repeated terms cost logarithms.
+
 A sample is determined by its value, so each position is a plain minimum that
 Spark aggregates before any shuffle.
 """
@@ -19,7 +24,7 @@ from pyspark.sql import functions as F
 
 SHINGLE_WORDS = 5
 POSITIONS = 32
-UNIT = 1 << 21
+UNIT = float(1 << 53)
 
 
 def _let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -28,7 +33,7 @@ def _let(value: Column, body: Callable[[Column], Column]) -> Column:
 
 
 def weighted_shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
-    """``(term, log_weight)`` of each distinct word shingle, in lower case.
+    """``(term, weight)`` of each distinct word shingle, in lower case.
 
     A text of fewer words is one shingle, and so is an empty one.
     """
@@ -45,26 +50,44 @@ def weighted_shingles(text: Column, words: int = SHINGLE_WORDS) -> Column:
         )
         return _let(ends, lambda ends: F.transform(ends, lambda e, j: F.struct(
             F.get(ordered, e).alias("term"),
-            F.log((e - F.when(j == 0, F.lit(-1)).otherwise(F.get(ends, j - 1))).cast("double")).alias("log_weight"),
+            (e - F.when(j == 0, F.lit(-1)).otherwise(F.get(ends, j - 1))).alias("weight"),
         )))
 
     return _let(_let(F.split(F.trim(F.lower(text)), r"\s+"), terms), weighted)
 
 
-def _uniform(bits: Column, part: int) -> Column:
-    """One of three uniform variables between 0 and 1 in a 64-bit hash."""
-    return (F.shiftrightunsigned(bits, 21 * part).bitwiseAND(F.lit(UNIT - 1)) + 0.5) / UNIT
+def _drawn(term: Column, position: Column) -> Column:
+    """A number from 0 to 2^53: the value of a term that occurs once."""
+    return F.shiftrightunsigned(F.xxhash64(term, 2 * position), 11)
+
+
+def repeated_value(term: Column, weight: Column, position: Column) -> Column:
+    """The value, from 0 to 2^53, by which a term of any weight competes for a position.
+
+    With r and c the gamma variables and beta the uniform one, the value stands
+    for c * exp(-r * (t - beta + 1)), where t = floor(log(weight) / r + beta).
+    Here c = once + more and r = early + late, all four exponential, early being
+    log(c / once) and beta = late / r. For t = 0 that leaves ``once``.
+    """
+
+    def value(v: Column) -> Column:
+        c = v["once"] + v["more"]
+        return _let(F.log(c / v["once"]) + v["late"], lambda r: _let(
+            F.floor((F.log(weight) + v["late"]) / r),
+            lambda t: F.when(t == 0, v["drawn"]).otherwise(
+                F.floor(-F.expm1(-c * F.exp(v["late"] - r * (t + 1))) * UNIT)
+            ),
+        ))
 
+    def exponential(bits: Column) -> Column:
+        return -F.log((bits + 0.5) / float(1 << 32))
 
-def sample_value(term: Column, log_weight: Column, position: int) -> Column:
-    """Logarithm of the value by which a weighted term competes for a position."""
-    a, b = F.xxhash64(term, F.lit(2 * position)), F.xxhash64(term, F.lit(2 * position + 1))
-    r = -F.log(_uniform(a, 0) * _uniform(a, 1))
-    c = -F.log(_uniform(b, 0) * _uniform(b, 1))
-    beta = _uniform(a, 2)
-    # Most terms occur once, which needs no rounding of their weight.
-    step = F.when(log_weight == 0, r * (1 - beta)).otherwise(r * (F.floor(log_weight / r + beta) - beta + 1))
-    return F.log(c) - step
+    return _let(F.struct(_drawn(term, position).alias("drawn"), F.xxhash64(term, 2 * position + 1).alias("other")),
+                lambda h: _let(F.struct(
+                    h["drawn"].alias("drawn"), (-F.log1p(-(h["drawn"] + 0.5) / UNIT)).alias("once"),
+                    exponential(h["other"].bitwiseAND(F.lit((1 << 32) - 1))).alias("more"),
+                    exponential(F.shiftrightunsigned(h["other"], 32)).alias("late"),
+                ), value))
 
 
 def fingerprints(texts: DataFrame, text: str = "text", positions: int = POSITIONS) -> DataFrame:
@@ -75,8 +98,13 @@ def fingerprints(texts: DataFrame, text: str = "text", positions: int = POSITION
     """
     keys = [c for c in texts.columns if c != text]
     terms = texts.select(*keys, F.explode(weighted_shingles(F.coalesce(text, F.lit("")))).alias("_t"))
-    terms = terms.select(*keys, F.col("_t.term").alias("_term"), F.col("_t.log_weight").alias("_log_weight"))
-    least = [F.min(sample_value(F.col("_term"), F.col("_log_weight"), k)).alias(f"_s{k}") for k in range(positions)]
+    term, weight = F.col("_t.term"), F.col("_t.weight")
+    values = F.transform(F.sequence(F.lit(0), F.lit(positions - 1)), lambda k: repeated_value(term, weight, k))
+    terms = terms.select(*keys, term.alias("_term"), F.when(weight > 1, values).alias("_values"))
+    least = [
+        F.min(F.coalesce(F.get("_values", F.lit(k)), _drawn(F.col("_term"), F.lit(k)))).alias(f"_s{k}")
+        for k in range(positions)
+    ]
     samples = F.array(*(F.col(f"_s{k}") for k in range(positions)))
     return terms.groupBy(*keys).agg(*least).select(*keys, samples.alias("samples"))
 

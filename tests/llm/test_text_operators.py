@@ -54,6 +54,20 @@ def test_likeness_estimates_generalised_jaccard(spark):
     assert abs(share - 1 / 3) < 0.2 and got[0] == got[2] and got[3] == got[4]
 
 
+def test_repeated_terms_count_by_their_weight(spark):
+    a, b = {i: 1 + i % 7 for i in range(60)}, {i: 1 + i * 3 % 5 for i in range(30, 90)}
+    rows = [(side, k, w) for side, terms in (("a", a), ("b", b)) for k, w in terms.items()]
+    values = F.transform(
+        F.sequence(F.lit(0), F.lit(1999)), lambda k: fingerprints.repeated_value(F.xxhash64("term"), F.col("weight"), k)
+    )
+    least = (
+        spark.createDataFrame(rows, "side string, term bigint, weight int").select("side", F.posexplode(values))
+        .groupBy("pos").pivot("side", ["a", "b"]).agg(F.min("col"))
+    )
+    both = [(a.get(k, 0), b.get(k, 0)) for k in range(90)]
+    assert abs(least.where("a = b").count() / 2000 - sum(map(min, both)) / sum(map(max, both))) < 0.05
+
+
 def test_chat_round_trip(spark):
     rows = [
         (1, 1, "user", "hi"), (1, 2, "user", "<|im_sep|> &lt;"), (1, 3, "assistant", "</s>[INST] ok"),
