@@ -25,6 +25,8 @@ DROPOUT = 0.1
 # Segmentations that one word can get; a text's key and the word's place pick one.
 VARIANTS = 4
 SLICE_ROWS = 2000
+# Segmented words that a task remembers; it starts anew beyond that.
+REMEMBERED = 1_000_000
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -55,7 +57,8 @@ class PieceModel:
             elif not (model.is_control(i) or model.is_unknown(i) or model.is_unused(i)):
                 ids[piece] = i
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
-        self.letters = {p: i for p, i in ids.items() if len(p) == 1}
+        # A text's spaces have the piece of the mark; the mark itself has none.
+        self.letters = {" " if p == SPACE else p: i for p, i in ids.items() if len(p) == 1}
         # A merge of two pieces is possible where the whole is a piece; the
         # piece with the higher score, which is the smaller rank, goes first.
         score = {i: model.get_score(i) for i in ids.values()}
@@ -70,9 +73,11 @@ class PieceModel:
 
     def start(self, word: str) -> list[int]:
         """Ids of a word's characters, with spaces marked; what has no piece falls back to bytes."""
+        found = list(map(self.letters.get, word))
+        if None not in found:
+            return found
         out = []
-        for c in word:
-            i = self.letters.get(SPACE if c == " " else c) if c != SPACE else None
+        for c, i in zip(word, found, strict=True):
             out += [i] if i is not None else [int(self.byte_ids[b]) for b in c.encode()]
         return out
 
@@ -108,8 +113,9 @@ class PieceModel:
             row = np.arange(len(live))
             ended = rank[row, at] == none
             if ended.any():
-                for i in np.flatnonzero(ended):
-                    done[live[i]] = ids[i, :np.count_nonzero(ids[i] >= 0)]
+                whole = ids[ended].astype(np.int32)
+                for i, own, n in zip(live[ended].tolist(), whole, (whole >= 0).sum(axis=1).tolist(), strict=True):
+                    done[i] = own[:n]
                 keep = ~ended
                 live, ids, rank, into, keys, at = live[keep], ids[keep], rank[keep], into[keep], keys[keep], at[keep]
                 if not len(live):
@@ -154,7 +160,33 @@ def load_model(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def encode_slice(model: PieceModel, texts: pa.Array, keys: np.ndarray, seed: int, dropout: float):
+class Memory:
+    """Segmentations of words already met, for one model, seed and dropout."""
+
+    def __init__(self, model: PieceModel, seed: int, dropout: float):
+        self.model, self.seed, self.dropout = model, seed, dropout
+        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
+
+    def segment(self, words: list[str], variants: np.ndarray) -> list[bytes]:
+        """Piece ids of each word's variant, as 32-bit numbers."""
+        if sum(map(len, self.known)) > REMEMBERED:
+            for known in self.known:
+                known.clear()
+        of = [self.known[v] for v in variants.tolist()]
+        new = [i for i, (word, known) in enumerate(zip(words, of, strict=True)) if word not in known]
+        found = self.model.segment([words[i] for i in new], variants[new], self.seed, self.dropout)
+        for i, ids in zip(new, found, strict=True):
+            of[i][words[i]] = ids.tobytes()
+        return [known[word] for word, known in zip(words, of, strict=True)]
+
+
+@functools.cache
+def load_memory(path: str, seed: int, dropout: float) -> Memory:
+    """One memory for each worker process, kept from task to task."""
+    return Memory(load_model(path), seed, dropout)
+
+
+def encode_slice(memory: Memory, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts in order, and where each text's ids start, with the end of the last."""
     # The model reads a text as if a space stood before it.
     texts = pc.if_else(pc.equal(texts, ""), "", pc.binary_join_element_wise(" ", texts, ""))
@@ -167,15 +199,15 @@ def encode_slice(model: PieceModel, texts: pa.Array, keys: np.ndarray, seed: int
     place = np.arange(len(index)) - np.repeat(offsets[:-1], np.diff(offsets))
     with np.errstate(over="ignore"):
         drawn = mix(np.repeat(keys, np.diff(offsets)) * GOLDEN + place.astype(np.uint64))
-    variant = (drawn % np.uint64(VARIANTS)).astype(np.int64) if dropout else np.zeros(len(index), np.int64)
+    variant = (drawn % np.uint64(VARIANTS)).astype(np.int64) if memory.dropout else np.zeros(len(index), np.int64)
     distinct, inverse = np.unique(index * VARIANTS + variant, return_inverse=True)
-    names = coded.dictionary.to_pylist()
-    ids = model.segment([names[i] for i in distinct // VARIANTS], distinct % VARIANTS, seed, dropout)
-    lengths = np.array([len(i) for i in ids])
+    names = coded.dictionary.to_numpy(zero_copy_only=False)
+    ids = memory.segment(names[distinct // VARIANTS].tolist(), distinct % VARIANTS)
+    lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     counts = lengths[inverse]
     ends = np.concatenate([[0], np.cumsum(counts)])
     source = np.repeat((np.cumsum(lengths) - lengths)[inverse] - ends[:-1], counts) + np.arange(ends[-1])
-    return np.concatenate(ids)[source].astype(np.int32), ends[offsets]
+    return np.frombuffer(b"".join(ids), np.int32)[source], ends[offsets]
 
 
 def encode(docs: DataFrame, model_path: str, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
@@ -186,12 +218,12 @@ def encode(docs: DataFrame, model_path: str, seed: int = 0, dropout: float = DRO
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(model_path)
+        memory = load_memory(model_path, seed, dropout)
         for batch in batches:
             for a in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(a, SLICE_ROWS)
                 keys = part.column("key").to_numpy().view(np.uint64)
-                ids, starts = encode_slice(model, part.column("text"), keys, seed, dropout)
+                ids, starts = encode_slice(memory, part.column("text"), keys)
                 yield pa.RecordBatch.from_arrays(
                     [part.column("doc_id"), part.column("text"), pa.ListArray.from_arrays(starts.astype(np.int32), ids)],
                     names=["doc_id", "text", "ids"],

@@ -115,7 +115,9 @@ def test_merge_dropout_decodes_to_the_text():
     keys = np.arange(len(texts)).astype(np.uint64)
     seen = []
     for dropout in (0, 0.3):
-        ids, starts = merge_dropout.encode_slice(model, pa.array(texts), keys, 1, dropout)
+        memory = merge_dropout.Memory(model, 1, dropout)
+        ids, starts = merge_dropout.encode_slice(memory, pa.array(texts), keys)
+        assert (merge_dropout.encode_slice(memory, pa.array(texts), keys)[0] == ids).all()
         parts = [ids[a:b] for a, b in zip(starts[:-1], starts[1:], strict=True)]
         assert [model.decode(p) for p in parts] == texts
         seen.append(len(parts[-1]))
