@@ -60,7 +60,7 @@ class WordTokenizer:
         """All ids in order, and where each text's ids start, with the end of the last."""
         words = pc.split_pattern(pc.replace_substring(texts, "\n", " "), " ")
         coded = words.flatten().dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
             self.known.clear()
         new = [w for w in distinct if w not in self.known]
