@@ -1,18 +1,22 @@
 """SentencePiece segmentations varied by seeded merge-dropout.
 
 A byte-pair model builds pieces by merging neighbours, best merge first, from an
-agenda. Here a keyed hash decides for every candidate merge whether the agenda
-skips it, so texts get varied segmentations that a seed reproduces. The pieces
-of any segmentation decode to exactly the text.
-
-Segmentation runs over all distinct words of a batch at once: the agenda's next
-merge is taken in every word in the same numpy step.
+agenda. Here a keyed hash decides for every candidate merge of every word in
+every text whether the agenda skips it, so texts get varied segmentations that a
+seed reproduces. The pieces of any segmentation decode to exactly the text.
+
+The hash draws how many merges an agenda takes before it skips the next one. A
+word's pieces follow from the word and the turns at which merges were skipped,
+so they are remembered by these. Segmentation runs over many words at once: the
+agenda's next merge is taken in every word in the same numpy step.
 """
 
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import math
+import sys
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -22,11 +26,17 @@ from pyspark.sql import functions as F
 
 SPACE = "\u2581"
 DROPOUT = 0.1
-# Segmentations that one word can get; a text's key and the word's place pick one.
-VARIANTS = 4
 SLICE_ROWS = 2000
-# Segmented words that a task remembers; it starts anew beyond that.
+# Segmentations that a task remembers; it starts anew beyond that.
 REMEMBERED = 1_000_000
+# Words of more letters hardly ever get the same pieces twice, so theirs are not remembered.
+LONG = 32
+# Letters, with padding, that are merged side by side.
+CELLS = 1 << 19
+NEVER = 1 << 62
+# A merge is its rank and, in the lower half, the piece it makes; no merge ranks last.
+NONE = np.iinfo(np.int64).max
+MERGED = (1 << 32) - 1
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -38,6 +48,18 @@ def mix(x: np.ndarray) -> np.ndarray:
         return x ^ (x >> np.uint64(31))
 
 
+def taken(keys: np.ndarray, skipped: np.ndarray | int, dropout: float) -> np.ndarray:
+    """How many merges each word's agenda takes between its last skip, of ``skipped`` so far, and the next."""
+    if dropout <= 0:
+        return np.full(len(keys), NEVER >> 1)
+    if dropout >= 1:
+        return np.zeros(len(keys), np.int64)
+    with np.errstate(over="ignore"):
+        drawn = mix(keys + (np.asarray(skipped, np.uint64) + np.uint64(1)) * GOLDEN)
+    even = ((drawn >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53
+    return np.minimum(np.log(even) / math.log1p(-dropout), NEVER >> 1).astype(np.int64)
+
+
 class PieceModel:
     """Vocabulary and merges of a SentencePiece byte-pair model with byte fallback."""
 
@@ -58,7 +80,10 @@ class PieceModel:
                 ids[piece] = i
                 self.bytes[i] = piece.replace(SPACE, " ").encode()
         # A text's spaces have the piece of the mark; the mark itself has none.
-        self.letters = {" " if p == SPACE else p: i for p, i in ids.items() if len(p) == 1}
+        self.letters = np.full(sys.maxunicode + 1, -1, np.int32)
+        for piece, i in ids.items():
+            if len(piece) == 1:
+                self.letters[ord(" " if piece == SPACE else piece)] = i
         # A merge of two pieces is possible where the whole is a piece; the
         # piece with the higher score, which is the smaller rank, goes first.
         score = {i: model.get_score(i) for i in ids.values()}
@@ -67,87 +92,100 @@ class PieceModel:
             for p, i in ids.items() for k in range(1, len(p)) if p[:k] in ids and p[k:] in ids
         )
         self.pair = np.array([x[0] for x in pairs], np.int64)
-        self.merged = np.array([x[2] for x in pairs], np.int64)
         order = {s: r for r, s in enumerate(sorted({x[1] for x in pairs}))}
-        self.rank = np.array([order[x[1]] for x in pairs], np.int64)
-
-    def start(self, word: str) -> list[int]:
-        """Ids of a word's characters, with spaces marked; what has no piece falls back to bytes."""
-        found = list(map(self.letters.get, word))
-        if None not in found:
-            return found
-        out = []
-        for c, i in zip(word, found, strict=True):
-            out += [i] if i is not None else [int(self.byte_ids[b]) for b in c.encode()]
-        return out
-
-    def segment(self, words: list[str], variants: np.ndarray, seed: int, dropout: float) -> list[np.ndarray]:
-        """Piece ids of each word under its variant's dropout."""
+        self.merge = np.array([order[x[1]] << 32 | x[2] for x in pairs], np.int64)
+
+    def start(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words' characters, and where each word's start, with the end of the last.
+
+        Spaces are marked, and what has no piece falls back to bytes.
+        """
+        codes = np.frombuffer("".join(words).encode("utf-32-le"), np.uint32)
+        ends = np.cumsum([0, *map(len, words)])
+        ids = self.letters[codes]
+        if len(missing := np.flatnonzero(ids < 0)):
+            coded = [chr(c).encode() for c in codes[missing].tolist()]
+            size = np.ones(len(ids), np.int64)
+            size[missing] = list(map(len, coded))
+            ids = np.repeat(ids, size)
+            ids[ids < 0] = self.byte_ids[np.frombuffer(b"".join(coded), np.uint8)]
+            ends = np.concatenate([[0], np.cumsum(size)])[ends]
+        return ids, ends
+
+    def segment(self, words: list[str], keys: np.ndarray, skips: np.ndarray, dropout: float) -> tuple[list[bytes], np.ndarray]:
+        """Piece ids of each word as 32-bit numbers, and the turns its agenda took.
+
+        A word's key draws the merges to skip, of which only the first ``skips`` count.
+        """
         out: list = [None] * len(words)
-        starts = [self.start(w) for w in words]
-        sizes = np.array([len(s) for s in starts])
+        turns = np.zeros(len(words), np.int64)
+        letters, ends = self.start(words)
+        sizes = np.diff(ends)
         # Words of like length share an array; a very long one has its own.
-        for group in np.split(o := np.argsort(sizes, kind="stable"), np.flatnonzero(np.diff(np.ceil(np.log2(sizes[o] + 1)))) + 1):
-            for a in range(0, len(group), 1 << 15):
-                part = group[a:a + (1 << 15)]
-                if len(part):
-                    keys = np.array([seed * 1_000_003 + int(v) for v in variants[part]], np.uint64)
-                    for i, ids in zip(part, self._merge([starts[i] for i in part], keys, dropout), strict=True):
-                        out[i] = ids
-        return out
-
-    def _merge(self, starts: list[list[int]], keys: np.ndarray, dropout: float) -> list[np.ndarray]:
-        width = max(1, max(map(len, starts)))
-        ids = np.full((len(starts), width + 1), -1, np.int64)
-        for i, s in enumerate(starts):
-            ids[i, :len(s)] = s
-        live = np.arange(len(starts))
-        done: list = [None] * len(starts)
-        turn = 0
-        limit = np.uint64(min(int(dropout * 2**64), 2**64 - 1))
-        none = np.iinfo(np.int64).max
+        order = np.argsort(sizes, kind="stable")
+        for group in np.split(order, np.flatnonzero(np.diff(np.ceil(np.log2(sizes[order] + 1)))) + 1):
+            rows = max(1, CELLS // int(sizes[group].max(initial=1)))
+            for a in range(0, len(group), rows):
+                part = group[a:a + rows]
+                ids, lengths, turns[part] = self._merge(letters, ends[part], sizes[part], keys[part], skips[part], dropout)
+                whole, stops = ids.tobytes(), np.cumsum(lengths) * 4
+                for i, b, e in zip(part.tolist(), (stops - lengths * 4).tolist(), stops.tolist(), strict=True):
+                    out[i] = whole[b:e]
+        return out, turns
+
+    def _merge(
+        self, letters: np.ndarray, starts: np.ndarray, sizes: np.ndarray, keys: np.ndarray, skips: np.ndarray, dropout: float
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """All words' ids in order, how many each has, and the turns its agenda took."""
+        place = np.arange(sizes.max(initial=0) + 1)
+        held = place < sizes[:, None]
+        ids = np.full(held.shape, -1, np.int64)
+        ids[held] = letters[(starts[:, None] + place)[held]]
+        # A merged piece stands where its left part stood; the places left of and after it are linked.
+        before = np.tile(place - 1, (len(ids), 1))
+        after = before + 2
         # Candidates are looked up once; a merge changes only those around it.
-        rank, into = self._candidates(ids[:, :-1], ids[:, 1:], keys[:, None], limit)
+        best = np.full(held.shape, NONE)
+        best[:, :-1] = self._candidates(ids[:, :-1], ids[:, 1:])
+        live = np.arange(len(ids))
+        turns, skipped = np.zeros((2, len(ids)), np.int64)
+        skip_at = np.where(skips > 0, taken(keys, 0, dropout), NEVER)
         while len(live):
-            at = rank.argmin(axis=1)
-            row = np.arange(len(live))
-            ended = rank[row, at] == none
-            if ended.any():
-                whole = ids[ended].astype(np.int32)
-                for i, own, n in zip(live[ended].tolist(), whole, (whole >= 0).sum(axis=1).tolist(), strict=True):
-                    done[i] = own[:n]
-                keep = ~ended
-                live, ids, rank, into, keys, at = live[keep], ids[keep], rank[keep], into[keep], keys[keep], at[keep]
-                if not len(live):
-                    break
-                row = np.arange(len(live))
-            ids[row, at] = into[row, at]
-            # Close the gap behind the merged piece.
-            t = np.arange(ids.shape[1] - 1)
-            behind = t > at[:, None]
-            ids[:, :-1] = np.where(behind, ids[:, 1:], ids[:, :-1])
-            ids[:, -1] = -1
-            rank[:, :-1] = np.where(behind[:, :-1], rank[:, 1:], rank[:, :-1])
-            into[:, :-1] = np.where(behind[:, :-1], into[:, 1:], into[:, :-1])
-            rank[:, -1] = none
-            turn += 1
-            for side in (at - 1, at):
-                ok = side >= 0
-                r, s = row[ok], side[ok]
-                rank[r, s], into[r, s] = self._candidates(ids[r, s], ids[r, s + 1], keys[ok], limit, turn)
-        return done
-
-    def _candidates(self, left, right, keys, limit, turn: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        """Rank and result of merging neighbours; a merge the hash skips, or that is none, ranks last."""
+            at = best.argmin(axis=1)
+            found = best[np.arange(len(live)), at]
+            on = np.flatnonzero(found != NONE)
+            if len(on) < 0.7 * len(live):
+                live, best, at, found = live[on], best[on], at[on], found[on]
+                on = np.arange(len(live))
+            row, at, found = live[on], at[on], found[on]
+            skip = skip_at[row] == turns[row]
+            turns[row] += 1
+            if skip.any():
+                own = row[skip]
+                best[on[skip], at[skip]] = NONE
+                skipped[own] += 1
+                skip_at[own] = np.where(
+                    skipped[own] < skips[own], turns[own] + taken(keys[own], skipped[own], dropout), NEVER
+                )
+                on, row, at, found = on[~skip], row[~skip], at[~skip], found[~skip]
+            right = after[row, at]
+            behind = after[row, right]
+            made = found & MERGED
+            ids[row, at], ids[row, right] = made, -1
+            after[row, at], before[row, behind] = behind, at
+            best[on, right] = NONE
+            best[on, at] = self._candidates(made, ids[row, behind])
+            left = before[row, at]
+            ok = left >= 0
+            best[on[ok], left[ok]] = self._candidates(ids[row[ok], left[ok]], made[ok])
+        kept = ids >= 0
+        return ids[kept].astype(np.int32), kept.sum(axis=1), turns
+
+    def _candidates(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank and result of merging neighbours in one number; what is no merge ranks last."""
         pair = (left << 32) | np.maximum(right, 0)
         at = np.minimum(np.searchsorted(self.pair, pair), len(self.pair) - 1)
-        ok = (self.pair[at] == pair) & (left >= 0) & (right >= 0)
-        if limit:
-            place = np.arange(left.shape[-1], dtype=np.uint64) if left.ndim == 2 else np.uint64(0)
-            with np.errstate(over="ignore"):
-                drawn = mix(mix(pair.astype(np.uint64) + keys * GOLDEN) + place + np.uint64(turn) * GOLDEN)
-            ok &= drawn >= limit
-        return np.where(ok, self.rank[at], np.iinfo(np.int64).max), self.merged[at]
+        return np.where((self.pair[at] == pair) & (left >= 0) & (right >= 0), self.merge[at], NONE)
 
     def decode(self, ids: np.ndarray) -> str:
         """The text that ids stand for, without the space the encoder put first."""
@@ -161,23 +199,60 @@ def load_model(path: str) -> PieceModel:
 
 
 class Memory:
-    """Segmentations of words already met, for one model, seed and dropout."""
+    """Segmentations already met, for one model, seed and dropout.
+
+    Each has a number. It is found by its word if no merge was skipped, and else
+    by the segmentation with one skip less and the turn of the last skip.
+    """
 
     def __init__(self, model: PieceModel, seed: int, dropout: float):
         self.model, self.seed, self.dropout = model, seed, dropout
-        self.known: list[dict[str, bytes]] = [{} for _ in range(VARIANTS)]
-
-    def segment(self, words: list[str], variants: np.ndarray) -> list[bytes]:
-        """Piece ids of each word's variant, as 32-bit numbers."""
-        if sum(map(len, self.known)) > REMEMBERED:
-            for known in self.known:
-                known.clear()
-        of = [self.known[v] for v in variants.tolist()]
-        new = [i for i, (word, known) in enumerate(zip(words, of, strict=True)) if word not in known]
-        found = self.model.segment([words[i] for i in new], variants[new], self.seed, self.dropout)
-        for i, ids in zip(new, found, strict=True):
-            of[i][words[i]] = ids.tobytes()
-        return [known[word] for word, known in zip(words, of, strict=True)]
+        self.forget()
+
+    def forget(self) -> None:
+        self.number: dict[str | int, int] = {}
+        self.pieces: list[bytes] = []
+        self.turns = np.zeros(0, np.int64)
+
+    def _numbers(self, names: list, words: Callable[[list[int]], list[str]], keys: np.ndarray, skips: int) -> np.ndarray:
+        """Numbers of the segmentations found by ``names``; ``words`` and ``keys`` make those not met yet."""
+        new = [i for i, name in enumerate(names) if name not in self.number]
+        if new:
+            pieces, turns = self.model.segment(words(new), keys[new], np.full(len(new), skips), self.dropout)
+            self.number.update(zip([names[i] for i in new], range(len(self.pieces), len(self.pieces) + len(new)), strict=True))
+            self.pieces += pieces
+            self.turns = np.append(self.turns, turns)
+        return np.fromiter(map(self.number.__getitem__, names), np.int64, len(names))
+
+    def segment(self, words: list[str], index: np.ndarray, keys: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """Distinct segmentations, and which of them each occurrence has.
+
+        ``index`` tells an occurrence's word, and ``keys`` draws its skips.
+        """
+        if len(self.pieces) > REMEMBERED:
+            self.forget()
+        with np.errstate(over="ignore"):
+            keys = mix(keys + np.uint64(self.seed % 2**64) * GOLDEN)
+        long = np.fromiter(map(len, words), np.int64, len(words)) > LONG
+        short = np.flatnonzero(~long)
+        own = np.zeros(len(words), np.int64)
+        own[short] = self._numbers([words[i] for i in short], lambda new: [words[short[i]] for i in new], np.zeros(len(short), np.uint64), 0)
+        number = own[index]
+        # Follow each occurrence from skip to skip, until its agenda ends before the next.
+        at = np.flatnonzero(~long[index])
+        skip_at, skips = taken(keys[at], 0, self.dropout), 0
+        while (on := skip_at < self.turns[number[at]]).any():
+            at, skip_at, skips = at[on], skip_at[on], skips + 1
+            names, first, inverse = np.unique(number[at] << 32 | skip_at, return_index=True, return_inverse=True)
+            first = at[first]
+            number[at] = self._numbers(names.tolist(), lambda new, f=first: [words[i] for i in index[f[new]]], keys[first], skips)[inverse]
+            skip_at += 1 + taken(keys[at], skips, self.dropout)
+        distinct, inverse = np.unique(number, return_inverse=True)
+        pieces = [self.pieces[i] for i in distinct.tolist()] if len(self.pieces) else [b""] * len(distinct)
+        if len(at := np.flatnonzero(long[index])):
+            inverse[at] = np.arange(len(pieces), len(pieces) + len(at))
+            pieces += self.model.segment([words[i] for i in index[at]], keys[at], np.full(len(at), NEVER), self.dropout)[0]
+        return pieces, inverse
 
 
 @functools.cache
@@ -199,10 +274,7 @@ def encode_slice(memory: Memory, texts: pa.Array, keys: np.ndarray) -> tuple[np.
     place = np.arange(len(index)) - np.repeat(offsets[:-1], np.diff(offsets))
     with np.errstate(over="ignore"):
         drawn = mix(np.repeat(keys, np.diff(offsets)) * GOLDEN + place.astype(np.uint64))
-    variant = (drawn % np.uint64(VARIANTS)).astype(np.int64) if memory.dropout else np.zeros(len(index), np.int64)
-    distinct, inverse = np.unique(index * VARIANTS + variant, return_inverse=True)
-    names = coded.dictionary.to_numpy(zero_copy_only=False)
-    ids = memory.segment(names[distinct // VARIANTS].tolist(), distinct % VARIANTS)
+    ids, inverse = memory.segment(coded.dictionary.to_pylist(), index, drawn)
     lengths = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
     counts = lengths[inverse]
     ends = np.concatenate([[0], np.cumsum(counts)])

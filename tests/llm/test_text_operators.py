@@ -124,6 +124,30 @@ def test_merge_dropout_decodes_to_the_text():
     assert seen[0] < seen[1]
 
 
+def test_merge_dropout_draws_for_every_occurrence():
+    model = merge_dropout.load_model(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+    long = "riverstone" * 4
+    texts = ["of " * 2000 + "understanding " * 3000 + f"{long} " * 20] * 2
+
+    def words(dropout):
+        ids, _ = merge_dropout.encode_slice(merge_dropout.Memory(model, 1, dropout), pa.array(texts), np.arange(2).astype(np.uint64))
+        out, one = [], []
+        for i in ids.tolist():
+            if model.bytes[i].startswith(b" ") and one:
+                out.append(tuple(one))
+                one = []
+            one.append(i)
+        return out
+
+    plain, varied = words(0), words(0.1)
+    assert len(set(plain)) <= 4
+    of, understanding = varied[:2000], varied[2000:5000]
+    # " of" takes two merges: the first is skipped in a tenth of its places, and then another may follow.
+    assert 0.77 < np.mean([w == plain[0] for w in of]) < 0.92
+    assert len(set(understanding)) > 30 and len(set(varied[5000:5020])) > 10
+    assert varied[:5020] != varied[5021:10041]
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(4)
     words = ["stone", "river", "green", "walks", "under", "seven", "paper", "light"]
