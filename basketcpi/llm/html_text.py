@@ -6,8 +6,9 @@ such tokens, made of plain tokens, optional groups and repeated groups. It is
 inferred by aligning the streams of all pages of a host one after the other:
 text against text becomes a slot, a part that repeats becomes a repeated group,
 and a part that only some pages have becomes an optional group. The wrapper's
-text slots are then labelled once per host as main text or not, from the
-regions they lie in, and every page is read through its host's wrapper.
+text slots of its layouts show which of a host's regions hold main text, from
+articles down to containers by name, and every page is read in the best kind
+that it has.
 
 Pages of one host mostly share a handful of streams once repetitions are
 folded, so only distinct folded streams are shuffled and aligned.
@@ -182,31 +183,34 @@ def is_other(region: str) -> bool:
     ) and name not in ("html", "body", *MAIN_TAGS)
 
 
-def main_regions(wrapper: list[list]) -> list[str]:
-    """The region tokens of a wrapper that hold its main text, the best kind that it has."""
-    regions = _regions([node[0] for node in wrapper])
-    held = {r for node, path in zip(wrapper, regions, strict=True) if node[0] == TEXT and not any(map(is_other, path)) for r in path}
-    for test in (
+def main_regions(nodes: list[list]) -> list[list[str]]:
+    """The region tokens of a layout that hold main text, by kind, the best kind first."""
+    regions = _regions([node[0] for node in nodes])
+    held = {r for node, path in zip(nodes, regions, strict=True) if node[0] == TEXT and not any(map(is_other, path)) for r in path}
+    kinds = (
         lambda name, words: name == "article",
         lambda name, words: name == "main" or "role=main" in words,
         lambda name, words: name in ("div", "section", "td") and bool(MAIN_WORDS & set(words)),
-    ):
-        if found := sorted(r for r in held if test(*_words(r))):
-            return found
-    return []
+    )
+    return [sorted(r for r in held if test(*_words(r))) for test in kinds]
+
 
+def read_page(page: str, main: list[list[str]]) -> list[str]:
+    """Blocks of a page's text that lie in its ``main`` regions and in no other-content region.
 
-def read_page(page: str, main: list[str]) -> list[str]:
-    """Blocks of a page's text that lie in the ``main`` regions and in no other-content region."""
-    wanted = set(main)
+    The first kind of region in which the page has text counts. A page that has
+    none of the regions is read as a whole.
+    """
     parts = list(tokens(page))
+    paths = _regions([t for t, _ in parts])
+    own = {path for path in set(paths) if not any(map(is_other, path))}
+    written = {path for (token, text), path in zip(parts, paths, strict=True) if token == TEXT and path in own and text.strip()}
+    inside = ({path for path in where if not set(kind).isdisjoint(path)} for where in (written, own) for kind in main)
+    read = next(filter(None, inside), own)
     blocks: list[list[str]] = [[]]
-    read: dict[tuple[str, ...], bool] = {}
-    for (token, text), path in zip(parts, _regions([t for t, _ in parts]), strict=True):
+    for (token, text), path in zip(parts, paths, strict=True):
         if token == TEXT:
-            if path not in read:
-                read[path] = (not wanted or not wanted.isdisjoint(path)) and not any(map(is_other, path))
-            if read[path]:
+            if path in read:
                 blocks[-1].append(text)
         elif token.lstrip("/").partition(" ")[0] in BLOCK:
             blocks.append([])
@@ -221,7 +225,7 @@ def _host(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper, main``: each host's wrapper and the regions of its main text.
+    """``host, wrapper, main``: each host's wrapper and the regions of its main text by kind.
 
     Distinct layouts are aligned in two steps, first in parts of a host and
     then over the parts' wrappers, so a host with many layouts is shared out.
@@ -230,25 +234,30 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     def layouts(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
             found = [json.dumps(layout(p)) for p in frame["html"]]
-            yield pd.DataFrame({"host": frame["host"], "nodes": found}).drop_duplicates()
+            distinct = pd.DataFrame({"host": frame["host"], "nodes": found}).drop_duplicates()
+            # Regions are told from single layouts, since a wrapper of several need not nest.
+            yield distinct.assign(main=[json.dumps(main_regions(json.loads(n))) for n in distinct["nodes"]])
 
     def merge(frame: pd.DataFrame) -> pd.DataFrame:
         first, *rest = (json.loads(n) for n in sorted(frame["nodes"], key=lambda n: (len(n), n)))
-        return pd.DataFrame({"host": frame["host"].iloc[:1], "nodes": [json.dumps(functools.reduce(align, rest, first))]})
+        kinds = zip(*map(json.loads, frame["main"].unique()), strict=True)
+        return pd.DataFrame({
+            "host": frame["host"].iloc[:1], "nodes": [json.dumps(functools.reduce(align, rest, first))],
+            "main": [json.dumps([sorted(set().union(*kind)) for kind in kinds])],
+        })
 
     def label(frame: pd.DataFrame) -> pd.DataFrame:
         merged = merge(frame)
-        wrapper = json.loads(merged["nodes"].iloc[0])
-        text = " ".join(f"({t}){'*' if o and r else '?' if o else '+' if r else ''}" for t, o, r in wrapper)
-        return pd.DataFrame({"host": merged["host"], "wrapper": [text], "main": [main_regions(wrapper)]})
+        text = " ".join(f"({t}){'*' if o and r else '?' if o else '+' if r else ''}" for t, o, r in json.loads(merged["nodes"].iloc[0]))
+        return pd.DataFrame({"host": merged["host"], "wrapper": [text], "main": [json.loads(merged["main"].iloc[0])]})
 
     distinct = (
         pages.select(_host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
-        .mapInPandas(layouts, "host string, nodes string").distinct()
+        .mapInPandas(layouts, "host string, nodes string, main string").distinct()
     )
     return (
-        distinct.groupBy("host", F.pmod(F.xxhash64("nodes"), F.lit(HOST_PARTS))).applyInPandas(merge, "host string, nodes string")
-        .groupBy("host").applyInPandas(label, "host string, wrapper string, main array<string>")
+        distinct.groupBy("host", F.pmod(F.xxhash64("nodes"), F.lit(HOST_PARTS))).applyInPandas(merge, "host string, nodes string, main string")
+        .groupBy("host").applyInPandas(label, "host string, wrapper string, main array<array<string>>")
     )
 
 
@@ -261,7 +270,7 @@ def main_text(pages: DataFrame) -> DataFrame:
     wrappers = stored(infer_wrappers(pages), "wrappers").select(F.col("host").alias("_host"), "main")
 
     def read(html_: pd.Series, main: pd.Series) -> pd.Series:
-        return pd.Series([read_page(p, list(m)) for p, m in zip(html_, main, strict=True)], dtype=object)
+        return pd.Series([read_page(p, [list(kind) for kind in m]) for p, m in zip(html_, main, strict=True)], dtype=object)
 
     blocks = F.pandas_udf(read, "array<string>")(F.coalesce("html", F.lit("")), F.col("main"))
     return (

@@ -92,6 +92,18 @@ def test_page_text():
     assert html_text.read_page("", []) == []
 
 
+def test_pages_of_one_host_with_several_templates(spark):
+    bodies = [
+        "<nav>n</nav><article><p>a</article>", "<nav>n</nav><main><p>b</main><p>x", "<div class=content><p>c</div><p>x",
+        "<nav>n</nav><p>d", "<article></article><footer>f</footer><p>x",
+    ]
+    rows = [(i, url, f"<body>{b}</body>") for url in ("http://a.example/", None) for i, b in enumerate(bodies)]
+    got = html_text.main_text(spark.createDataFrame(rows, "page_id int, url string, html string")).collect()
+    assert sorted((r["page_id"], r["blocks"]) for r in got) == [
+        (i, b) for i, b in enumerate([["a"], ["b"], ["c"], ["d"], []]) for _ in range(2)
+    ]
+
+
 def test_wrapper_gets_optional_and_repeated_groups():
     pages = ["<article><p>a</p></article>", "<article><p>a</p><p>b</p><table><tr><td>x</table></article>"]
     merged = {token: (optional, repeated) for token, optional, repeated in html_text.align(*map(html_text.layout, pages))}
