@@ -10,7 +10,9 @@ strings they surround make a bipartite graph, which Spark scores in turns:
 * an unseen identifier-like string is accepted when the trusted patterns around
   it leave little doubt.
 
-Accepted strings count as known in the next turn. All statistics cover all
+Accepted strings count as known in the next turn. In the end every known string
+is an identifier wherever it stands, also where the fixed format misses it, such
+as a card number right behind another number. All statistics cover all
 documents. Only aggregated edges are shuffled, never texts.
 """
 
@@ -153,7 +155,7 @@ def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 
 
 def discover(mentions: DataFrame, turns: int = TURNS) -> DataFrame:
-    """``(instance, kind, score)`` of strings that trusted patterns prove to be identifiers.
+    """``(instance, kind, score)`` of seeds and of strings that trusted patterns prove to be identifiers.
 
     ``mentions`` has ``instance``, ``patterns`` and ``kind``, which is set for seeds.
     """
@@ -184,7 +186,9 @@ def discover(mentions: DataFrame, turns: int = TURNS) -> DataFrame:
             .where(F.col("score") >= MIN_SCORE)
         )
         known = seeds.unionByName(found)
-    return found
+    # Seeds without words around them are in no edge, but known all the same.
+    exact = mentions.where("kind is not null").groupBy("instance").agg(F.min("kind").alias("kind"), F.lit(1.0).alias("score"))
+    return exact.unionByName(found.join(exact, "instance", "left_anti"))
 
 
 def find_identifiers(docs: DataFrame, turns: int = TURNS) -> DataFrame:
@@ -192,7 +196,7 @@ def find_identifiers(docs: DataFrame, turns: int = TURNS) -> DataFrame:
 
     ``base`` and ``found`` are arrays of ``(kind, start, end)`` in code points
     with an exclusive end; ``kind`` indexes :data:`KINDS`. ``found`` holds what
-    only the context gave away and never overlaps ``base``. A null text is an
+    only the context or another mention gave away and never overlaps ``base``. A null text is an
     empty one. Repeated rows and repeated or null ids each keep their own row;
     other columns are ignored.
     """
@@ -217,7 +221,7 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
     """The documents with each identifier in ``text`` replaced by its kind in brackets.
 
     Fixed-format matches are replaced in place, in one pass without a shuffle of
-    texts; strings that only context gave away are replaced wherever the
+    texts; strings that context or another mention gave away are replaced wherever the
     accepted string stands as a whole token. All rows and columns stay.
     """
     scanned = stored(

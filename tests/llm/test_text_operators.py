@@ -28,6 +28,16 @@ def test_context_discovers_unseen_identifiers(spark):
     assert {r["text"] for r in masked.collect()} == {"please call me at [phone] today"}
 
 
+def test_known_identifiers_are_found_where_their_format_fails(spark):
+    # Made-up numbers: the joined run of both is no card number.
+    rows = [(0, "4111111111111111"), (1, "1234567890123456 4111111111111111 x"), (2, "1234567890123456")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = {r["doc_id"]: [tuple(x) for x in r["found"]] for r in pii.find_identifiers(docs).collect()}
+    assert found == {0: [], 1: [(2, 17, 33)], 2: []}
+    masked = {r["doc_id"]: r["text"] for r in pii.mask_identifiers(docs).collect()}
+    assert masked == {0: "[card]", 1: "1234567890123456 [card] x", 2: "1234567890123456"}
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     data = rng.normal(size=(300, 6)).round(1)
