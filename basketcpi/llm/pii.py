@@ -47,11 +47,16 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
 TOKEN_END = re.compile(r"[\s,;:\"'<>()\[\]=]|\Z")
 DELIMITERS = frozenset(" \t\n\r\f\v,;:\"'<>()[]=")
+# Digit groups that are written apart, such as those of a phone number, between delimiters.
+GROUPS = re.compile(
+    r"(?<![^\s,;:\"'<>()\[\]=])\(?[0-9]++(?:[ ().-]{1,3}[0-9]++)+(?=\)?[.!?]*(?:[\s,;:\"'<>()\[\]=]|\Z))"
+)
 WORD = re.compile(r"\S+")
 CONTEXT_CHARS = 80
 
+SPANS = "array<struct<kind:int,start:int,end:int>>"
 SCHEMA = (
-    "doc_id bigint, base array<struct<kind:int,start:int,end:int>>, "
+    f"doc_id bigint, base {SPANS}, "
     "mentions array<struct<kind:int,start:int,end:int,instance:string,patterns:array<string>>>, base_sha256 string"
 )
 
@@ -118,6 +123,38 @@ def _identifier_tokens(text: str) -> Iterator[tuple[int, int]]:
         yield start, start + len(text[start:done].rstrip(".!?"))
 
 
+def _digits(text: str) -> int:
+    return sum(c in "0123456789" for c in text)
+
+
+def _candidates(text: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, bool]]:
+    """``(start, end, whole)`` of what may be an identifier and overlaps no ``base`` span.
+
+    Digit groups written apart are one candidate. The tokens in it are not
+    ``whole``: they count only if they are known from elsewhere.
+    """
+    taken = sorted((s, e) for _, s, e in base)
+
+    def free(spans: Iterator[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+        i = 0
+        for s, e in spans:
+            while i < len(taken) and taken[i][1] <= s:
+                i += 1
+            if i == len(taken) or taken[i][0] >= e:
+                yield s, e
+
+    runs = [(s, e) for s, e in free(m.span() for m in GROUPS.finditer(text)) if _digits(text[s:e]) >= 5]
+    for s, e in runs:
+        yield s, e, True
+    i = 0
+    for s, e in free(_identifier_tokens(text)):
+        while i < len(runs) and runs[i][1] <= s:
+            i += 1
+        inside = i < len(runs) and runs[i][0] < e
+        if (_digits(text[s:e]) >= 5 or "@" in text[s + 1:e - 1]) and not (inside and runs[i] == (s, e)):
+            yield s, e, not inside
+
+
 def _patterns(text: str, start: int, end: int) -> list[str]:
     """Lexical patterns around a span: two words before it, and one on either side."""
     before = [re.sub(r"\d", "0", w.lower()) for w in WORD.findall(text[max(0, start - CONTEXT_CHARS):start])[-2:]]
@@ -135,15 +172,10 @@ def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         rows = []
         for doc_id, text in zip(frame["doc_id"], frame["text"], strict=True):
             base = fixed_format_spans(text)
-            taken = sorted((s, e) for _, s, e in base)
             mentions = [(k, s, e, text[s:e].lower(), _patterns(text, s, e)) for k, s, e in base]
-            i = 0
-            for s, e in _identifier_tokens(text):
-                while i < len(taken) and taken[i][1] <= s:
-                    i += 1
-                free = i == len(taken) or taken[i][0] >= e
-                if free and (sum(c in "0123456789" for c in text[s:e]) >= 5 or "@" in text[s + 1:e - 1]):
-                    mentions.append((None, s, e, text[s:e].lower(), _patterns(text, s, e)))
+            mentions += [
+                (None, s, e, text[s:e].lower(), _patterns(text, s, e) if whole else []) for s, e, whole in _candidates(text, base)
+            ]
             listed = ",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e in base)
             rows.append((doc_id, base, mentions, hashlib.sha256(listed.encode()).hexdigest()))
         out = pd.DataFrame(rows, columns=["doc_id", "base", "mentions", "base_sha256"])
@@ -191,6 +223,19 @@ def discover(mentions: DataFrame, turns: int = TURNS) -> DataFrame:
     return exact.unionByName(found.join(exact, "instance", "left_anti"))
 
 
+def _outermost(spans: pd.Series) -> pd.Series:
+    """Each row's spans in order, without those that lie in another."""
+    out = []
+    for row in spans:
+        kept, done = [], 0
+        for x in sorted(row, key=lambda x: (x["start"], -x["end"])):
+            if x["end"] > done:
+                kept.append(x)
+                done = x["end"]
+        out.append(kept)
+    return pd.Series(out, dtype=object)
+
+
 def find_identifiers(docs: DataFrame, turns: int = TURNS) -> DataFrame:
     """Every document's personal data: ``doc_id, base, found, base_sha256``.
 
@@ -209,8 +254,9 @@ def find_identifiers(docs: DataFrame, turns: int = TURNS) -> DataFrame:
         mentions.where("kind is null").drop("kind", "patterns")
         .join(discover(mentions, turns).select("instance", "kind"), "instance")
         .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("found"))
+        .withColumn("found", F.pandas_udf(_outermost, SPANS)("found"))
     )
-    none = F.array().cast("array<struct<kind:int,start:int,end:int>>")
+    none = F.array().cast(SPANS)
     return (
         scanned.drop("mentions").join(found, "row", "left").drop("row")
         .withColumn("found", F.coalesce("found", none))
@@ -246,14 +292,15 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
 def _masked(text: str | None, found) -> str | None:
     if text is None:
         return None
-    spans = [(s, e, k) for k, s, e in fixed_format_spans(text)]
+    base = fixed_format_spans(text)
+    spans = [(s, e, k) for k, s, e in base]
     known = {x["instance"]: x["kind"] for x in found} if found is not None else {}
     if known:
-        for s, e in _identifier_tokens(text):
+        for s, e, _ in _candidates(text, base):
             if text[s:e].lower() in known:
                 spans.append((s, e, known[text[s:e].lower()]))
     out, done = [], 0
-    for s, e, k in sorted(spans):
+    for s, e, k in sorted(spans, key=lambda x: (x[0], -x[1])):
         if s >= done:
             out += [text[done:s], f"[{KINDS[k]}]"]
         done = max(done, e)

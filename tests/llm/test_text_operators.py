@@ -28,6 +28,16 @@ def test_context_discovers_unseen_identifiers(spark):
     assert {r["text"] for r in masked.collect()} == {"please call me at [phone] today"}
 
 
+@pytest.mark.parametrize("number", ["200 555 0199", "(200) 555-0199", "200.555.0199", "20055 50199"])
+def test_numbers_in_groups_are_found_whole(spark, number):
+    rows = [(i, f"please call me at +1 200 555 01{i:02d} today") for i in range(12)]
+    docs = spark.createDataFrame([*rows, (90, f"please call me at {number} today")], "doc_id bigint, text string")
+    found = {r["doc_id"]: [tuple(x) for x in r["found"]] for r in pii.find_identifiers(docs).collect()}
+    assert found[90] == [(3, 18, 18 + len(number))] and not found[0]
+    masked = pii.mask_identifiers(docs).where("doc_id = 90").collect()
+    assert masked[0]["text"] == "please call me at [phone] today"
+
+
 def test_known_identifiers_are_found_where_their_format_fails(spark):
     # Made-up numbers: the joined run of both is no card number.
     rows = [(0, "4111111111111111"), (1, "1234567890123456 4111111111111111 x"), (2, "1234567890123456")]
