@@ -30,6 +30,8 @@ STEPS, BATCH, RATE = 240, 128, 0.02
 SLICE_WORDS = 8192
 # Texts read, and windows scored, at once.
 TEXTS, CHUNK = 1024, 1024
+# Marked words are read in parts of this many characters, which overlap by one less than the longest n-gram.
+PART, OVERLAP = 64, 4
 WORD = re.compile(r"\w+")
 
 
@@ -40,7 +42,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """Buckets of all words' character n-grams of 3 to 5 characters, and which word each belongs to.
 
-    A word's start and end are marked; of words over 62 characters, the first count.
+    A word's start and end are marked.
     """
     if len(words) > SLICE_WORDS:
         parts = [ngrams(words[a:a + SLICE_WORDS]) for a in range(0, len(words), SLICE_WORDS)]
@@ -48,19 +50,26 @@ def ngrams(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
             np.concatenate([grams for grams, _ in parts]),
             np.concatenate([owner + i * SLICE_WORDS for i, (_, owner) in enumerate(parts)], dtype=np.int32),
         )
-    width = max(3, min(62, max(map(len, words), default=0)) + 2)
-    marked = np.array([f"^{w[:62]}$" for w in words], dtype=f"<U{width}")
-    code = marked.view(np.uint32).reshape(len(words), width).astype(np.uint64)
+    marked = [f"^{w}$" for w in words]
+    word, begin = np.arange(len(words)), np.zeros(len(words), np.int64)
+    if max(map(len, marked), default=0) > PART:
+        cuts = [(i, a) for i, w in enumerate(marked) for a in range(0, max(1, len(w) - OVERLAP), PART - OVERLAP)]
+        marked = [marked[i][a:a + PART] for i, a in cuts]
+        word, begin = np.array(cuts).T
+    width = max(3, max(map(len, marked), default=0))
+    code = np.array(marked, dtype=f"<U{width}").view(np.uint32).reshape(len(marked), width).astype(np.uint64)
     size = (code != 0).sum(axis=1)
     buckets, owners = [], []
     for n in range(3, min(5, width) + 1):
-        mixed = np.full((len(words), width - n + 1), n, np.uint64)
+        mixed = np.full((len(marked), width - n + 1), n, np.uint64)
         for i in range(n):
             mixed = mixed * np.uint64(1_000_003) + code[:, i:width - n + 1 + i]
         # Even an empty word has one n-gram, its two marks.
-        row, at = np.nonzero(np.arange(width - n + 1) + n <= (np.maximum(size, 3) if n == 3 else size)[:, None])
+        ends = np.arange(width - n + 1) + n
+        # What lies in the overlap was read with the part before.
+        row, at = np.nonzero((ends <= (np.maximum(size, 3) if n == 3 else size)[:, None]) & (ends > np.where(begin, OVERLAP, 0)[:, None]))
         buckets.append((mixed[row, at] >> np.uint64(9)) % np.uint64(NGRAM_BUCKETS))
-        owners.append(row)
+        owners.append(word[row])
     buckets, owners = np.concatenate(buckets).astype(np.int32), np.concatenate(owners).astype(np.int32)
     order = np.argsort(owners, kind="stable")
     return buckets[order], owners[order]

@@ -180,6 +180,16 @@ def test_merge_dropout_draws_for_every_occurrence():
     assert varied[:5020] != varied[5021:10041]
 
 
+def test_long_words_count_to_their_end():
+    letters = "".join(random.Random(1).choices("abcdefghij", k=400))
+    for n in (61, 62, 63, 64, 122, 123, 400):
+        grams, owner = toxicity.ngrams(["ab", letters[:n], "c"])
+        assert np.bincount(owner).tolist() == [3, 3 * (n + 2) - 9, 1]
+        # The same n-grams as those of all short windows of the word, whose own marks are left out.
+        inner = set(toxicity.ngrams([letters[n - 6:n]])[0].tolist()) - set(toxicity.ngrams([letters[n - 6:n - 1]])[0].tolist())
+        assert len(inner & set(grams.tolist())) >= 3
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(4)
     words = ["stone", "river", "green", "walks", "under", "seven", "paper", "light"]
