@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketcpi.llm import (
+    exact_copies,
     html_text,
     merge_dropout,
     packing,
@@ -97,3 +98,10 @@ def text_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", (F.length("kept") + removed).alias("n_bytes"), removed.alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"),
     )
+
+
+def copies(spark: SparkSession, folder: str) -> DataFrame:
+    """For every document, which of its exact copies stays."""
+    return exact_copies.exact_copies(spark, f"{folder.rstrip('/')}/documents.parquet").select(
+        "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("sha256")).alias("text_sha256")
+    )
