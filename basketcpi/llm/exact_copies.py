@@ -31,6 +31,8 @@ STATE_CONF = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    # Else each of many small stores reserves megabytes for its logs.
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
 }
 DOCUMENTS = "doc_id bigint, text string"
 # A row's id and where its content lies.
@@ -134,7 +136,8 @@ def exact_copies(spark: SparkSession, path: str, folder: str | None = None, key_
 
     compared = (
         docs.mapInArrow(_texts, "sha256 binary, text string").withColumn("key", _key(key_bytes))
-        .join(hits.select("key"), "key", "left_semi")
+        # The texts are dealt by key, whatever the number of hits, and need no sorting.
+        .join(hits.select("key").hint("shuffle_hash"), "key", "left_semi")
         .groupBy("key").agg((F.min("text") == F.max("text")).alias("equal"))
     )
     hits = stored(hits.join(compared, "key"), "compared-texts")
