@@ -27,8 +27,10 @@ from pyspark.sql import functions as F
 SPACE = "\u2581"
 DROPOUT = 0.1
 SLICE_ROWS = 2000
-# Segmentations that a task remembers; it starts anew beyond that.
-REMEMBERED = 1_000_000
+# Bytes of segmentations that a task remembers; it starts anew beyond that.
+REMEMBERED_BYTES = 100_000_000
+# Bytes that one takes besides its pieces: its name, its number and their places.
+ENTRY_BYTES = 250
 # Words of more letters hardly ever get the same pieces twice, so theirs are not remembered.
 LONG = 32
 # Letters, with padding, that are merged side by side.
@@ -213,6 +215,7 @@ class Memory:
         self.number: dict[str | int, int] = {}
         self.pieces: list[bytes] = []
         self.turns = np.zeros(0, np.int64)
+        self.bytes = 0
 
     def _numbers(self, names: list, words: Callable[[list[int]], list[str]], keys: np.ndarray, skips: int) -> np.ndarray:
         """Numbers of the segmentations found by ``names``; ``words`` and ``keys`` make those not met yet."""
@@ -221,6 +224,7 @@ class Memory:
             pieces, turns = self.model.segment(words(new), keys[new], np.full(len(new), skips), self.dropout)
             self.number.update(zip([names[i] for i in new], range(len(self.pieces), len(self.pieces) + len(new)), strict=True))
             self.pieces += pieces
+            self.bytes += sum(map(len, pieces)) + ENTRY_BYTES * len(pieces)
             self.turns = np.append(self.turns, turns)
         return np.fromiter(map(self.number.__getitem__, names), np.int64, len(names))
 
@@ -229,7 +233,7 @@ class Memory:
 
         ``index`` tells an occurrence's word, and ``keys`` draws its skips.
         """
-        if len(self.pieces) > REMEMBERED:
+        if self.bytes > REMEMBERED_BYTES:
             self.forget()
         with np.errstate(over="ignore"):
             keys = mix(keys + np.uint64(self.seed % 2**64) * GOLDEN)
@@ -255,12 +259,6 @@ class Memory:
         return pieces, inverse
 
 
-@functools.cache
-def load_memory(path: str, seed: int, dropout: float) -> Memory:
-    """One memory for each worker process, kept from task to task."""
-    return Memory(load_model(path), seed, dropout)
-
-
 def encode_slice(memory: Memory, texts: pa.Array, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All ids of the texts in order, and where each text's ids start, with the end of the last."""
     # The model reads a text as if a space stood before it.
@@ -282,29 +280,34 @@ def encode_slice(memory: Memory, texts: pa.Array, keys: np.ndarray) -> tuple[np.
     return np.frombuffer(b"".join(ids), np.int32)[source], ends[offsets]
 
 
-def encode(docs: DataFrame, model_path: str, seed: int = 0, dropout: float = DROPOUT) -> DataFrame:
+def encode(docs: DataFrame, model_path: str, seed: int = 0, dropout: float = DROPOUT, decoded: bool = False) -> DataFrame:
     """``docs``' id and text with ``ids``, one reproducible varied segmentation of each text.
 
     The same id, text and seed always give the same pieces. ``dropout`` 0 gives
     the model's own merges. A null text is an empty one, whose ids are empty.
+    With ``decoded``, that column holds what the ids decode to.
     """
+    schema = "doc_id bigint, text string, ids array<int>" + ", decoded string" * decoded
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memory = load_memory(model_path, seed, dropout)
+        memory = Memory(load_model(model_path), seed, dropout)
         for batch in batches:
             for a in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(a, SLICE_ROWS)
                 keys = part.column("key").to_numpy().view(np.uint64)
                 ids, starts = encode_slice(memory, part.column("text"), keys)
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("doc_id"), part.column("text"), pa.ListArray.from_arrays(starts.astype(np.int32), ids)],
-                    names=["doc_id", "text", "ids"],
-                )
+                out = {
+                    "doc_id": part.column("doc_id"), "text": part.column("text"),
+                    "ids": pa.ListArray.from_arrays(starts.astype(np.int32), ids),
+                }
+                if decoded:
+                    out["decoded"] = pa.array([memory.model.decode(ids[a:b]) for a, b in zip(starts[:-1], starts[1:], strict=True)], pa.string())
+                yield pa.RecordBatch.from_pydict(out)
 
     return docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"),
         F.xxhash64("doc_id").alias("key"),
-    ).mapInArrow(run, "doc_id bigint, text string, ids array<int>")
+    ).mapInArrow(run, schema)
 
 
 def decode(encoded: DataFrame, model_path: str) -> DataFrame:

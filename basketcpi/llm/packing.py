@@ -54,6 +54,9 @@ class WordTokenizer:
 
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
+        self.forget()
+
+    def forget(self) -> None:
         self.known: dict[str, bytes] = {}
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -62,7 +65,7 @@ class WordTokenizer:
         coded = words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.known) > REMEMBERED:
-            self.known.clear()
+            self.forget()
         new = [w for w in distinct if w not in self.known]
         for word, encoded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
             self.known[word] = np.array(encoded.ids, "<u4").tobytes()
@@ -79,7 +82,7 @@ class WordTokenizer:
 
 @functools.cache
 def _tokenizer(path: str) -> WordTokenizer:
-    """One tokenizer for each worker process, which keeps its words from task to task."""
+    """One tokenizer for each worker process."""
     return WordTokenizer(path)
 
 
@@ -106,6 +109,8 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOK
                         rows.append((doc_id, i, b, len(piece), zlib.crc32(piece)))
                 columns = [pa.array(c, t) for c, t in zip(zip(*rows, strict=True), PIECE_TYPES, strict=True)]
                 yield pa.RecordBatch.from_arrays(columns, names=PIECE_COLUMNS)
+        # An idle worker holds no words.
+        tokenizer.forget()
 
     return docs.select(
         F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text")

@@ -69,8 +69,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 def varied_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's varied segmentation, summed up, and whether it decodes to the very text."""
     path = tokenizer_file("piece_bpe_32k.model")
-    encoded = merge_dropout.encode(read_table(spark, folder, "documents"), path, seed=1)
-    return merge_dropout.decode(encoded, path).select(
+    return merge_dropout.encode(read_table(spark, folder, "documents"), path, seed=1, decoded=True).select(
         "doc_id", F.size("ids").cast("bigint").alias("n_pieces"), F.xxhash64("ids").alias("ids_hash"),
         (F.col("decoded") == F.col("text")).alias("lossless"),
     )

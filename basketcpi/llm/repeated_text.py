@@ -231,13 +231,16 @@ def _ask_earlier(number: int, names: np.ndarray, first: np.ndarray, ids: np.ndar
     return pa.RecordBatch.from_pylist(out, schema=ASKED)
 
 
-def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
+def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES, as_text: bool = False) -> DataFrame:
     """``docs`` with ``kept``, the remaining bytes of each text, and ``removed``, the spans that went.
 
     ``kept`` is binary, since a span may end inside a character; ``removed``
     holds ``(start, end)`` in bytes of the UTF-8 text. All rows and columns
     stay. A null text is an empty one. Rows that repeat an id never remove each
     other's text; null ids count as one id after all others.
+
+    With ``as_text`` there are no such columns: what is left replaces ``text``,
+    without the rest of a cut character, and a null text stays null.
     """
     spark = docs.sparkSession
     parts = tasks(spark)
@@ -289,6 +292,11 @@ def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
 
     earlier = stored(_answers(told.mapInArrow(ask_prefixes, ASKED_SQL), _earlier_names, "earlier"), "prefixes")
 
+    fields = [f for f in docs.schema.fields if as_text or f.name not in ("kept", "removed")]
+    schema = T.StructType([*fields])
+    if not as_text:
+        schema = schema.add("kept", "binary").add("removed", SPANS)
+
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for row, chunk in opened(batches):
             chunk.drop_copies(row["copies"], parts)
@@ -296,26 +304,23 @@ def remove_repeats(docs: DataFrame, chunk_bytes: int = CHUNK_BYTES) -> DataFrame
             names, first, place = _prefixes(chunk, at)
             order, starts = _deal(names, parts, first)
             gone = _bits(row["earlier"], starts, order)[place] | (chunk.rank[first][place] < chunk.rank[chunk.row[at]])
-            yield _without(chunk, at[gone])
-
-    fields = [f for f in docs.schema.fields if f.name not in ("kept", "removed")]
-    schema = T.StructType([*fields]).add("kept", "binary").add("removed", SPANS)
-    names = [f.name for f in fields]
-
-    def finish(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in remove(batches):
-            yield batch.select([*names, "kept", "removed"])
-
-    result = stored(
-        told.join(earlier, "chunk", "left").mapInArrow(finish, schema), "kept"
-    )
+            kept, removed = _without(chunk, at[gone])
+            columns = {f.name: chunk.batch.column(f.name) for f in fields}
+            if as_text:
+                null = columns["text"].is_null().to_pylist()
+                columns["text"] = pa.array([None if n else k.decode("utf-8", "ignore") for n, k in zip(null, kept, strict=True)], pa.string())
+            else:
+                columns |= {"kept": pa.array(kept, pa.binary()), "removed": removed}
+            yield pa.RecordBatch.from_pydict(columns)
+
+    result = stored(told.join(earlier, "chunk", "left").mapInArrow(remove, schema), "kept")
     # The result no longer reads the chunks, which this call alone has made.
     spark.sql(f"DROP TABLE {table}")
     return result
 
 
-def _without(chunk: Chunk, gone: np.ndarray) -> pa.RecordBatch:
-    """The chunk's rows with the bytes covered by the strings that start at ``gone`` taken out."""
+def _without(chunk: Chunk, gone: np.ndarray) -> tuple[list[bytes], pa.Array]:
+    """Each row's bytes but those covered by the strings that start at ``gone``, and the covered spans."""
     edge = np.zeros(len(chunk.bytes) + 1, np.int32)
     edge[gone] += 1
     np.subtract.at(edge, gone + LENGTH, 1)
@@ -326,12 +331,9 @@ def _without(chunk: Chunk, gone: np.ndarray) -> pa.RecordBatch:
         turns = np.flatnonzero(np.diff(np.concatenate([[False], own, [False]]).astype(np.int8)))
         removed.append([{"start": int(s), "end": int(e)} for s, e in turns.reshape(-1, 2)])
         kept.append(chunk.bytes[a:b][~own].tobytes())
-    spans = pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
-    columns = {n: c for n, c in zip(chunk.batch.schema.names, chunk.batch.columns, strict=True) if n not in ("kept", "removed")}
-    return pa.RecordBatch.from_pydict({**columns, "kept": pa.array(kept, pa.binary()), "removed": spans})
+    return kept, pa.array(removed, pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())])))
 
 
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` with the repeated passages taken out of ``text``; what is left of a cut character goes too."""
-    left = F.pandas_udf(lambda kept: kept.map(lambda b: b.decode("utf-8", "ignore")), "string")
-    return remove_repeats(docs).withColumn("text", F.when(F.col("text").isNotNull(), left("kept"))).select(*docs.columns)
+    """``docs`` with the repeated passages taken out of ``text``."""
+    return remove_repeats(docs, as_text=True)

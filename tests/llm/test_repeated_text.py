@@ -48,3 +48,12 @@ def test_equals_brute_force_over_many_chunks(spark):
 def test_no_rows(spark):
     docs = spark.createDataFrame([], "doc_id bigint, text string")
     assert R.without_repeats(docs.withColumn("extra", F.lit(1))).collect() == []
+
+
+def test_extra_columns_named_like_results_stay(spark):
+    # Made up for the test: the passage repeats, and one text is null.
+    passage = "a passage of more than fifty bytes that two documents of this test share, "
+    rows = [(1, passage + "first", True, "x"), (2, "é" + passage + "é", False, "y"), (3, None, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, kept boolean, removed string")
+    found = sorted(map(tuple, R.without_repeats(docs).collect()))
+    assert found == [rows[0], (2, "éé", False, "y"), rows[2]]
