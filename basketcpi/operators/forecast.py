@@ -37,6 +37,7 @@ KERNEL_OUTPUT = T.StructType([
     T.StructField("n_points", T.IntegerType()),
     T.StructField("method", T.StringType()),
     T.StructField("fitted", T.BooleanType()),
+    T.StructField("last_value", T.DoubleType()),
     T.StructField("phi", T.DoubleType()),
     T.StructField("theta", T.DoubleType()),
     T.StructField("seasonal_theta", T.DoubleType()),
@@ -128,6 +129,7 @@ def _kernel(steps: int, min_points: int, min_fit: int, params: tuple[float, floa
                 "n_points": n.astype(np.int32),
                 "method": method,
                 "fitted": fitted,
+                "last_value": last,
                 "phi": est[:, 0],
                 "theta": est[:, 1],
                 "seasonal_theta": est[:, 2],
@@ -162,8 +164,13 @@ def fit_partitions(index: DataFrame) -> int:
     return max(shuffle, spark.sparkContext.defaultParallelism)
 
 
-def run_kernel(
-    index: DataFrame,
+def run_kernel(index: DataFrame, *, steps: int = FORECAST_STEPS, partitions: int | None = None, **options) -> DataFrame:
+    """Fill, fit and forecast every user's series in one pass; see :func:`forecast_series`."""
+    return forecast_series(series_arrays(fill_months(index)), steps=steps, partitions=partitions, **options)
+
+
+def forecast_series(
+    series: DataFrame,
     steps: int = FORECAST_STEPS,
     min_points: int = MIN_POINTS,
     min_fit: int = MIN_FIT_POINTS,
@@ -171,7 +178,7 @@ def run_kernel(
     z: float = Z_95,
     partitions: int | None = None,
 ) -> DataFrame:
-    """Fill, fit and forecast every user's series in one pass; one row per user.
+    """Fit and forecast the ``values`` of every user's regular monthly series; one row per user.
 
     ``partitions`` sets how many tasks the model stage has; by default
     :func:`fit_partitions`. A report on a handful of users passes a small
@@ -182,8 +189,7 @@ def run_kernel(
     if partitions is not None and partitions < 1:
         raise ValueError("partitions must be at least 1")
     _ship_package()
-    arrays = series_arrays(fill_months(index)).repartition(partitions or fit_partitions(index))
-    return arrays.mapInPandas(_kernel(steps, min_points, min_fit, params, z), KERNEL_OUTPUT)
+    return series.repartition(partitions or fit_partitions(series)).mapInPandas(_kernel(steps, min_points, min_fit, params, z), KERNEL_OUTPUT)
 
 
 def explode_forecasts(kernel_rows: DataFrame) -> DataFrame:
@@ -215,6 +221,37 @@ def forecast_all_users(
     return explode_forecasts(run_kernel(index, steps=steps, min_points=min_points, partitions=partitions))
 
 
+def backtest(index: DataFrame, steps: int = FORECAST_STEPS) -> DataFrame:
+    """Forecasts of every user's last ``steps`` months from the months before, beside what happened.
+
+    Takes users with more than ``steps`` gap-filled months. The held-out part is
+    cut off before the model sees a series. Only months with an index row are
+    scored. ``flat`` is the last value before, the simplest forecast there is.
+    """
+    series = series_arrays(fill_months(index)).where(F.size("values") > steps)
+    known = series.withColumn("values", F.slice("values", F.lit(1), F.size("values") - steps))
+    run = forecast_series(known, steps=steps)
+    ahead = run.select(
+        "cc_num", "method", F.col("last_value").alias("flat"), F.add_months("first_month", F.col("n_points")).alias("_next"),
+        F.posexplode(F.arrays_zip("forecast", "lower", "upper")).alias("_h", "_v"),
+    ).select(
+        "cc_num", F.add_months("_next", F.col("_h")).alias("month"), (F.col("_h") + 1).alias("horizon"), "flat", "method", "_v.*"
+    )
+    return ahead.join(index.select("cc_num", "month", F.col("personal_cpi").alias("actual")), ["cc_num", "month"]).select(
+        "cc_num", "month", "horizon", "actual", "flat", "method", "forecast", "lower", "upper",
+        (F.col("forecast") - F.col("actual")).alias("error"),
+        F.col("actual").between(F.col("lower"), F.col("upper")).alias("covered"),
+    )
+
+
+def forecast_accuracy(tested: DataFrame) -> DataFrame:
+    """Mean absolute error and band coverage of a backtest per method and horizon, beside the flat forecast's error."""
+    return tested.groupBy("method", "horizon").agg(
+        F.count("*").alias("months"), F.avg(F.abs("error")).alias("mean_absolute_error"),
+        F.avg(F.abs(F.col("flat") - F.col("actual"))).alias("flat_absolute_error"), F.avg(F.col("covered").cast("double")).alias("coverage"),
+    )
+
+
 def forecast_routing(index: DataFrame) -> DataFrame:
     """The method each user's forecast uses and the length that decided it."""
     return run_kernel(index).select("cc_num", "n_points", "method")

@@ -14,14 +14,15 @@ _MONTHLY_PERIOD = r"^M(0[1-9]|1[0-2])\z"
 _YEAR = r"^[0-9]{4}\z"
 
 
-def monthly_observations(flat: DataFrame) -> DataFrame:
+def monthly_observations(flat: DataFrame, first_published: bool = False) -> DataFrame:
     """Monthly periods with numeric values, one per series and month.
 
     Input is ``flatten_cpi_payloads(..., keep_fetched_at=True)``. Only periods
     ``M01``..``M12`` are kept (annual ``M13`` and half-year ``S01``/``S02`` are
     not months); values must be finite decimal text (``'-'`` is dropped). When
     several responses report the same series and month, the latest fetch wins,
-    ties going to the larger response id.
+    ties going to the larger response id; with ``first_published`` the earliest
+    one wins, and the smaller id.
     """
     valid = flat.where(F.col("period").rlike(_MONTHLY_PERIOD) & F.col("year").rlike(_YEAR)).select(
         "series_id",
@@ -31,7 +32,8 @@ def monthly_observations(flat: DataFrame) -> DataFrame:
         parse_decimal_text("value").alias("value"),
         F.struct("fetched_at", "response_id").alias("_fetch"),
     ).where(F.col("value").isNotNull())
-    return valid.groupBy("series_id", "month").agg(F.max_by("value", "_fetch").alias("value"))
+    pick = F.min_by if first_published else F.max_by
+    return valid.groupBy("series_id", "month").agg(pick("value", "_fetch").alias("value"))
 
 
 def _series_ids_frame(series: DataFrame | Iterable[str], spark) -> DataFrame:
@@ -68,9 +70,10 @@ def load_prices(
     series_map: DataFrame,
     start: int = PRICE_START_YEAR,
     end: int = PRICE_END_YEAR,
+    first_published: bool = False,
 ) -> DataFrame:
     """The stored ``cpi_series``: one value per mapped series and month, with its bucket."""
-    selected = select_series(monthly_observations(flat), series_map, start, end)
+    selected = select_series(monthly_observations(flat, first_published), series_map, start, end)
     return label_series(selected, series_map).select("month", "series_id", "category", "value")
 
 

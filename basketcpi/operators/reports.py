@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from basketcpi.operators.baskets import base_basket_by_bucket
 from basketcpi.session import ensure_checkpoint_dir
 
 
@@ -196,3 +197,35 @@ def forecast_timeline(index: DataFrame, future: DataFrame) -> DataFrame:
         "cc_num", "month", F.lit("forecast").alias("kind"), F.col("forecast").alias("value"), "lower", "upper"
     )
     return history.unionByName(ahead)
+
+
+# Shares closer than this count as equal when the largest bucket is chosen.
+SHARE_TOLERANCE = 1e-9
+
+
+def user_summary(index: DataFrame, headline: DataFrame, basket: DataFrame, forecast: DataFrame) -> DataFrame:
+    """One row per user: latest index and headline, their yearly changes, largest bucket and year-ahead forecast.
+
+    A yearly change needs a value exactly 12 months before the latest month;
+    without one it is null. Of equally large buckets the first by name counts.
+    """
+    latest = headline_gap_latest(index, headline)
+    before = index.select("cc_num", F.add_months("month", 12).alias("month"), F.col("personal_cpi").alias("_cpi"))
+    head_before = headline.select(F.add_months("month", 12).alias("month"), F.col("cpi_index").alias("_headline"))
+    buckets = base_basket_by_bucket(basket).groupBy("cc_num").agg(F.collect_list(F.struct("w0", "category")).alias("_b"))
+    largest = F.filter("_b", lambda b: b["w0"] >= F.array_max("_b")["w0"] - SHARE_TOLERANCE)
+    top = buckets.select("cc_num", F.array_min(F.transform(largest, lambda b: b["category"])).alias("top_bucket"))
+    ahead = forecast.select("cc_num", F.col("month").alias("forecast_month"), "forecast", "lower", "upper")
+
+    def change(now: str, then: str) -> Column:
+        return 100 * (F.try_divide(F.col(now), F.col(then)) - 1)
+
+    return (
+        latest.join(before, ["cc_num", "month"], "left").join(head_before, "month", "left").join(top, "cc_num", "left")
+        .withColumn("forecast_month", F.add_months("month", 12)).join(ahead, ["cc_num", "forecast_month"], "left")
+        .join(user_ids(index), "cc_num")
+        .select(
+            "cc_num", "user_id", "month", "personal_cpi", "headline_cpi", "gap", change("personal_cpi", "_cpi").alias("year_change"),
+            change("headline_cpi", "_headline").alias("headline_year_change"), "top_bucket", "forecast_month", "forecast", "lower", "upper",
+        )
+    )

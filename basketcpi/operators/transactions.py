@@ -5,22 +5,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from basketcpi.functions import is_decimal_text, is_purchase_time, parse_amount, parse_purchase_time, text_or_nan
+from basketcpi.functions import is_decimal_text, is_purchase_time, month_of, parse_amount, parse_purchase_time, text_or_nan
 from basketcpi.schemas import RAW_TEXT_COLUMNS
 from basketcpi.taxonomy import DEFAULT_BUCKET
 
 
-def raw_text(landed: DataFrame) -> DataFrame:
-    """The four used columns of landed transactions, bound by name, as text."""
-    return landed.select(*[F.col(c).cast("string").alias(c) for c in RAW_TEXT_COLUMNS])
+def raw_text(landed: DataFrame, *more: str) -> DataFrame:
+    """The four used columns of landed transactions, bound by name, as text, and ``more`` as they are."""
+    return landed.select(*[F.col(c).cast("string").alias(c) for c in RAW_TEXT_COLUMNS], *more)
 
 
-def clean_transactions(raw: DataFrame) -> DataFrame:
+def clean_transactions(raw: DataFrame, *more: str) -> DataFrame:
     """Parse time and amount, keep ids and codes verbatim, drop rows that fail.
 
     There is no deduplication, trimming or case folding: repeated rows are
     separate purchases, and ``'93..'`` and ``'0093..'`` are different cards.
-    A missing card number or code becomes the text ``'nan'``.
+    A missing card number or code becomes the text ``'nan'``. Columns named in
+    ``more`` pass unchanged, here and in the steps that follow.
 
     The validity test runs first and the kept rows are then cast without
     further checks, so each regular expression is evaluated once per row even
@@ -33,6 +34,7 @@ def clean_transactions(raw: DataFrame) -> DataFrame:
         text_or_nan("cc_num").alias("cc_num"),
         text_or_nan("category").alias("category"),
         F.col("amt").try_cast("double").alias("amt"),
+        *more,
     )
 
 
@@ -51,9 +53,9 @@ def invalid_transactions(landed: DataFrame) -> DataFrame:
     return flagged.where(F.col("bad_time") | F.col("bad_amount"))
 
 
-def positive_spend(txns: DataFrame) -> DataFrame:
+def positive_spend(txns: DataFrame, *more: str) -> DataFrame:
     """Purchases only: ``amt > 0`` becomes ``spend``; refunds are dropped, not netted."""
-    return txns.where(F.col("amt") > 0).select("date", "cc_num", "category", F.col("amt").alias("spend"))
+    return txns.where(F.col("amt") > 0).select("date", "cc_num", "category", F.col("amt").alias("spend"), *more)
 
 
 def code_lookup(codes: DataFrame) -> DataFrame:
@@ -71,7 +73,7 @@ def code_bucket_lookup(codes: DataFrame) -> DataFrame:
     return code_lookup(codes).join(detail_bucket_lookup(codes), "detail_category", "left")
 
 
-def categorize_with_bucket(purchases: DataFrame, codes: DataFrame, default: str = DEFAULT_BUCKET) -> DataFrame:
+def categorize_with_bucket(purchases: DataFrame, codes: DataFrame, *more: str, default: str = DEFAULT_BUCKET) -> DataFrame:
     """:func:`categorize` then :func:`assign_bucket`, as one lookup join.
 
     The code table is small, so the combined lookup is broadcast whenever its
@@ -87,6 +89,7 @@ def categorize_with_bucket(purchases: DataFrame, codes: DataFrame, default: str
         lookup["detail_category"].alias("detail_category"),
         F.coalesce(lookup["bucket"], F.lit(default)).alias("bucket"),
         "spend",
+        *more,
     )
 
 
@@ -141,3 +144,27 @@ def first_transactions(categorized: DataFrame, n: int = 50) -> DataFrame:
     return ranked.where(F.col("rank") <= n).select(
         "cc_num", F.col("rank").cast("int").alias("rank"), "date", "category", "spend"
     )
+
+
+def landing_audit(landed: DataFrame) -> DataFrame:
+    """Per landed file: rows received, unusable or delivered before, what repeats add to spend, and months reached.
+
+    Rows with the same content in all columns but file and landing time are one
+    delivery and its repeats; the first by landing time and then file name is the
+    delivery. Equal rows of a file are counted before contents are compared, so a
+    very common row weighs no more than the number of files that hold it.
+    """
+    content = [c for c in landed.columns if c not in ("source_file", "landed_at")]
+    counted = landed.groupBy(*content, "source_file", "landed_at").agg(F.count("*").alias("n"))
+    place = F.row_number().over(Window.partitionBy(*content).orderBy("landed_at", "source_file"))
+    time, amount = parse_purchase_time("trans_date_trans_time"), parse_amount("amt")
+    usable = F.col("_time").isNotNull() & F.col("_amount").isNotNull()
+    rows = counted.withColumns({"_time": time, "_amount": amount, "_repeated": F.col("n") - (place == 1).cast("int")})
+    return rows.groupBy("source_file").agg(
+        F.sum("n").alias("row_count"),
+        F.sum(F.when(usable, 0).otherwise(F.col("n"))).alias("rejected"),
+        F.sum("_repeated").alias("repeated"),
+        F.sum(F.when(usable & (F.col("_amount") > 0), F.col("_repeated") * F.col("_amount")).otherwise(0.0)).alias("repeated_spend"),
+        F.min(F.when(usable, month_of("_time"))).alias("first_month"),
+        F.max(F.when(usable, month_of("_time"))).alias("last_month"),
+    )

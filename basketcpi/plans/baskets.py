@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 from basketcpi.operators import baskets as B
 from basketcpi.plans import common
 from basketcpi.plans.common import WEIGHTS_CTE
-from basketcpi.session import run_folder
 from basketcpi.sources.storage import TableStore
 
 BASKET_TABLES = ("monthly_weights", "base_month", "base_weights")
@@ -21,12 +20,12 @@ def store_baskets(store: TableStore, weights: DataFrame) -> None:
     store.write(B.base_weights(stored), "base_weights")
 
 
-def build_baskets(spark: SparkSession, folder: str) -> DataFrame:
+def build_baskets(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Store monthly weights, base months and base baskets; return the baskets.
 
     The three relations are also registered as temporary views by name.
     """
-    store = TableStore(spark, run_folder(spark, "build_baskets"))
+    store = store or common.warehouse(spark)
     store_baskets(store, common.weights(spark, folder))
     store.register_views(BASKET_TABLES)
     return store.read("base_weights")
@@ -37,9 +36,9 @@ def monthly_spend(spark: SparkSession, folder: str) -> DataFrame:
     return B.monthly_spend(common.bucketed(spark, folder))
 
 
-def monthly_weights(spark: SparkSession, folder: str) -> DataFrame:
+def monthly_weights(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Store and return ``monthly_weights``."""
-    store = TableStore(spark, run_folder(spark, "monthly_weights"))
+    store = store or common.warehouse(spark)
     store.write(common.weights(spark, folder), "monthly_weights")
     return store.read("monthly_weights")
 

@@ -9,11 +9,16 @@ from basketcpi.operators import index as I
 from basketcpi.operators import prices as P
 from basketcpi.operators import transactions as T
 from basketcpi.sources import inputs
-from basketcpi.session import run_folder
+from basketcpi.session import run_folder, shared_dir
 from basketcpi.sources.price_payloads import flatten_cpi_payloads
 from basketcpi.sources.storage import TableStore
 
 
+def warehouse(spark: SparkSession) -> TableStore:
+    """The tables that jobs share when they are given no store: each job replaces its own."""
+    return TableStore(spark, f"{shared_dir(spark)}/basketcpi/warehouse")
+
+
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """``transactions_raw``: parsed card transactions."""
     return T.clean_transactions(T.raw_text(inputs.card_transactions(spark, folder)))
@@ -49,10 +54,10 @@ def observations(spark: SparkSession, folder: str) -> DataFrame:
     return P.monthly_observations(flat)
 
 
-def cpi_series(spark: SparkSession, folder: str) -> DataFrame:
+def cpi_series(spark: SparkSession, folder: str, first_published: bool = False) -> DataFrame:
     """``cpi_series``: mapped series in the loaded year range, with buckets."""
     flat = flatten_cpi_payloads(inputs.price_responses(spark, folder), keep_fetched_at=True)
-    return P.load_prices(flat, inputs.series_buckets(spark, folder))
+    return P.load_prices(flat, inputs.series_buckets(spark, folder), first_published=first_published)
 
 
 def cpi_norm(spark: SparkSession, folder: str) -> DataFrame:

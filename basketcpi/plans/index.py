@@ -10,7 +10,6 @@ from basketcpi.operators import reports as R
 from basketcpi.operators import transactions as T
 from basketcpi.plans import common
 from basketcpi.plans.common import INDEX_CTE
-from basketcpi.session import run_folder
 from basketcpi.sources import inputs
 from basketcpi.sources.storage import TableStore
 
@@ -18,9 +17,9 @@ from basketcpi.sources.storage import TableStore
 DEFAULT_PICK_SEED = 42
 
 
-def personal_index(spark: SparkSession, folder: str) -> DataFrame:
+def personal_index(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Clean, categorise, build baskets, load prices and store ``personal_index``."""
-    store = TableStore(spark, run_folder(spark, "personal_index"))
+    store = store or common.warehouse(spark)
     store.write(common.index(spark, folder), "personal_index")
     return store.read("personal_index")
 

@@ -7,15 +7,14 @@ from pyspark.sql import DataFrame, SparkSession
 from basketcpi.operators import prices as P
 from basketcpi.plans import common
 from basketcpi.plans.common import OBSERVATIONS_CTE, PRICES_CTE
-from basketcpi.session import run_folder
 from basketcpi.sources import inputs
 from basketcpi.sources import price_payloads as PP
 from basketcpi.sources.storage import TableStore
 
 
-def load_prices(spark: SparkSession, folder: str) -> DataFrame:
+def load_prices(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
     """Set rejected responses aside and store the monthly price table ``cpi_series``."""
-    store = TableStore(spark, run_folder(spark, "load_prices"))
+    store = store or common.warehouse(spark)
     responses = inputs.price_responses(spark, folder)
     store.write(PP.rejected_cpi_payloads(responses), "rejected_price_responses")
     store.write(common.cpi_series(spark, folder), "cpi_series")

@@ -8,15 +8,17 @@ plans. A run has an id; rerunning with the same id after a stop skips the
 tables that run already finished, and since every stage is deterministic the
 tables end the same as after an uninterrupted run.
 
-The incremental refreshes restate only the users that new data touches. A late
-purchase can move a user's base month, which changes the basket and so every
-month of that user, so touched users are recomputed from all of their rows,
-never patched.
+The incremental refreshes restate only the users that new data touches, and
+write only what changes for them (see :mod:`basketcpi.sources.change_log`). A
+late purchase can move a user's base month, which changes the basket and so
+every month of that user, so touched users are recomputed from all of their
+rows, never patched. Read a refreshed table with :func:`current_table`.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,10 +28,13 @@ from basketcpi.operators import baskets as B
 from basketcpi.operators import forecast as FC
 from basketcpi.operators import index as I
 from basketcpi.operators import prices as P
+from basketcpi.operators import reports as R
 from basketcpi.operators import transactions as T
+from basketcpi.plans import common
 from basketcpi.plans.common import INDEX_CTE
 from basketcpi.session import run_folder
 from basketcpi.sources import inputs
+from basketcpi.sources.change_log import changes, current
 from basketcpi.sources.price_payloads import flatten_cpi_payloads
 from basketcpi.sources.storage import TableStore, new_token
 
@@ -53,11 +58,13 @@ STORED_TABLES = (
     "personal_forecast",
 )
 
+# Names the version of every table that one finished rebuild wrote.
+MANIFEST = "rebuild_manifest"
+
 # Landing time that splits the initial load from the refresh in the sample jobs.
 DEFAULT_CUTOFF = "2024-07-01 00:00:00"
-# Batch ids of the initial load and the refresh; later batches sort later.
-INITIAL_BATCH = "0-initial"
-REFRESH_BATCH = "1-refresh"
+# Batch id of the refresh in the sample jobs.
+REFRESH_BATCH = "refresh"
 
 
 def table_counts(store: TableStore, names: Iterable[str] = STORED_TABLES) -> DataFrame:
@@ -109,9 +116,6 @@ def run_refresh_all(
             stored = store.read("monthly_weights")
             if not done("base_month"):
                 store.write(B.base_month(stored), "base_month", run_id=run_id)
-            # Later incremental refreshes add to these totals.
-            if not done(SPEND_STATE):
-                store.write(stored.select(*SPEND_GROUP, "spend"), SPEND_STATE, run_id=run_id)
             store.write(B.base_weights(stored), "base_weights", run_id=run_id)
         elif stage == "cpi_series" and not done("cpi_series"):
             flat = flatten_cpi_payloads(inputs.price_responses(spark, folder), keep_fetched_at=True)
@@ -122,105 +126,139 @@ def run_refresh_all(
             store.write(index, "personal_index", run_id=run_id)
         elif stage == "personal_forecast" and not done("personal_forecast"):
             store.write(FC.forecast_all_users(store.read("personal_index")), "personal_forecast", run_id=run_id)
+    paths = [(name, store.path_in_run(name, run_id)) for name in STORED_TABLES]
+    if all(path for _, path in paths) and not done(MANIFEST):
+        store.write(spark.createDataFrame(paths, "table_name string, path string"), MANIFEST, run_id=run_id)
     return run_id
 
 
-def refresh_all(spark: SparkSession, folder: str) -> DataFrame:
-    """Rebuild every stored relation in a fresh warehouse and report row counts."""
-    store = TableStore(spark, run_folder(spark, "refresh_all"))
+def refresh_all(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild every stored relation and report row counts."""
+    store = store or common.warehouse(spark)
     run_refresh_all(spark, folder, store)
     return table_counts(store)
 
 
+def rebuilt_tables(store: TableStore) -> dict[str, DataFrame]:
+    """The stored tables as the last finished rebuild left them, all from that one run."""
+    return {row["table_name"]: store.spark.read.parquet(row["path"]) for row in store.read(MANIFEST).collect()}
+
+
+def publish_reports(store: TableStore) -> DataFrame:
+    """Replace ``user_reports`` with one summary row per user of the last finished rebuild.
+
+    Only stored relations are read, all of one run. So publishing again gives the
+    same rows, whatever has landed or is being rebuilt or refreshed meanwhile.
+    """
+    tables = rebuilt_tables(store)
+    headline = P.headline_cpi(P.normalize_cpi(tables["cpi_series"]))
+    report = R.user_summary(tables["personal_index"], headline, tables["base_weights"], tables["personal_forecast"])
+    store.write(report, "user_reports")
+    return store.read("user_reports")
+
+
+def publish_user_reports(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Rebuild the stored tables and publish the users' reports from them."""
+    store = store or common.warehouse(spark)
+    run_refresh_all(spark, folder, store)
+    return publish_reports(store)
+
+
 # ---------------------------------------------------------------------------
 # Incremental refresh of the personal index and of forecasts
 # ---------------------------------------------------------------------------
 
-# Stored running totals of spend per user, month and detail category: the
-# state touched users are restated from, far smaller than their raw rows.
-SPEND_STATE = "monthly_spend_state"
+# A group of monthly spend; together its columns identify a row.
 SPEND_GROUP = ("cc_num", "month", "category", "detail_category")
+SPEND = "cc_num string, month date, category string, detail_category string, spend double"
+INDEX = "cc_num string, month date, personal_cpi double"
+FORECAST = "cc_num string, month date, forecast double, lower double, upper double, method string"
+SPEND_LOG = "monthly_weights_changes"
+INDEX_LOG = "personal_index_changes"
+FORECAST_LOG = "personal_forecast_changes"
+# Refreshes after which the changed tables are written whole again.
+SNAPSHOT_EVERY = 20
+
+
+def current_spend(store: TableStore) -> DataFrame:
+    """Spend per user, month and detail category over all rows so far."""
+    return current(store, "monthly_weights", SPEND_LOG, SPEND_GROUP, SPEND)
+
 
+def current_index(store: TableStore) -> DataFrame:
+    """``personal_index`` over all rows so far."""
+    return current(store, "personal_index", INDEX_LOG, ("cc_num", "month"), INDEX)
 
-def users_with_purchases(clean: DataFrame) -> DataFrame:
-    """Distinct users that have at least one kept purchase (positive amount)."""
-    return clean.where(F.col("amt") > 0).select("cc_num").distinct()
 
+def current_forecast(store: TableStore) -> DataFrame:
+    """``personal_forecast`` for the index as of the last forecast refresh."""
+    return current(store, "personal_forecast", FORECAST_LOG, ("cc_num", "month"), FORECAST)
 
-def merge_users(stored: DataFrame, users: DataFrame, replacement: DataFrame) -> DataFrame:
-    """Stored rows of other users, plus ``replacement`` for ``users`` (their old rows dropped)."""
-    kept = stored.join(users.select("cc_num"), "cc_num", "left_anti")
-    return kept.unionByName(replacement.select(*stored.columns))
 
+def current_table(store: TableStore, name: str) -> DataFrame:
+    """Any of the stored tables, with every refresh since the last rebuild applied."""
+    if name == "personal_index":
+        return current_index(store)
+    if name == "personal_forecast":
+        return current_forecast(store)
+    if name in ("monthly_weights", "base_month", "base_weights"):
+        weights = B.monthly_weights(current_spend(store))
+        return weights if name == "monthly_weights" else getattr(B, name)(weights)
+    return store.read(name)
 
-def add_spend(state: DataFrame | None, batch_spend: DataFrame) -> DataFrame:
-    """Running monthly spend totals with a batch's totals added, group by group."""
-    rows = batch_spend if state is None else state.unionByName(batch_spend.select(*state.columns))
-    return rows.groupBy(*SPEND_GROUP).agg(F.sum("spend").alias("spend")).select(*SPEND_GROUP, "spend")
+
+def write_snapshot(store: TableStore) -> None:
+    """Write the baskets and the index whole, so that reads need no longer apply their changes."""
+    # The weights come last: what replaces them is derived from their own log.
+    for name in ("personal_index", "base_month", "base_weights", "monthly_weights"):
+        store.write(current_table(store, name), name)
 
 
 def refresh_index(
-    store: TableStore, new_clean: DataFrame, codes: DataFrame, norm: DataFrame, batch_id: str
+    store: TableStore, new_clean: DataFrame, codes: DataFrame, norm: DataFrame, batch_id: str,
+    snapshot_every: int = SNAPSHOT_EVERY,
 ) -> DataFrame:
-    """Append a batch of cleaned transactions and restate the users it touches.
-
-    ``transactions_raw`` is kept as an append-only table of batches, and
-    ``monthly_spend_state`` holds every user's running monthly spend totals.
-    The batch's purchases are aggregated and added to those totals; each user
-    with a new purchase then gets weights, base month and index recomputed
-    from all of their totals (so from all of their rows), and the new
-    ``personal_index`` version carries every other user's rows over
-    unchanged. A batch therefore costs one pass over the aggregated totals,
-    never over all raw transactions.
-
-    Both tables are tagged by ``batch_id``, so running the same batch again changes nothing, also after a
-    stop between the two writes. Returns the touched users. A stored index
-    without the totals it was made from cannot be refreshed and is an error.
+    """Append a batch of cleaned transactions and log the index rows it changes.
+
+    The batch goes to ``transactions_raw`` and ``transactions``, and the new
+    totals of the spend groups it adds to go to a log beside
+    ``monthly_weights``. Each user with a new purchase is then restated from all
+    of their totals, since a late purchase can move the base month. Users whose
+    index differs go to the log ``personal_index_changes`` with their whole new
+    index, a month they lost with a null value; nobody else's rows are written.
+
+    Every write is tagged by ``batch_id``, so running a batch again changes
+    nothing, also after a stop between two writes. Returns the batch's changes.
     """
-    if store.exists("personal_index") and not store.exists(SPEND_STATE):
-        raise RuntimeError(f"{store.root} has an index but no {SPEND_STATE}; rebuild it before refreshing")
     store.append_part(new_clean, "transactions_raw", batch_id)
     batch = store.read_parts("transactions_raw", schemas.TRANSACTIONS_RAW, only=[batch_id])
-    batch_spend = B.monthly_spend(T.categorize_with_bucket(T.positive_spend(batch), codes))
-    touched = batch_spend.select("cc_num").distinct()
-    if store.written_in_run("personal_index", batch_id):
-        return touched
-    if not store.written_in_run(SPEND_STATE, batch_id):
-        prior = store.read(SPEND_STATE) if store.exists(SPEND_STATE) else None
-        store.write(add_spend(prior, batch_spend), SPEND_STATE, run_id=batch_id)
-    totals = T.for_users(store.read(SPEND_STATE), touched)
-    fresh = I.personal_index(B.monthly_weights(totals), norm)
-    if store.exists("personal_index"):
-        merged = merge_users(store.read("personal_index"), touched, fresh)
-    else:
-        merged = fresh
-    store.write(merged, "personal_index", run_id=batch_id)
-    return touched
-
-
-def changed_users(old_index: DataFrame, new_index: DataFrame) -> DataFrame:
-    """Users with any index row added, removed or changed between two versions."""
-    o = old_index.select("cc_num", "month", F.col("personal_cpi").alias("_old"))
-    n = new_index.select("cc_num", "month", F.col("personal_cpi").alias("_new"))
-    both = o.join(n, ["cc_num", "month"], "full")
-    return both.where(~F.col("_old").eqNullSafe(F.col("_new"))).select("cc_num").distinct()
-
-
-def refresh_forecasts(store: TableStore, old_index: DataFrame, new_index: DataFrame) -> DataFrame:
-    """Replace the stored forecasts of users whose index changed; returns those users.
-
-    Changed users still in the index get 12 new rows from their new series;
-    changed users that lost every index row lose their forecasts; everyone
-    else keeps their stored rows exactly as they were.
+    store.append_part(T.categorize(T.positive_spend(batch), codes), "transactions", batch_id)
+    added = B.monthly_spend(T.categorize_with_bucket(T.positive_spend(batch), codes))
+    if not store.has_part(SPEND_LOG, batch_id):
+        before = current_spend(store)
+        groups = added.select(*SPEND_GROUP)
+        met = reduce(lambda a, b: a & b, (before[c].eqNullSafe(groups[c]) for c in SPEND_GROUP))
+        totals = before.join(groups, met, "left_semi").unionByName(added).groupBy(*SPEND_GROUP).agg(F.sum("spend").alias("spend"))
+        store.append_part(totals, SPEND_LOG, batch_id)
+    if not store.has_part(INDEX_LOG, batch_id):
+        touched = store.read_parts(SPEND_LOG, only=[batch_id]).select("cc_num").distinct()
+        fresh = I.personal_index(B.monthly_weights(T.for_users(current_spend(store), touched)), norm)
+        store.append_part(changes(T.for_users(current_index(store), touched), fresh, ("cc_num", "month")), INDEX_LOG, batch_id)
+        if len(store.parts_since(INDEX_LOG, "personal_index")) >= snapshot_every:
+            write_snapshot(store)
+    return store.read_parts(INDEX_LOG, only=[batch_id])
+
+
+def refresh_forecasts(store: TableStore, changed: DataFrame, batch_id: str) -> None:
+    """Forecast the users of ``changed``, the logged changes of their index, anew.
+
+    Users that lost every index row lose their forecasts. Everyone else keeps
+    theirs, which are not written again.
     """
-    changed = changed_users(old_index, new_index)
-    fresh = FC.forecast_all_users(T.for_users(new_index, changed))
-    if store.exists("personal_forecast"):
-        merged = merge_users(store.read("personal_forecast"), changed, fresh)
-    else:
-        merged = fresh
-    store.write(merged, "personal_forecast")
-    return changed
+    if not store.has_part(FORECAST_LOG, batch_id):
+        users = changed.select("cc_num").distinct()
+        fresh = FC.forecast_all_users(T.for_users(current_index(store), users))
+        store.append_part(changes(T.for_users(current_forecast(store), users), fresh, ("cc_num", "month")), FORECAST_LOG, batch_id)
 
 
 def _split_by_landing(spark: SparkSession, folder: str, cutoff: str) -> tuple[DataFrame, DataFrame]:
@@ -236,29 +274,56 @@ def normalized_prices(spark: SparkSession, folder: str) -> DataFrame:
     return P.normalize_cpi(P.load_prices(flat, inputs.series_buckets(spark, folder)))
 
 
+def store_start(store: TableStore, clean: DataFrame, codes: DataFrame, norm: DataFrame) -> None:
+    """Store whole tables for cleaned transactions, as the state that refreshes start from."""
+    store.write(clean, "transactions_raw")
+    store.write(T.categorize(T.positive_spend(store.read("transactions_raw")), codes), "transactions")
+    store.write(common.weights_from_clean(store.read("transactions_raw"), codes), "monthly_weights")
+    store.write(I.personal_index(store.read("monthly_weights"), norm), "personal_index")
+
+
 def refresh_index_incremental(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Load rows landed before ``cutoff``, then refresh with the rest, restating only touched users."""
+    """Store the index of rows landed before ``cutoff``, then refresh it with the rest."""
     store = TableStore(spark, run_folder(spark, "refresh_index_incremental"))
     codes = inputs.category_codes(spark, folder)
     norm = store_prices(store, normalized_prices(spark, folder))
     before, after = _split_by_landing(spark, folder, cutoff)
-    refresh_index(store, before, codes, norm, INITIAL_BATCH)
+    store_start(store, before, codes, norm)
     refresh_index(store, after, codes, norm, REFRESH_BATCH)
-    return store.read("personal_index")
+    return current_index(store)
 
 
 def refresh_forecast_incremental(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
-    """Forecast the index of rows landed before ``cutoff``, then refresh only users whose index changed."""
+    """Forecast the index of rows landed before ``cutoff``, then only the users whose index the rest changes."""
     store = TableStore(spark, run_folder(spark, "refresh_forecast_incremental"))
     codes = inputs.category_codes(spark, folder)
     norm = store_prices(store, normalized_prices(spark, folder))
     before, after = _split_by_landing(spark, folder, cutoff)
-    refresh_index(store, before, codes, norm, INITIAL_BATCH)
-    old_index = store.read("personal_index")
-    store.write(FC.forecast_all_users(old_index), "personal_forecast")
-    refresh_index(store, after, codes, norm, REFRESH_BATCH)
-    refresh_forecasts(store, old_index, store.read("personal_index"))
-    return store.read("personal_forecast")
+    store_start(store, before, codes, norm)
+    store.write(FC.forecast_all_users(store.read("personal_index")), "personal_forecast")
+    refresh_forecasts(store, refresh_index(store, after, codes, norm, REFRESH_BATCH), REFRESH_BATCH)
+    return current_forecast(store)
+
+
+def personal_index_changes(spark: SparkSession, folder: str, start: str = DEFAULT_CUTOFF) -> DataFrame:
+    """The log of quarterly refreshes that follow an index of the rows landed before ``start``.
+
+    For each refresh, named by its quarter's first day, and each user whose index
+    it changed: the whole new index, and null for months that are gone.
+    """
+    store = TableStore(spark, run_folder(spark, "personal_index_changes"))
+    codes = inputs.category_codes(spark, folder)
+    norm = store_prices(store, normalized_prices(spark, folder))
+    before, _ = _split_by_landing(spark, folder, start)
+    store_start(store, before, codes, norm)
+    landed = inputs.card_transactions(spark, folder).where(F.col("landed_at") >= F.lit(start).cast("timestamp_ntz"))
+    quarter = F.trunc("landed_at", "quarter")
+    log = []
+    for day in sorted(row[0] for row in landed.select(quarter).distinct().collect()):
+        new = T.clean_transactions(T.raw_text(landed.where(quarter == F.lit(day))))
+        log.append(refresh_index(store, new, codes, norm, day.isoformat()).withColumn("refresh", F.lit(day)))
+    empty = spark.createDataFrame([], INDEX).withColumn("refresh", F.lit(None).cast("date"))
+    return reduce(DataFrame.unionByName, log, empty).select("refresh", "cc_num", "month", "personal_cpi")
 
 
 def store_prices(store: TableStore, norm: DataFrame) -> DataFrame:

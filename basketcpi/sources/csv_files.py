@@ -24,7 +24,7 @@ def _header(spark: SparkSession, path: str) -> tuple[str, ...]:
     """Column names in the first line of a file, compressed or not."""
     jvm = spark._jvm
     conf = spark._jsc.hadoopConfiguration()
-    jpath = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(path))
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
     stream = jpath.getFileSystem(conf).open(jpath)
     codec = jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(conf).getCodec(jpath)
     reader = jvm.java.io.BufferedReader(
@@ -48,7 +48,9 @@ def read_transactions_csv(spark: SparkSession, paths: str | Iterable[str], multi
     """
     files = spark.read.text([paths] if isinstance(paths, str) else list(paths)).inputFiles()
     by_header = defaultdict(list)
-    for path in files:
+    for uri in files:
+        # Spark lists files as encoded URIs but takes plain paths.
+        path = spark._jvm.org.apache.hadoop.fs.Path(spark._jvm.java.net.URI(uri)).toString()
         by_header[_header(spark, path)].append(path)
     by_header.pop((), None)
     parts = []

@@ -17,12 +17,16 @@ class RejectedPayloads(RuntimeError):
 def decode_payloads(responses: DataFrame, body: str = "body") -> DataFrame:
     """Add ``accepted``, ``series`` and ``status`` to every response row.
 
-    A response is accepted when its body is valid JSON with a list at
+    A response is accepted when its whole body is one valid JSON value with a list at
     ``Results.series``; an empty list is still accepted. Each entry of the list
     is decoded on its own, so a malformed one costs only itself. ``status`` is
     the top-level status text, whatever else the body holds.
     """
-    json = F.try_parse_json(F.col(body))
+    # Parsing stops where a value ends. What follows it can close an array or an
+    # object around it too early, or go on with another item, but not both.
+    alone = (F.try_parse_json(F.concat(F.lit("["), body, F.lit("]"))).isNotNull()
+             & F.try_parse_json(F.concat(F.lit('{"body":'), body, F.lit("}"))).isNotNull())
+    json = F.when(alone, F.try_parse_json(F.col(body)))
     series = F.try_variant_get(json, "$.Results.series", "array<variant>")
     return responses.withColumns({
         "series": series, "accepted": series.isNotNull(), "status": F.try_variant_get(json, "$.status", "string")

@@ -7,6 +7,9 @@ so a reader that takes the newest version carrying ``_SUCCESS`` never sees a
 half-written table, and a write stopped part-way is simply never read. A rerun
 writes a new version instead of appending, so nothing is duplicated.
 
+Parts can be appended to a table between versions. Readers see the newest
+complete version and every part written after it.
+
 Superseded versions are left in place for readers that already hold them; they
 are removed by whatever retention job owns the storage root.
 """
@@ -24,6 +27,11 @@ _VERSION_PREFIX = "v="
 _PART_PREFIX = "part="
 
 
+def _token(leaf: str) -> str:
+    """The part of a folder's name that tells when it was written."""
+    return leaf.rpartition(".")[2].rpartition("=")[2]
+
+
 def new_token() -> str:
     """Version token that sorts after every token made before it."""
     return f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
@@ -53,7 +61,7 @@ class TableStore:
             if status.isDirectory() and leaf.startswith(prefix):
                 if fs.exists(self.spark._jvm.org.apache.hadoop.fs.Path(status.getPath(), _SUCCESS)):
                     found.append(leaf)
-        return sorted(found, key=lambda leaf: (leaf.rpartition(".")[2].removeprefix(prefix), leaf))
+        return sorted(found, key=lambda leaf: (_token(leaf), leaf))
 
     # A folder's token tells when it was written; run ids only recognise finished work.
     def _versions(self, name: str) -> list[str]:
@@ -89,9 +97,14 @@ class TableStore:
         writer.parquet(path)
         return path
 
+    def path_in_run(self, name: str, run_id: str) -> str | None:
+        """Folder of the complete version of ``name`` that run ``run_id`` wrote, or None."""
+        found = self._complete_dirs(name, f"{_VERSION_PREFIX}{run_id}.")
+        return f"{self.root}/{name}/{found[-1]}" if found else None
+
     def written_in_run(self, name: str, run_id: str) -> bool:
         """Whether a complete version of ``name`` was written by run ``run_id``."""
-        return bool(self._complete_dirs(name, f"{_VERSION_PREFIX}{run_id}."))
+        return self.path_in_run(name, run_id) is not None
 
     def latest_run_id(self, name: str) -> str | None:
         """Run id that tagged the newest complete version of ``name``, or None."""
@@ -105,6 +118,10 @@ class TableStore:
         """Ids of the complete parts of the append-only table ``name``, sorted."""
         return sorted({leaf[len(_PART_PREFIX):].rsplit(".", 1)[0] for leaf in self._complete_dirs(name, _PART_PREFIX)})
 
+    def has_part(self, name: str, part_id: str) -> bool:
+        """Whether part ``part_id`` of table ``name`` is complete."""
+        return bool(self._complete_dirs(name, f"{_PART_PREFIX}{part_id}."))
+
     def append_part(self, df: DataFrame, name: str, part_id: str) -> bool:
         """Add the rows of ``df`` to the append-only table ``name`` as part ``part_id``.
 
@@ -112,7 +129,7 @@ class TableStore:
         so a replayed batch is never added twice. A part left incomplete by a
         stopped write is ignored by readers and written again.
         """
-        if self._complete_dirs(name, f"{_PART_PREFIX}{part_id}."):
+        if self.has_part(name, part_id):
             return False
         df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{_PART_PREFIX}{part_id}.{new_token()}")
         return True
@@ -135,12 +152,22 @@ class TableStore:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
 
+    def parts_since(self, log: str, name: str) -> list[str]:
+        """Folders of the parts of ``log`` written after the newest version of table ``name``, oldest first."""
+        versions = self._versions(name)
+        since = _token(versions[-1]) if versions else ""
+        first: dict[str, str] = {}
+        for leaf in self._complete_dirs(log, _PART_PREFIX):
+            first.setdefault(leaf.rpartition(".")[0], leaf)
+        return [f"{self.root}/{log}/{leaf}" for leaf in first.values() if _token(leaf) > since]
+
     def read(self, name: str) -> DataFrame:
-        """The newest complete version of table ``name``."""
+        """The newest complete version of table ``name`` with the parts appended to it since."""
         path = self.path_of(name)
-        if path is None:
+        paths = [*([path] if path else []), *self.parts_since(name, name)]
+        if not paths:
             raise FileNotFoundError(f"table {name!r} has no complete version under {self.root}")
-        return self.spark.read.parquet(path)
+        return self.spark.read.parquet(*paths)
 
     def register_views(self, names: Iterable[str]) -> None:
         """Expose tables to SQL by name, replacing earlier definitions."""

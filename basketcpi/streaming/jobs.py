@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import date
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -144,6 +146,59 @@ def maintain_monthly_spend(
     return _start(writer, checkpoint_dir, available_now, processing_time)
 
 
+# Spend by landing quarter, one part per micro-batch, and the log of changes made from it.
+SPEND_BY_LANDING = "spend_by_landing"
+QUARTERLY_CHANGES = "quarterly_spend_changes"
+
+
+def collect_spend_by_landing(
+    stream: DataFrame,
+    codes: DataFrame,
+    store: TableStore,
+    checkpoint_dir: str,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Add up landed purchases per spend group and calendar quarter of landing.
+
+    Each micro-batch appends its own sums once, whatever files it happens to
+    hold; since sums add up, neither the files' layout nor a stop matters.
+    """
+    claim_table(store, SPEND_BY_LANDING, checkpoint_dir)
+    clean = T.clean_transactions(T.raw_text(stream, "landed_at"), "landed_at")
+    purchases = T.categorize_with_bucket(T.positive_spend(clean, "landed_at"), codes, "landed_at")
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        sums = batch.groupBy(
+            F.trunc("landed_at", "quarter").alias("batch"), "cc_num", month_of("date").alias("month"),
+            F.col("bucket").alias("category"), "detail_category",
+        ).agg(F.sum("spend").alias("spend"))
+        store.append_part(sums, SPEND_BY_LANDING, _batch_tag(batch_id))
+
+    return _start(purchases.writeStream.foreachBatch(commit), checkpoint_dir, available_now, processing_time)
+
+
+def log_spend_changes(store: TableStore, before: date | None = None) -> DataFrame:
+    """Append the changes of quarters not logged yet to the log, and return the whole log.
+
+    A row holds a group's new total at the end of a quarter in which it gained a
+    purchase. Only quarters that began ``before`` a date are logged, all by
+    default. A quarter's files must have landed by then: what comes later for a
+    logged quarter counts in the totals of later ones only.
+    """
+    sums = store.read(SPEND_BY_LANDING).groupBy("batch", *SPEND_GROUP).agg(F.sum("spend").alias("spend"))
+    total = F.sum("spend").over(Window.partitionBy(*SPEND_GROUP).orderBy("batch"))
+    changes = sums.withColumn("spend", total).select("batch", *SPEND_GROUP, "spend")
+    new = F.lit(True)
+    if logged := store.part_ids(QUARTERLY_CHANGES):
+        new &= F.col("batch") > F.lit(logged[-1]).cast("date")
+    if before is not None:
+        new &= F.col("batch") < F.lit(before)
+    if (last := sums.where(new).agg(F.max("batch")).first()[0]) is not None:
+        store.append_part(changes.where(new), QUARTERLY_CHANGES, last.isoformat())
+    return store.read_parts(QUARTERLY_CHANGES, changes.schema)
+
+
 def maintain_personal_index(
     stream: DataFrame,
     codes: DataFrame,
@@ -155,10 +210,9 @@ def maintain_personal_index(
 ) -> StreamingQuery:
     """Keep ``personal_index`` current as transactions land.
 
-    Each micro-batch is appended to the stored ``transactions_raw`` (once per
-    batch id, so replays add nothing), and every user with a new purchase is
-    restated in full from all of their stored rows, since a late purchase can
-    move their base month and so change every month of their index.
+    Each micro-batch is one refresh (see :func:`basketcpi.plans.refresh.refresh_index`),
+    logged once per batch id, so replays add nothing. Read the table with
+    :func:`basketcpi.plans.refresh.current_index`.
     """
     claim_table(store, "personal_index", checkpoint_dir)
     cleaned = T.clean_transactions(T.raw_text(stream))

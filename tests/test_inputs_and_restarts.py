@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcpi.functions import is_decimal_text, is_purchase_time
+from basketcpi.operators import baskets as B
 from basketcpi.operators import reports
 from basketcpi.plans import dashboard, refresh
 from basketcpi.sources import inputs
@@ -73,13 +74,15 @@ def test_a_malformed_series_costs_only_itself(spark):
         json.dumps({"status": "odd", "Results": []}),
         "{'status': 'single quotes'}",
         '{"status": "cut',
+        *(json.dumps({"Results": {"series": [good]}}) + after for after in (" junk", "] junk", "} junk", ", 5", ', "b": 5')),
+        json.dumps({"Results": {"series": [good]}}) + " \n",
     ]
     responses = spark.createDataFrame(list(enumerate(bodies)), "response_id bigint, body string").withColumn(
         "fetched_at", F.lit("2024-01-01").cast("timestamp_ntz")
     )
-    assert [tuple(r) for r in flatten_cpi_payloads(responses).collect()] == [(0, "A", "2019", "M01", "1.5")]
+    assert [tuple(r) for r in flatten_cpi_payloads(responses).collect()] == [(i, "A", "2019", "M01", "1.5") for i in (0, 10)]
     rejected = {r["response_id"]: r["status"] for r in rejected_cpi_payloads(responses).collect()}
-    assert rejected == {1: "refused", 2: "odd", 3: None, 4: None}
+    assert rejected == {1: "refused", 2: "odd", **dict.fromkeys(range(3, 10))}
 
 
 def test_refresh_after_a_rebuild_covers_all_rows(spark, tmp_path, sf001):
@@ -98,8 +101,13 @@ def test_refresh_after_a_rebuild_covers_all_rows(spark, tmp_path, sf001):
     # The id of a stream's first batch sorts before any rebuild's.
     refresh.refresh_index(store, newer, inputs.category_codes(spark, sf001), norm, "000000000000")
     whole = dashboard.common.index(spark, sf001)
-    got = store.read("personal_index")
+    got = refresh.current_index(store)
     assert got.exceptAll(whole.select(*got.columns)).isEmpty() and whole.select(*got.columns).exceptAll(got).isEmpty()
+    assert store.read("transactions_raw").count() == dashboard.common.cleaned(spark, sf001).count()
+    assert store.read("transactions").count() == dashboard.common.categorized(spark, sf001).count()
+    weights = dashboard.common.weights(spark, sf001)
+    assert refresh.current_table(store, "monthly_weights").count() == weights.count()
+    assert refresh.current_table(store, "base_weights").count() == B.base_weights(weights).count()
 
 
 def test_a_table_keeps_its_checkpoint(spark, tmp_path):

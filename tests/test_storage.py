@@ -4,8 +4,6 @@ import csv
 import os
 import tempfile
 
-from basketcpi.operators import baskets as B
-from basketcpi.operators import transactions as T
 from basketcpi.plans import refresh as RF
 from basketcpi.sources import inputs
 from basketcpi.sources.csv_files import read_transactions_csv
@@ -59,7 +57,7 @@ def test_csv_columns_bound_by_each_files_header(spark):
               ["trans_date_trans_time", "category", "amt", "merchant", "cc_num", "extra"]]
     paths = []
     for i, order in enumerate(orders):
-        path = os.path.join(folder, f"f{i}.csv")
+        path = os.path.join(folder, f"f {i} 100%.csv")
         with open(path, "w", newline="") as fh:
             writer = csv.DictWriter(fh, fieldnames=order, extrasaction="ignore", restval="x")
             writer.writeheader()
@@ -83,20 +81,21 @@ def test_incremental_refresh_is_idempotent_and_resumes_between_writes(spark):
     before, after = RF._split_by_landing(spark, folder, RF.DEFAULT_CUTOFF)
 
     clean = TableStore(spark, tempfile.mkdtemp(prefix="clean-"))
-    RF.refresh_index(clean, before, codes, norm, RF.INITIAL_BATCH)
-    RF.refresh_index(clean, after, codes, norm, RF.REFRESH_BATCH)
-    expected = _index_rows(clean.read("personal_index"))
+    RF.refresh_index(clean, before, codes, norm, "first")
+    RF.refresh_index(clean, after, codes, norm, "second")
+    expected = _index_rows(RF.current_index(clean))
     # Running the same batch again changes nothing.
-    RF.refresh_index(clean, after, codes, norm, RF.REFRESH_BATCH)
-    assert _index_rows(clean.read("personal_index")) == expected
+    RF.refresh_index(clean, after, codes, norm, "second")
+    assert _index_rows(RF.current_index(clean)) == expected
+    assert clean.read("transactions_raw").count() == before.count() + after.count()
 
-    # A run stopped after the spend totals were written, before the index was.
+    # A run stopped after the batch's spend totals were logged, before the index was.
     stopped = TableStore(spark, tempfile.mkdtemp(prefix="stopped-"))
-    RF.refresh_index(stopped, before, codes, norm, RF.INITIAL_BATCH)
-    stopped.append_part(after, "transactions_raw", RF.REFRESH_BATCH)
-    batch_spend = B.monthly_spend(T.categorize_with_bucket(T.positive_spend(after), codes))
-    stopped.write(RF.add_spend(stopped.read(RF.SPEND_STATE), batch_spend), RF.SPEND_STATE, run_id=RF.REFRESH_BATCH)
-    RF.refresh_index(stopped, after, codes, norm, RF.REFRESH_BATCH)
-    got = _index_rows(stopped.read("personal_index"))
+    RF.refresh_index(stopped, before, codes, norm, "first")
+    stopped.append_part(after, "transactions_raw", "second")
+    stopped.append_part(clean.read_parts(RF.SPEND_LOG, only=["second"]), RF.SPEND_LOG, "second")
+    RF.refresh_index(stopped, after, codes, norm, "second", snapshot_every=2)
+    assert stopped.exists("personal_index") and not clean.exists("personal_index")
+    got = _index_rows(RF.current_index(stopped))
     assert [(c, m) for c, m, _ in got] == [(c, m) for c, m, _ in expected]
     assert all(abs(a[2] - b[2]) < 1e-9 for a, b in zip(got, expected))

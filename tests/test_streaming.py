@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketcpi.plans import common
-from basketcpi.plans.refresh import normalized_prices, store_prices
+from basketcpi.plans.refresh import current_index, normalized_prices, store_prices
 from basketcpi.sources import inputs
 from basketcpi.sources.storage import TableStore
 from basketcpi.streaming import (
@@ -80,6 +80,6 @@ def test_personal_index_equals_batch(spark, folder):
     codes = inputs.category_codes(spark, folder)
     norm = store_prices(store, normalized_prices(spark, folder))
     run_in_steps(spark, folder, lambda s: maintain_personal_index(s, codes, norm, store, os.path.join(work, "ckpt")))
-    got, expected = store.read("personal_index"), common.index(spark, folder)
+    got, expected = current_index(store), common.index(spark, folder)
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0
