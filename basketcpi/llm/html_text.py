@@ -20,7 +20,7 @@ import functools
 import html
 import json
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from difflib import SequenceMatcher
 
 import pandas as pd
@@ -183,10 +183,36 @@ def is_other(region: str) -> bool:
     ) and name not in ("html", "body", *MAIN_TAGS)
 
 
+def open_paths(paths: Iterable[tuple[str, ...]]) -> set[tuple[str, ...]]:
+    """The region paths that are no other content.
+
+    An article inside an article is other content if its class says so, such as a
+    reader's comment. Where a layout would shut out every article and main region,
+    what wraps them is taken for mere layout.
+    """
+    paths = set(paths)
+
+    def start(path: tuple[str, ...]) -> int | None:
+        return next((i for i, r in enumerate(path) if _words(r)[0] in MAIN_TAGS), None)
+
+    def nested_other(path: tuple[str, ...]) -> bool:
+        articles = [words for name, words in map(_words, path) if name == "article"]
+        return any(not OTHER_WORDS.isdisjoint(words) for words in articles[1:])
+
+    own = {path for path in paths if not any(map(is_other, path)) and not nested_other(path)}
+    if all(start(path) is None for path in own):
+        own |= {
+            path for path in paths
+            if (i := start(path)) is not None and not any(map(is_other, path[i:])) and not nested_other(path)
+        }
+    return own
+
+
 def main_regions(nodes: list[list]) -> list[list[str]]:
     """The region tokens of a layout that hold main text, by kind, the best kind first."""
     regions = _regions([node[0] for node in nodes])
-    held = {r for node, path in zip(nodes, regions, strict=True) if node[0] == TEXT and not any(map(is_other, path)) for r in path}
+    own = open_paths(regions)
+    held = {r for node, path in zip(nodes, regions, strict=True) if node[0] == TEXT and path in own for r in path}
     kinds = (
         lambda name, words: name == "article",
         lambda name, words: name == "main" or "role=main" in words,
@@ -203,7 +229,7 @@ def read_page(page: str, main: list[list[str]]) -> list[str]:
     """
     parts = list(tokens(page))
     paths = _regions([t for t, _ in parts])
-    own = {path for path in set(paths) if not any(map(is_other, path))}
+    own = open_paths(paths)
     written = {path for (token, text), path in zip(parts, paths, strict=True) if token == TEXT and path in own and text.strip()}
     inside = ({path for path in where if not set(kind).isdisjoint(path)} for where in (written, own) for kind in main)
     read = next(filter(None, inside), own)

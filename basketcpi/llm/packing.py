@@ -48,12 +48,12 @@ class WordTokenizer:
     and is left to the tokenizer.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, special_as_text: bool = False):
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = special_as_text
         self.forget()
 
     def forget(self) -> None:
@@ -81,22 +81,26 @@ class WordTokenizer:
 
 
 @functools.cache
-def _tokenizer(path: str) -> WordTokenizer:
+def _tokenizer(path: str, special_as_text: bool) -> WordTokenizer:
     """One tokenizer for each worker process."""
-    return WordTokenizer(path)
+    return WordTokenizer(path, special_as_text)
 
 
-def token_pieces(docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_path: str, max_tokens: int = MAX_TOKENS, end_id: int = END_ID, special_as_text: bool = False
+) -> DataFrame:
     """``doc_id, piece, start, length, ids_crc32``: every document's ids cut to sequence length.
 
     A document's ids are its text's and then ``end_id``. Only longer ones are
     cut, into full pieces and a last one that may be shorter. A null text is an
-    empty one; repeated rows and null ids each keep their own pieces.
+    empty one; repeated rows and null ids each keep their own pieces. A text's
+    own control strings, such as an end mark, get the tokenizer's special ids, or
+    those of plain text with ``special_as_text``.
     """
     end = np.array([end_id], "<u4")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _tokenizer(tokenizer_path)
+        tokenizer = _tokenizer(tokenizer_path, special_as_text)
         for batch in batches:
             for a in range(0, batch.num_rows, SLICE_ROWS):
                 part = batch.slice(a, SLICE_ROWS)

@@ -247,7 +247,10 @@ def similarity_classes(docs: DataFrame) -> DataFrame:
 
 
 def one_of_each_class(docs: DataFrame) -> DataFrame:
-    """``docs`` without those that have a similar document with a smaller id.
+    """The document with the smallest id of each class of :func:`similarity_classes`.
+
+    A class joins documents over chains of links, so one that goes may resemble
+    the one that stays only over others that go with it.
 
     Rows equal in id and text are one document. Rows without an id stay.
     """

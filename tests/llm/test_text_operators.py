@@ -204,3 +204,31 @@ def test_toxicity_on_held_out_texts():
     assert np.mean((scores >= 0.5) == [y for _, y in rows[400:]]) > 0.95
     assert 0 <= toxicity.score_texts(net, [""])[0] <= 1
     assert toxicity.score_texts(toxicity.fit([], []), ["x"])[0] < 0.5
+
+
+def test_wrappers_named_like_sidebars_keep_their_article(spark):
+    # Made-up pages: class names that also occur on boilerplate, and a reader's comment inside the article.
+    pages = [
+        '<body><div class="content-sidebar-wrap"><article><p>Kept one</p></article></div></body>',
+        '<body><div class="has-sidebar"><main><p>Kept two</p></main></div><div class="sidebar"><p>Links</p></div></body>',
+        '<body><article><p>Kept three</p><article class="comment"><p>First!</p></article></article></body>',
+        None,
+    ]
+    rows = [(i, f"http://{i}.example/", p) for i, p in enumerate(pages)]
+    found = html_text.main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string")).collect()
+    assert {r["page_id"]: list(r["blocks"]) for r in found} == {0: ["Kept one"], 1: ["Kept two"], 2: ["Kept three"], 3: []}
+
+
+def test_control_strings_of_a_text(spark):
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made up for the test: a text that holds a tokenizer's end mark.
+    text = "one <|endoftext|> two<|endoftext|>"
+    docs = spark.createDataFrame([(1, text), (2, None)], "doc_id bigint, text string")
+    for as_text in (False, True):
+        tokenizer = Tokenizer.from_file(path)
+        tokenizer.encode_special_tokens = as_text
+        n = len(tokenizer.encode(text, add_special_tokens=False).ids)
+        rows = packing.token_pieces(docs, path, special_as_text=as_text).collect()
+        assert {r["doc_id"]: r["length"] for r in rows} == {1: n + 1, 2: 1}
