@@ -37,7 +37,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Where each piece of a document lies in the training sequences."""
-    return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json")))
+    return packing.pack(packing.token_pieces(docs, tokenizer_file("word_bpe_49k.json"), special_as_text=True))
 
 
 def _counted(docs: DataFrame) -> DataFrame:
