@@ -95,8 +95,16 @@ def residuals(w: np.ndarray, m: np.ndarray, phi, theta, stheta, with_grad: bool
     return e, grads
 
 
+# Largest size of a coefficient. Beyond 1 the model has no stationary likelihood (phi), or a
+# twin within that is as likely (theta, Theta), and a short series' forecasts can explode.
+MAX_COEFFICIENT = 0.999
+
+
 def fit(y: np.ndarray, n: np.ndarray, max_iter: int = 60, tol: float = 1e-10):
-    """Estimate ``(phi, theta, Theta, sigma2, ok)`` for each series of the batch."""
+    """Estimate ``(phi, theta, Theta, sigma2, ok)`` for each series of the batch.
+
+    The search stays where the model is stationary and invertible.
+    """
     w, m = difference(y, n)
     batch = y.shape[0]
     params = np.zeros((batch, 3))
@@ -121,7 +129,7 @@ def fit(y: np.ndarray, n: np.ndarray, max_iter: int = 60, tol: float = 1e-10):
             # Pseudo-inverse: exact for regular systems and still defined when a
             # coefficient has no information (e.g. no lag-12 residual yet).
             step = -np.einsum("bij,bj->bi", np.linalg.pinv(system), np.where(ok_system[:, None], grad, 0.0))
-            trial = params + step
+            trial = np.clip(params + step, -MAX_COEFFICIENT, MAX_COEFFICIENT)
             e_new, _ = residuals(w, m, trial[:, 0], trial[:, 1], trial[:, 2])
             ss_new = time_sum(e_new * e_new)
             better = active & ok_system & np.isfinite(ss_new) & (ss_new < ss)

@@ -92,3 +92,14 @@ def test_overflowing_series_fails_alone():
     phi, theta, stheta, sigma2, ok = S.fit(y, n)
     assert ok[0] and ok[2] and not ok[1]
     assert phi[0] == phi[2]
+
+
+def test_short_series_do_not_explode():
+    # Made-up short series with a late jump, to which a growing model would fit best.
+    rng = np.random.default_rng(4)
+    series = [100 + rng.normal(size=n).cumsum() + np.where(np.arange(n) > n - 4, 2.0 ** np.arange(n) / 2.0 ** (n - 4), 0) for n in range(18, 40)]
+    y, n = S.pad(series)
+    phi, theta, stheta, sigma2, ok = S.fit(y, n)
+    mean, _, _ = S.forecast(y, n, phi, theta, stheta, sigma2, 12)
+    assert ok.all() and (np.abs([phi, theta, stheta]) < 1).all()
+    assert np.abs(mean - 100).max() < 500
