@@ -1,8 +1,9 @@
 """Personal data in text: fixed formats first, then identifiers found by their context.
 
 Four kinds have a fixed format: e-mail addresses, IP addresses, payment cards
-and phone numbers. Their matches are the seed entities of a bootstrapped
-extraction. The words around a seed form lexical patterns; the patterns and the
+and phone numbers. Secrets, such as access tokens, have none; their seeds are
+mixed strings of letters and digits assigned to a name like ``token``. All these
+are the seed entities of a bootstrapped extraction. The words around a seed form lexical patterns; the patterns and the
 strings they surround make a bipartite graph, which Spark scores in turns:
 
 * a pattern is trusted for a kind by the share of its distinct instances that
@@ -23,12 +24,13 @@ import re
 from collections.abc import Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from basketcpi.llm.common import stored
 
-KINDS = ("email", "ip", "card", "phone")
+KINDS = ("email", "ip", "card", "phone", "secret")
+SECRET = KINDS.index("secret")
 
 # Patterns need this many distinct known instances, and this share of all
 # their instances, before they may discover anything.
@@ -51,6 +53,11 @@ DELIMITERS = frozenset(" \t\n\r\f\v,;:\"'<>()[]=")
 GROUPS = re.compile(
     r"(?<![^\s,;:\"'<>()\[\]=])\(?[0-9]++(?:[ ().-]{1,3}[0-9]++)+(?=\)?[.!?]*(?:[\s,;:\"'<>()\[\]=]|\Z))"
 )
+# A name and a sign that assign what follows, such as ``token = "``.
+ASSIGNED = re.compile(r"([A-Za-z][A-Za-z0-9_-]{0,40})[\"']?\s{0,4}[=:]\s{0,4}[\"']?\Z")
+SECRET_NAME = re.compile(r"(?:token|secret|password|passwd|api[_-]?key|access[_-]?key|private[_-]?key|credentials?)\Z", re.I)
+# Lengths from which a mixed string may be a secret, and from which its name alone proves it.
+SECRET_CHARS, SEED_CHARS = 8, 16
 WORD = re.compile(r"\S+")
 CONTEXT_CHARS = 80
 
@@ -127,6 +134,27 @@ def _digits(text: str) -> int:
     return sum(c in "0123456789" for c in text)
 
 
+def _mixed(text: str, start: int, end: int) -> bool:
+    """Whether a span is long enough for a secret and holds letters; candidates hold a digit or an ``@``."""
+    return end - start >= SECRET_CHARS and any(c.isalpha() for c in text[start:end])
+
+
+def _assigned_to(text: str, start: int) -> str | None:
+    """The name that the string at ``start`` is assigned to, if any."""
+    if text[max(0, start - 6):start].rstrip("\"' \t\n")[-1:] not in ("=", ":"):
+        return None
+    match = ASSIGNED.search(text, max(0, start - CONTEXT_CHARS), start)
+    return match[1].lower() if match else None
+
+
+def _seed_kind(text: str, start: int, end: int) -> int | None:
+    """``SECRET`` for a credential-like string that its name proves to be one."""
+    if end - start < SEED_CHARS or not _mixed(text, start, end) or "@" in text[start:end]:
+        return None
+    name = _assigned_to(text, start)
+    return SECRET if name and SECRET_NAME.search(name) else None
+
+
 def _candidates(text: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, bool]]:
     """``(start, end, whole)`` of what may be an identifier and overlaps no ``base`` span.
 
@@ -151,12 +179,13 @@ def _candidates(text: str, base: list[tuple[int, int, int]]) -> Iterator[tuple[i
         while i < len(runs) and runs[i][1] <= s:
             i += 1
         inside = i < len(runs) and runs[i][0] < e
-        if (_digits(text[s:e]) >= 5 or "@" in text[s + 1:e - 1]) and not (inside and runs[i] == (s, e)):
+        likely = _digits(text[s:e]) >= 5 or "@" in text[s + 1:e - 1] or (_mixed(text, s, e) and _assigned_to(text, s))
+        if likely and not (inside and runs[i] == (s, e)):
             yield s, e, not inside
 
 
 def _patterns(text: str, start: int, end: int) -> list[str]:
-    """Lexical patterns around a span: two words before it, and one on either side."""
+    """Lexical patterns around a span: two words before it, one on either side, and the name it is assigned to."""
     before = [re.sub(r"\d", "0", w.lower()) for w in WORD.findall(text[max(0, start - CONTEXT_CHARS):start])[-2:]]
     after = WORD.search(text, end, end + CONTEXT_CHARS)
     out = []
@@ -164,6 +193,8 @@ def _patterns(text: str, start: int, end: int) -> list[str]:
         out.append(f"{before[0]} {before[1]} _")
     if before and after:
         out.append(f"{before[-1]} _ {re.sub(r'[0-9]', '0', after.group().lower())}")
+    if name := _assigned_to(text, start):
+        out.append(f"{name} = _")
     return out
 
 
@@ -174,7 +205,8 @@ def _scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             base = fixed_format_spans(text)
             mentions = [(k, s, e, text[s:e].lower(), _patterns(text, s, e)) for k, s, e in base]
             mentions += [
-                (None, s, e, text[s:e].lower(), _patterns(text, s, e) if whole else []) for s, e, whole in _candidates(text, base)
+                (_seed_kind(text, s, e), s, e, text[s:e].lower(), _patterns(text, s, e) if whole else [])
+                for s, e, whole in _candidates(text, base)
             ]
             listed = ",".join(f"{KINDS[k]}:{s}:{e}" for k, s, e in base)
             rows.append((doc_id, base, mentions, hashlib.sha256(listed.encode()).hexdigest()))
@@ -223,6 +255,11 @@ def discover(mentions: DataFrame, turns: int = TURNS) -> DataFrame:
     return exact.unionByName(found.join(exact, "instance", "left_anti"))
 
 
+def _beyond_base() -> Column:
+    """Mentions that no fixed format finds."""
+    return F.col("kind").isNull() | (F.col("kind") == SECRET)
+
+
 def _outermost(spans: pd.Series) -> pd.Series:
     """Each row's spans in order, without those that lie in another."""
     out = []
@@ -241,7 +278,7 @@ def find_identifiers(docs: DataFrame, turns: int = TURNS) -> DataFrame:
 
     ``base`` and ``found`` are arrays of ``(kind, start, end)`` in code points
     with an exclusive end; ``kind`` indexes :data:`KINDS`. ``found`` holds what
-    only the context or another mention gave away and never overlaps ``base``. A null text is an
+    only the context or another mention gave away, secrets included, and never overlaps ``base``. A null text is an
     empty one. Repeated rows and repeated or null ids each keep their own row;
     other columns are ignored.
     """
@@ -251,7 +288,7 @@ def find_identifiers(docs: DataFrame, turns: int = TURNS) -> DataFrame:
     )
     mentions = scanned.select("row", F.explode("mentions").alias("m")).select("row", "m.*")
     found = (
-        mentions.where("kind is null").drop("kind", "patterns")
+        mentions.where(_beyond_base()).drop("kind", "patterns")
         .join(discover(mentions, turns).select("instance", "kind"), "instance")
         .groupBy("row").agg(F.collect_list(F.struct("kind", "start", "end")).alias("found"))
         .withColumn("found", F.pandas_udf(_outermost, SPANS)("found"))
@@ -268,25 +305,29 @@ def mask_identifiers(docs: DataFrame) -> DataFrame:
 
     Fixed-format matches are replaced in place, in one pass without a shuffle of
     texts; strings that context or another mention gave away are replaced wherever the
-    accepted string stands as a whole token. All rows and columns stay.
+    accepted string stands as a whole token. All rows and columns stay, whatever the
+    columns are called, and rows without an id are masked like others. A null text stays null.
     """
+    # What is found depends on the text alone, so rows that share this key share their findings.
+    key = F.xxhash64(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")))
     scanned = stored(
-        docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
+        docs.select(key.alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
         .mapInPandas(_scan, SCHEMA).select("doc_id", F.explode("mentions").alias("m")).select("doc_id", "m.*"),
         "pii-mask",
     )
     found = (
-        scanned.where("kind is null").join(discover(scanned).select("instance", F.col("kind").alias("k")), "instance")
-        .groupBy("doc_id").agg(F.collect_set(F.struct("instance", F.col("k").alias("kind"))).alias("_found"))
+        scanned.where(_beyond_base()).join(discover(scanned).select("instance", F.col("kind").alias("k")), "instance")
+        .groupBy(F.col("doc_id").alias("key")).agg(F.collect_set(F.struct("instance", F.col("k").alias("kind"))).alias("found"))
     )
-    columns = docs.columns
-    joined = docs.join(found.withColumnRenamed("doc_id", "_key"), F.col("doc_id") == F.col("_key"), "left").drop("_key")
 
     def mask(texts: pd.Series, found: pd.Series) -> pd.Series:
         return pd.Series([_masked(t, f) for t, f in zip(texts, found, strict=True)], dtype=object)
 
-    masked = F.pandas_udf(mask, "string")("text", "_found")
-    return joined.withColumn("text", masked).select(*columns)
+    masked = F.pandas_udf(mask, "string")("doc.text", "found")
+    return (
+        docs.select(key.alias("key"), F.struct(*docs.columns).alias("doc")).join(found, "key", "left")
+        .select(*(masked.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in docs.columns))
+    )
 
 
 def _masked(text: str | None, found) -> str | None:

@@ -27,7 +27,7 @@ def tokenizer_file(name: str) -> str:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Where every document holds personal data; ``n_found`` counts what only its context gave away."""
+    """Where every document holds personal data or secrets; ``n_found`` counts what only its context gave away."""
     found = pii.find_identifiers(read_table(spark, folder, "documents"))
     kinds = F.array(*map(F.lit, pii.KINDS))
     listed = F.transform(
@@ -39,8 +39,9 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
         return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("bigint").alias(f"n_{pii.KINDS[kind]}")
 
     return found.select(
-        "doc_id", *map(count, range(len(pii.KINDS))), "base_sha256", F.array_join(listed, ",").alias("spans"),
+        "doc_id", *map(count, range(pii.SECRET)), "base_sha256", F.array_join(listed, ",").alias("spans"),
         F.size("found").cast("bigint").alias("n_found"),
+        F.size(F.filter("found", lambda s: s["kind"] == pii.SECRET)).cast("bigint").alias("n_secret"),
     )
 
 

@@ -48,6 +48,24 @@ def test_known_identifiers_are_found_where_their_format_fails(spark):
     assert masked == {0: "[card]", 1: "1234567890123456 [card] x", 2: "1234567890123456"}
 
 
+def test_secrets_are_found_by_their_names_and_contexts(spark):
+    # Made-up credentials. The session ids are proved by tokens that are known from elsewhere.
+    tokens = [f"{i:02d}ab34cd56ef{i * 7919:08x}" for i in range(12)]
+    rows = [(i, f'use token = "{t}" here') for i, t in enumerate(tokens)]
+    rows += [(20 + i, f"set sid: {t} now") for i, t in enumerate(tokens)]
+    rows += [(40, "so sid: x7y8z9w0q here"), (41, "commit 0a1b2c3d4e5f60718293a4b5c6d7e8f901234567"), (42, 'token = "of affection"'),
+             (None, f"again {tokens[3]}."), (None, "mail a@b.cd"), (43, None), (43, "")]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").selectExpr("*", "1 AS key", "2 AS found", "3 AS doc")
+    found = {r["doc_id"]: [tuple(x) for x in r["found"]] for r in pii.find_identifiers(docs.where("doc_id is not null")).collect()}
+    assert found[0] == [(pii.SECRET, 13, 33)] and found[20] == [(pii.SECRET, 9, 29)] and found[40] == [(pii.SECRET, 8, 17)]
+    assert not found[41] and not found[42]
+    masked = pii.mask_identifiers(docs)
+    assert masked.columns == docs.columns
+    got = sorted((r["text"] for r in masked.collect() if r["doc_id"] is None or r["doc_id"] in (0, 40, 43)), key=str)
+    assert got == sorted(["again [secret].", "mail [email]", 'use token = "[secret]" here', "so sid: [secret] here", None, ""], key=str)
+    assert pii.mask_identifiers(docs.limit(0)).count() == 0 == pii.find_identifiers(docs.limit(0)).count()
+
+
 def test_nearest_vectors_equal_brute_force(spark):
     rng = np.random.default_rng(2)
     data = rng.normal(size=(300, 6)).round(1)
