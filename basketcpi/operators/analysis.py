@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from basketcpi.functions import month_of, round_half_away
 from basketcpi.operators import baskets as B
 from basketcpi.operators import index as I
-from basketcpi.taxonomy import BUCKETS
+from basketcpi.taxonomy import BUCKET_COLUMNS, BUCKETS
 
 
 def yearly_prices(cpi_norm: DataFrame) -> DataFrame:
@@ -123,3 +123,81 @@ def index_revisions(first: DataFrame, latest: DataFrame) -> DataFrame:
     first = first.select("cc_num", "month", F.col("personal_cpi").alias("first_cpi"))
     both = first.join(latest.select("cc_num", "month", F.col("personal_cpi").alias("latest_cpi")), ["cc_num", "month"])
     return both.where("first_cpi <> latest_cpi").withColumn("revision", F.col("latest_cpi") - F.col("first_cpi"))
+
+
+def index_differences(published: DataFrame, repaired: DataFrame) -> DataFrame:
+    """User months in which two indexes differ or only one has a value."""
+    both = published.withColumnRenamed("personal_cpi", "published_cpi").join(
+        repaired.withColumnRenamed("personal_cpi", "repaired_cpi"), ["cc_num", "month"], "full"
+    )
+    return both.where(~F.col("published_cpi").eqNullSafe(F.col("repaired_cpi")))
+
+
+def latest_prices(cpi_norm: DataFrame, months: DataFrame) -> DataFrame:
+    """Each bucket's latest price up to every one of ``months``, one column per bucket, null before the first."""
+    wanted = months.select("month", F.explode(F.array(*map(F.lit, BUCKETS))).alias("category"), F.lit(None).cast("double").alias("cpi_index"))
+    past = Window.partitionBy("category").orderBy("month")
+    filled = wanted.unionByName(cpi_norm.select("month", "category", "cpi_index")).withColumn(
+        "cpi_index", F.last("cpi_index", ignorenulls=True).over(past)
+    )
+    return filled.groupBy("month").agg(*(
+        F.max(F.when(F.col("category") == bucket, F.col("cpi_index"))).alias(f"_price_{column}") for bucket, column in BUCKET_COLUMNS.items()
+    ))
+
+
+def chained_index(weights: DataFrame, cpi_norm: DataFrame, index: DataFrame) -> DataFrame:
+    """A user's price index whose basket follows their spending, beside ``index`` with its fixed basket.
+
+    It starts at 100. From one active month to the next, however far apart, it
+    moves by the buckets' price changes, weighted by the mean of the shares in
+    both months. Buckets that lack a price in either month are left out, and the
+    other weights are scaled up; with none left the index stays.
+    """
+    prices = latest_prices(cpi_norm, weights.select("month").distinct())
+    months = B.weights_pivot(weights, agg="sum", fill=0.0).join(prices, "month")
+    user = Window.partitionBy("cc_num").orderBy("month")
+    total, moved = F.lit(0.0), F.lit(0.0)
+    for column in BUCKET_COLUMNS.values():
+        now, then = F.col(f"_price_{column}"), F.lag(f"_price_{column}").over(user)
+        weight = F.when((now > 0) & (then > 0), (F.col(column) + F.lag(column).over(user)) / 2).otherwise(0.0)
+        total += weight
+        moved += F.when(weight > 0, weight * F.ln(now / then)).otherwise(0.0)
+    steps = months.select("cc_num", "month", F.coalesce(F.try_divide(moved, total), F.lit(0.0)).alias("_step"))
+    return steps.withColumn("chained_cpi", 100 * F.exp(F.sum("_step").over(user))).join(index, ["cc_num", "month"], "left").select(
+        "cc_num", "month", "chained_cpi", "personal_cpi"
+    )
+
+
+def late_spend_estimate(purchases: DataFrame, cutoff: str) -> DataFrame:
+    """What recent months' spending will come to once late files have landed, per bucket.
+
+    Only rows landed before ``cutoff``, the start of a month, are known. How much
+    spending grew from one age to the next in earlier months tells how much the
+    recent ones still lack. ``final_spend`` has all rows, to judge the estimate by.
+    Purchases are summed up by month and age first; what follows grows with the
+    calendar only.
+    """
+    at = F.lit(cutoff).cast("timestamp_ntz")
+
+    def months(later: Column, earlier: Column) -> Column:
+        return (F.year(later) - F.year(earlier)) * 12 + F.month(later) - F.month(earlier)
+
+    known = F.when(F.col("landed_at") < at, F.col("spend"))
+    sums = purchases.groupBy(
+        F.col("bucket").alias("category"), month_of("date").alias("month"), F.greatest(F.lit(0), months(F.col("landed_at"), F.col("date"))).alias("_age")
+    ).agg(F.sum(known).alias("_known"), F.sum("spend").alias("_all")).withColumn("_back", months(at, F.col("month"))).where("_back > 0")
+    # A month that lies ``_back`` months before the cutoff has been seen at all ages up to ``_back - 1``.
+    seen = sums.where(F.col("_known").isNotNull() & (F.col("_age") < F.col("_back")) & (F.col("_back") > 1)).select(
+        "category", "_age", "_known", F.explode(F.sequence(F.greatest(F.col("_age") - 1, F.lit(0)), F.col("_back") - 2)).alias("_a")
+    ).where("_age <= _a + 1")
+    factors = seen.groupBy("category", "_a").agg(
+        F.sum("_known").alias("_next"), F.sum(F.when(F.col("_age") <= F.col("_a"), F.col("_known"))).alias("_now")
+    ).groupBy("category").agg(F.collect_list(F.struct(
+        F.col("_a").alias("age"), F.coalesce(F.try_divide(F.col("_next"), F.col("_now")), F.lit(1.0)).alias("factor")
+    )).alias("_factors"))
+    landed = sums.groupBy("category", "month", "_back").agg(F.sum("_known").alias("landed_spend"), F.sum("_all").alias("final_spend"))
+    later = F.filter(F.coalesce("_factors", F.array()), lambda f: f["age"] >= F.col("_back") - 1)
+    growth = F.aggregate(later, F.lit(1.0), lambda product, f: product * f["factor"])
+    return landed.where("landed_spend IS NOT NULL").join(factors, "category", "left").select(
+        "category", "month", "landed_spend", (F.col("landed_spend") * growth).alias("estimated_spend"), "final_spend"
+    )

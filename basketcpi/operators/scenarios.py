@@ -15,8 +15,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from basketcpi.operators.baskets import user_categories
-from basketcpi.taxonomy import SHOCK_LADDER, SHOCK_MAX_PCT, SHOCK_MIN_PCT
+from basketcpi.operators.baskets import monthly_bucket_weights, user_categories, weights_pivot
+from basketcpi.operators.reports import future_forecast, personal_vs_headline
+from basketcpi.taxonomy import BUCKET_COLUMNS, SHOCK_LADDER, SHOCK_MAX_PCT, SHOCK_MIN_PCT
+
+# Tasks that one card's requests are dealt over.
+REQUEST_SHARES = 64
 
 DETAIL = "detail"
 BUCKET = "bucket"
@@ -128,12 +132,54 @@ def answer_requests_latest(requests: DataFrame, index: DataFrame, weights: DataF
     )
 
 
+def over_months(requests: DataFrame, months: DataFrame) -> DataFrame:
+    """Each request beside every row of ``months`` of its card.
+
+    A card's months travel as one array, with a copy for each share of its
+    requests, so a card that asks very often is spread over tasks.
+    """
+    share = F.pmod(F.xxhash64("request_id"), F.lit(REQUEST_SHARES)).alias("_share")
+    asked = requests.select("*", share)
+    packed = months.groupBy("cc_num").agg(F.collect_list(F.struct(*(c for c in months.columns if c != "cc_num"))).alias("_months"))
+    served = asked.select("cc_num", "_share").distinct().join(packed, "cc_num")
+    return asked.join(served, ["cc_num", "_share"]).select(*requests.columns, F.inline("_months"))
+
+
+def dashboard_for_requests(
+    requests: DataFrame, index: DataFrame, headline: DataFrame, weights: DataFrame, forecast: DataFrame
+) -> DataFrame:
+    """The dashboard's months for the card, bucket and shock that each request chose.
+
+    History has the index, the headline, the what-if index and the mean weights
+    per bucket; the months after it have the forecast. A card without an index
+    gives no rows. A bucket name that matches none has weight 0.
+    """
+    shares = monthly_bucket_weights(weights).groupBy("cc_num", "month").agg(
+        F.map_from_entries(F.collect_list(F.struct("category", "weight"))).alias("_shares")
+    )
+    history = (
+        personal_vs_headline(index, headline).join(shares, ["cc_num", "month"], "left")
+        .join(weights_pivot(weights, agg="mean", fill=None), ["cc_num", "month"], "left")
+    )
+    ahead = future_forecast(forecast, index).drop("method")
+    asked = requests.select("request_id", "cc_num", "category", "shock_pct")
+    rows = over_months(asked, history.unionByName(ahead, allowMissingColumns=True))
+    personal = F.col("personal_cpi")
+    weight = F.when(personal.isNotNull(), F.coalesce(F.try_element_at("_shares", F.col("category")), F.lit(0.0)))
+    scenario, _ = _scenario(personal, weight, F.col("shock_pct"))
+    return rows.select(
+        "request_id", "cc_num", "month", "personal_cpi", "headline_cpi", weight.alias("weight"), scenario.alias("scenario_cpi"),
+        *BUCKET_COLUMNS.values(), "forecast", "lower", "upper",
+    )
+
+
 def request_timelines(requests: DataFrame, index: DataFrame, weights: DataFrame) -> DataFrame:
     """Baseline and scenario index over every index month of each valid request's user."""
     asked = requests.select("request_id", "cc_num", "category", "shock_pct")
-    months = asked.join(index, "cc_num")
-    shocked = weights.select("cc_num", "month", "category", "detail_category", "weight")
-    joined = months.join(shocked, ["cc_num", "month", "category"], "left")
+    spent = weights.groupBy("cc_num", "month").agg(F.collect_list(F.struct("category", "detail_category", "weight")).alias("_spent"))
+    months = over_months(asked, index.join(spent, ["cc_num", "month"]))
+    shocked = F.explode_outer(F.filter("_spent", lambda s: s["category"] == F.col("category"))).alias("_s")
+    joined = months.select("request_id", "cc_num", "month", "shock_pct", "personal_cpi", shocked).select("*", "_s.detail_category", "_s.weight")
     weight = F.coalesce(F.col("weight"), F.lit(0.0))
     scenario, delta = _scenario(F.col("personal_cpi"), weight, F.col("shock_pct"))
     return joined.select(

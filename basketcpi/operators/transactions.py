@@ -146,6 +146,19 @@ def first_transactions(categorized: DataFrame, n: int = 50) -> DataFrame:
     )
 
 
+def repair_deliveries(landed: DataFrame) -> DataFrame:
+    """Landed transactions with split card numbers joined and repeated deliveries taken out.
+
+    White space around a card number goes; leading zeros stay. Of rows that then
+    agree in all but file and landing time, one stays, with its first delivery.
+    Equal rows are combined before the shuffle, so a very common one weighs little.
+    """
+    whole = landed.withColumn("cc_num", F.regexp_replace("cc_num", r"^\s+|\s+\z", ""))
+    content = [c for c in landed.columns if c not in ("source_file", "landed_at")]
+    first = F.min(F.struct("landed_at", "source_file")).alias("_first")
+    return whole.groupBy(*content).agg(first).select(*content, "_first.source_file", "_first.landed_at")
+
+
 def landing_audit(landed: DataFrame) -> DataFrame:
     """Per landed file: rows received, unusable or delivered before, what repeats add to spend, and months reached.
 

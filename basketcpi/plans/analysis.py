@@ -11,6 +11,7 @@ from basketcpi.operators import transactions as T
 from basketcpi.plans import common
 from basketcpi.plans.common import INDEX_CTE, PRICES_CTE, WEIGHTS_CTE
 from basketcpi.sources import inputs
+from basketcpi.sources.storage import TableStore
 
 
 def _stored_weights(spark: SparkSession, folder: str) -> DataFrame:
@@ -54,6 +55,36 @@ def index_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return A.index_revisions(first, latest)
 
 
+def chained_index(spark: SparkSession, folder: str) -> DataFrame:
+    """An index whose basket follows each user's spending, beside the one with the fixed basket."""
+    weights = _stored_weights(spark, folder)
+    norm = common.materialized(spark, common.cpi_norm(spark, folder), "cpi_norm")
+    return A.chained_index(weights, norm, common.index_from(weights, norm))
+
+
+def delivery_error_impact(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Whose published index was wrong for repeated deliveries and split card numbers.
+
+    The repaired transactions are stored as ``card_transactions_repaired``.
+    """
+    store = store or common.warehouse(spark)
+    landed, codes = inputs.card_transactions(spark, folder), inputs.category_codes(spark, folder)
+    store.write(T.repair_deliveries(landed), "card_transactions_repaired")
+    norm = common.materialized(spark, common.cpi_norm(spark, folder), "cpi_norm")
+    published, repaired = (
+        common.index_from(common.weights_from_clean(T.clean_transactions(T.raw_text(rows)), codes), norm)
+        for rows in (landed, store.read("card_transactions_repaired"))
+    )
+    return A.index_differences(published, repaired)
+
+
+def late_spend_estimate(spark: SparkSession, folder: str, cutoff: str = "2024-07-01") -> DataFrame:
+    """Estimate what recent months' spending will come to once late files have landed."""
+    clean = T.clean_transactions(T.raw_text(inputs.card_transactions(spark, folder), "landed_at"), "landed_at")
+    purchases = T.categorize_with_bucket(T.positive_spend(clean, "landed_at"), inputs.category_codes(spark, folder), "landed_at")
+    return A.late_spend_estimate(purchases, cutoff)
+
+
 _YEARLY_CTE = r"""
 yearly AS (
   SELECT n.category, n.month, n.cpi_index AS p, b.cpi_index AS q
@@ -145,3 +176,55 @@ first_index AS (
 SELECT f.cc_num, f.month, f.first_cpi, p.personal_cpi AS latest_cpi, p.personal_cpi - f.first_cpi AS revision
 FROM first_index f JOIN personal_index p ON p.cc_num = f.cc_num AND p.month = f.month
 WHERE f.first_cpi <> p.personal_cpi"""
+
+CHAINED_INDEX_SQL = f"""WITH {INDEX_CTE},
+shares AS (SELECT cc_num, month, category, sum(weight) AS share FROM monthly_weights GROUP BY cc_num, month, category),
+steps AS (SELECT cc_num, month, lag(month) OVER (PARTITION BY cc_num ORDER BY month) AS before FROM active_months),
+buckets AS (SELECT DISTINCT category FROM cpi_norm),
+moves AS (
+  SELECT s.cc_num, s.month, (coalesce(a.share, 0) + coalesce(b.share, 0)) / 2 AS v,
+         (SELECT arg_max(n.cpi_index, n.month) FROM cpi_norm n WHERE n.category = k.category AND n.month <= s.month) AS q,
+         (SELECT arg_max(n.cpi_index, n.month) FROM cpi_norm n WHERE n.category = k.category AND n.month <= s.before) AS p
+  FROM steps s CROSS JOIN buckets k
+  LEFT JOIN shares a ON a.cc_num = s.cc_num AND a.month = s.month AND a.category = k.category
+  LEFT JOIN shares b ON b.cc_num = s.cc_num AND b.month = s.before AND b.category = k.category
+),
+moved AS (
+  SELECT cc_num, month, sum(v * ln(q / p)) / sum(v) AS step FROM moves WHERE p > 0 AND q > 0 AND v > 0 GROUP BY cc_num, month
+)
+SELECT s.cc_num, s.month, 100 * exp(sum(coalesce(m.step, 0.0)) OVER (PARTITION BY s.cc_num ORDER BY s.month)) AS chained_cpi, i.personal_cpi
+FROM steps s LEFT JOIN moved m ON m.cc_num = s.cc_num AND m.month = s.month
+LEFT JOIN personal_index i ON i.cc_num = s.cc_num AND i.month = s.month"""
+
+_REPAIRED_CTE = INDEX_CTE.replace("FROM card_transactions", r"""FROM (
+    SELECT DISTINCT * EXCLUDE (source_file, landed_at) REPLACE (regexp_replace(cc_num, '^\s+|\s+$', '', 'g') AS cc_num)
+    FROM card_transactions)""")
+
+DELIVERY_ERROR_IMPACT_SQL = f"""SELECT cc_num, month, p.personal_cpi AS published_cpi, r.personal_cpi AS repaired_cpi
+FROM (WITH {INDEX_CTE} SELECT * FROM personal_index) p
+FULL JOIN (WITH {_REPAIRED_CTE} SELECT * FROM personal_index) r USING (cc_num, month)
+WHERE p.personal_cpi IS DISTINCT FROM r.personal_cpi"""
+
+LATE_SPEND_ESTIMATE_SQL = r"""WITH kept AS (
+  SELECT coalesce(c.bucket, 'Other') AS category, t.landed_at, TRY_CAST(t.amt AS DOUBLE) AS spend,
+         CAST(date_trunc('month', try_strptime(replace(trans_date_trans_time, 'T', ' '), '%Y-%m-%d %H:%M:%S')) AS DATE) AS month
+  FROM card_transactions t LEFT JOIN category_codes c ON c.raw_code = t.category
+  WHERE regexp_full_match(trans_date_trans_time, '[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}')
+    AND regexp_full_match(amt, '[+-]?[0-9]+(\.[0-9]+)?') AND isfinite(TRY_CAST(amt AS DOUBLE)) AND TRY_CAST(amt AS DOUBLE) > 0
+),
+aged AS (
+  SELECT *, landed_at < TIMESTAMP '2024-07-01' AS known, greatest(0, date_diff('month', month, CAST(landed_at AS DATE))) AS age,
+         date_diff('month', month, DATE '2024-07-01') AS back
+  FROM kept WHERE month < DATE '2024-07-01'
+),
+factors AS (
+  SELECT category, a, coalesce(sum(spend) FILTER (age <= a + 1) / nullif(sum(spend) FILTER (age <= a), 0), 1) AS factor
+  FROM aged, range(0, 100) r(a) WHERE known AND back > a + 1 GROUP BY category, a
+),
+months AS (
+  SELECT category, month, back, sum(spend) FILTER (known) AS landed_spend, sum(spend) AS final_spend FROM aged GROUP BY category, month, back
+)
+SELECT category, month, landed_spend,
+       landed_spend * coalesce((SELECT product(factor) FROM factors f WHERE f.category = m.category AND f.a >= m.back - 1), 1) AS estimated_spend,
+       final_spend
+FROM months m WHERE landed_spend IS NOT NULL"""

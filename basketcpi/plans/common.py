@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from basketcpi.operators import baskets as B
 from basketcpi.operators import index as I
@@ -12,6 +15,7 @@ from basketcpi.sources import inputs
 from basketcpi.session import run_folder, shared_dir
 from basketcpi.sources.price_payloads import flatten_cpi_payloads
 from basketcpi.sources.storage import TableStore
+from basketcpi.taxonomy import PRICE_END_YEAR, PRICE_START_YEAR
 
 
 def warehouse(spark: SparkSession) -> TableStore:
@@ -54,10 +58,20 @@ def observations(spark: SparkSession, folder: str) -> DataFrame:
     return P.monthly_observations(flat)
 
 
-def cpi_series(spark: SparkSession, folder: str, first_published: bool = False) -> DataFrame:
-    """``cpi_series``: mapped series in the loaded year range, with buckets."""
+def cpi_series(
+    spark: SparkSession,
+    folder: str,
+    first_published: bool = False,
+    series: Iterable[str] | None = None,
+    start: int = PRICE_START_YEAR,
+    end: int = PRICE_END_YEAR,
+) -> DataFrame:
+    """``cpi_series``: mapped series, or those of them in ``series``, from ``start`` to ``end``, with buckets."""
     flat = flatten_cpi_payloads(inputs.price_responses(spark, folder), keep_fetched_at=True)
-    return P.load_prices(flat, inputs.series_buckets(spark, folder), first_published=first_published)
+    buckets = inputs.series_buckets(spark, folder)
+    if series is not None:
+        buckets = buckets.where(F.col("series_id").isin(list(series)))
+    return P.load_prices(flat, buckets, start, end, first_published=first_published)
 
 
 def cpi_norm(spark: SparkSession, folder: str) -> DataFrame:

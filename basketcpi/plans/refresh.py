@@ -37,6 +37,7 @@ from basketcpi.sources import inputs
 from basketcpi.sources.change_log import changes, current
 from basketcpi.sources.price_payloads import flatten_cpi_payloads
 from basketcpi.sources.storage import TableStore, new_token
+from basketcpi.taxonomy import FORECAST_STEPS, PRICE_END_YEAR, PRICE_START_YEAR
 
 STAGES = (
     "transactions_raw",
@@ -83,11 +84,17 @@ def run_refresh_all(
     store: TableStore,
     run_id: str | None = None,
     stages: Iterable[str] | None = None,
+    series: Iterable[str] | None = None,
+    start: int = PRICE_START_YEAR,
+    end: int = PRICE_END_YEAR,
+    steps: int = FORECAST_STEPS,
 ) -> str:
     """Rebuild the stored tables from the landed inputs under ``folder``; returns the run id.
 
     ``stages`` limits the run to some stages (in dependency order); with a
-    reused ``run_id``, stages the run already finished are skipped.
+    reused ``run_id``, stages the run already finished are skipped. Prices are
+    those of the listed ``series`` (default: all mapped ones) in the years
+    ``start`` to ``end``, and forecasts reach ``steps`` months ahead.
     """
     run_id = run_id or new_token()
     wanted = list(stages) if stages is not None else list(STAGES)
@@ -118,14 +125,13 @@ def run_refresh_all(
                 store.write(B.base_month(stored), "base_month", run_id=run_id)
             store.write(B.base_weights(stored), "base_weights", run_id=run_id)
         elif stage == "cpi_series" and not done("cpi_series"):
-            flat = flatten_cpi_payloads(inputs.price_responses(spark, folder), keep_fetched_at=True)
-            store.write(P.load_prices(flat, inputs.series_buckets(spark, folder)), "cpi_series", run_id=run_id)
+            store.write(common.cpi_series(spark, folder, series=series, start=start, end=end), "cpi_series", run_id=run_id)
         elif stage == "personal_index" and not done("personal_index"):
             norm = P.normalize_cpi(store.read("cpi_series"))
             index = I.personal_index(store.read("monthly_weights"), norm)
             store.write(index, "personal_index", run_id=run_id)
         elif stage == "personal_forecast" and not done("personal_forecast"):
-            store.write(FC.forecast_all_users(store.read("personal_index")), "personal_forecast", run_id=run_id)
+            store.write(FC.forecast_all_users(store.read("personal_index"), steps), "personal_forecast", run_id=run_id)
     paths = [(name, store.path_in_run(name, run_id)) for name in STORED_TABLES]
     if all(path for _, path in paths) and not done(MANIFEST):
         store.write(spark.createDataFrame(paths, "table_name string, path string"), MANIFEST, run_id=run_id)
@@ -139,6 +145,29 @@ def refresh_all(spark: SparkSession, folder: str, store: TableStore | None = Non
     return table_counts(store)
 
 
+def rebuild_with_settings(
+    spark: SparkSession,
+    folder: str,
+    series: Iterable[str] | None = None,
+    start: int = 2020,
+    end: int = 2023,
+    steps: int = 6,
+    store: TableStore | None = None,
+) -> DataFrame:
+    """Rebuild everything for a chosen price range and horizon; each user's index and then their forecast.
+
+    The tables go to a folder of their own unless a ``store`` is given, so the
+    shared ones keep the standing settings. Buckets are 100 in their first month
+    from ``start`` on, while baskets still come from all transactions.
+    """
+    store = store or TableStore(spark, run_folder(spark, "rebuild_with_settings"))
+    run_refresh_all(spark, folder, store, series=series, start=start, end=end, steps=steps)
+    ahead = store.read("personal_forecast").drop("method")
+    return store.read("personal_index").unionByName(ahead, allowMissingColumns=True).select(
+        "cc_num", "month", "personal_cpi", "forecast", "lower", "upper"
+    )
+
+
 def rebuilt_tables(store: TableStore) -> dict[str, DataFrame]:
     """The stored tables as the last finished rebuild left them, all from that one run."""
     return {row["table_name"]: store.spark.read.parquet(row["path"]) for row in store.read(MANIFEST).collect()}

@@ -4,12 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from basketcpi.operators import baskets as B
+from basketcpi.operators import forecast as FC
+from basketcpi.operators import prices as P
 from basketcpi.operators import scenarios as S
+from basketcpi.operators import transactions as T
 from basketcpi.plans import common
 from basketcpi.plans.common import INDEX_CTE
 from basketcpi.session import run_folder
 from basketcpi.sources import inputs
 from basketcpi.sources.storage import TableStore
+from basketcpi.taxonomy import PREVIEW_ROWS
 
 # The standing scenario the reports show: transport prices up 20%.
 DEFAULT_SHOCK_BUCKET = "Gas & Transport"
@@ -65,6 +70,22 @@ def scenario_request_timelines(spark: SparkSession, folder: str) -> DataFrame:
     return S.request_timelines(requests, index, weights)
 
 
+def dashboard_for_requests(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """The dashboard's data for every valid what-if request, in one job.
+
+    The preview of the requested cards' transactions is stored beside it, as
+    ``request_previews``.
+    """
+    store = store or common.warehouse(spark)
+    requests = S.valid_scenario_requests(inputs.scenario_requests(spark, folder))
+    asked = T.for_users(common.bucketed(spark, folder), requests)
+    store.write(T.first_transactions(asked.withColumnRenamed("detail_category", "category"), PREVIEW_ROWS), "request_previews")
+    weights = common.materialized(spark, B.monthly_weights(B.monthly_spend(asked)), "requested_weights")
+    norm = common.cpi_norm(spark, folder)
+    index = common.materialized(spark, common.index_from(weights, norm), "requested_index")
+    return S.dashboard_for_requests(requests, index, P.headline_cpi(norm), weights, FC.forecast_all_users(index))
+
+
 def shock_sensitivity_grid(spark: SparkSession, folder: str) -> DataFrame:
     index, weights = _index_and_weights(spark, folder)
     return S.shock_sensitivity_grid(index, weights)

@@ -86,3 +86,37 @@ def test_audit_finds_the_first_delivery(spark):
     assert rows(T.landing_audit(frame)) == [
         ("a", 2, 0, 1, 5.0, D(2020, 1, 1), D(2020, 1, 1)), ("b", 4, 2, 2, 5.0, D(2019, 12, 1), D(2020, 1, 1)),
         ("c", 1, 0, 1, 0.0, D(2019, 12, 1), D(2019, 12, 1))]
+
+
+def test_chained_basket_follows_spending(spark, norm):
+    shares = [("a", D(2020, 1, 1), "Groceries", 1.0), ("a", D(2021, 1, 1), "Groceries", 0.5), ("a", D(2021, 1, 1), "Other", 0.5),
+              ("a", D(2022, 5, 1), "Other", 1.0), ("b", D(2020, 6, 1), "Health & Fitness", 1.0), ("b", D(2021, 6, 1), "Health & Fitness", 1.0)]
+    weights = spark.createDataFrame(shares, "cc_num string, month date, category string, weight double")
+    index = spark.createDataFrame([("a", D(2021, 1, 1), 110.0)], INDEX)
+    # Prices stay after their last month; an unpriced start leaves the index where it is.
+    moved = 100 * 1.1 ** 0.75 * 0.95 ** 0.25
+    got = sorted(tuple(r) for r in A.chained_index(weights, norm, index).collect())
+    assert [r[2] for r in got] == pytest.approx([100, moved, moved, 100, 100])
+    assert [r[3] for r in got] == [None, 110.0, None, None, None]
+
+
+def test_late_spend_grows_like_earlier_months(spark):
+    def at(month, spend, landed):
+        return ("Other", dt.datetime(2024, month, 3), spend, dt.datetime(2024, landed, 20))
+
+    # March grew from 10 to 15 within a month and April from 30 to 45; May and June still lack some.
+    rows_ = [at(3, 10.0, 3), at(3, 5.0, 4), at(4, 30.0, 4), at(4, 15.0, 5), at(5, 8.0, 5), at(5, 4.0, 6), at(6, 6.0, 6), at(6, 3.5, 7), at(7, 1.0, 6)]
+    frame = spark.createDataFrame(rows_, "bucket string, date timestamp_ntz, spend double, landed_at timestamp_ntz")
+    assert rows(A.late_spend_estimate(frame, "2024-07-01")) == [
+        ("Other", D(2024, 3, 1), 15.0, 15.0, 15.0), ("Other", D(2024, 4, 1), 45.0, 45.0, 45.0), ("Other", D(2024, 5, 1), 12.0, 12.0, 12.0),
+        ("Other", D(2024, 6, 1), 6.0, 9.0, 9.5)]
+
+
+def test_repaired_deliveries(spark):
+    t = [dt.datetime(2020, m, 1) for m in (1, 2)]
+    # Made-up rows: one resent under a card number with a space, one with leading zeros, two that differ in amount.
+    landed = [("x", "93 ", "5", "b", t[1]), ("x", "93", "5", "a", t[0]), ("x", "0093", "5", "a", t[0]), ("y", None, "1", "a", t[0]),
+              ("y", None, "1", "a", t[0]), ("y", None, "2", "a", t[0])]
+    frame = spark.createDataFrame(landed, "trans_num string, cc_num string, amt string, source_file string, landed_at timestamp_ntz")
+    assert sorted(map(str, (tuple(r)[:4] for r in T.repair_deliveries(frame).collect()))) == sorted(map(str, [
+        ("x", "93", "5", "a"), ("x", "0093", "5", "a"), ("y", None, "1", "a"), ("y", None, "2", "a")]))
