@@ -5,10 +5,13 @@ closing tags, and text slots. A wrapper is a union-free regular expression over
 such tokens, made of plain tokens, optional groups and repeated groups. It is
 inferred by aligning the streams of all pages of a host one after the other:
 text against text becomes a slot, a part that repeats becomes a repeated group,
-and a part that only some pages have becomes an optional group. The wrapper's
-text slots of its layouts show which of a host's regions hold main text, from
-articles down to containers by name, and every page is read in the best kind
-that it has.
+and a part that only some pages have becomes an optional group.
+
+Every page is then matched to its host's wrapper, and its text is taken from the
+wrapper's slots. Two things decide which slots count. The layouts show which
+regions hold main text, from articles down to containers by name; a page is read
+in the best kind that it has. And a container whose slots say the same on all
+pages of a host, while the pages differ, is template, whatever its name is.
 
 Pages of one host mostly share a handful of streams once repetitions are
 folded, so only distinct folded streams are shuffled and aligned.
@@ -61,6 +64,10 @@ SPACE = re.compile(r"\s+")
 TEXT = "#"
 # Longest repetition that folding looks for, in tokens.
 MAX_FOLD = 24
+# Containers that are template if their text never changes on a host, and how many
+# different main texts the host's pages must have before that can be told.
+CONTAINERS = frozenset("details div dl figure ol section table ul".split())
+TEMPLATE_TEXTS = 5
 # Parts of a host whose layouts are aligned side by side.
 HOST_PARTS = 16
 
@@ -93,24 +100,29 @@ def tokens(page: str) -> Iterator[tuple[str, str]]:
             yield f"/{name}", ""
 
 
-def _regions(stream: list[str]) -> list[tuple[str, ...]]:
-    """The open regions at every token, outermost first; unclosed paragraphs and items are closed."""
-    open_tags: list[str] = []
+def _open_tags(stream: list[str]) -> list[tuple[int, ...]]:
+    """Places of the tags that are open at every token, outermost first; unclosed paragraphs are closed."""
+    open_tags: list[int] = []
     out = []
-    for token in stream:
+    for i, token in enumerate(stream):
         name = token.partition(" ")[0]
         if name.startswith("/"):
-            names = [t.partition(" ")[0] for t in open_tags]
+            names = [stream[t].partition(" ")[0] for t in open_tags]
             if name[1:] in names:
                 del open_tags[len(names) - 1 - names[::-1].index(name[1:]):]
         elif token != TEXT and name not in VOID:
-            if name in BLOCK and open_tags and open_tags[-1] == "p":
+            if name in BLOCK and open_tags and stream[open_tags[-1]] == "p":
                 open_tags.pop()
-            open_tags.append(token)
+            open_tags.append(i)
         out.append(tuple(open_tags))
     return out
 
 
+def _regions(stream: list[str], places: list[tuple[int, ...]] | None = None) -> list[tuple[str, ...]]:
+    """The open regions at every token, outermost first."""
+    return [tuple(stream[i] for i in path) for path in places or _open_tags(stream)]
+
+
 def fold(stream: list[str]) -> tuple[list[str], list[int]]:
     """The stream with adjacent repetitions written once, and each token's place in it."""
     out: list[str] = []
@@ -134,12 +146,13 @@ def layout(page: str) -> list[list]:
 
     Inline markup belongs to the text around it, and comments to nothing.
     """
-    stream = []
-    for token, _ in tokens(page):
-        name = token.lstrip("/").partition(" ")[0]
-        if token == TEXT or name in BLOCK or name in OTHER_TAGS:
-            stream.append([token, False, False])
-    return fold_nodes(stream)
+    return fold_nodes([[token, False, False] for token, _ in tokens(page) if _shapes(token)])
+
+
+def _shapes(token: str) -> bool:
+    """Whether a token is part of layouts."""
+    name = token.lstrip("/").partition(" ")[0]
+    return token == TEXT or name in BLOCK or name in OTHER_TAGS
 
 
 def fold_nodes(nodes: list[list]) -> list[list]:
@@ -221,29 +234,54 @@ def main_regions(nodes: list[list]) -> list[list[str]]:
     return [sorted(r for r in held if test(*_words(r))) for test in kinds]
 
 
-def read_page(page: str, main: list[list[str]]) -> list[str]:
-    """Blocks of a page's text that lie in its ``main`` regions and in no other-content region.
+@functools.lru_cache(maxsize=128)
+def match(wrapper: str, folded: tuple[str, ...]) -> list[int]:
+    """The wrapper's node for every token of a folded page, or -1 where it has none.
 
-    The first kind of region in which the page has text counts. A page that has
-    none of the regions is read as a whole.
+    ``wrapper`` is the wrapper's tokens, one a line.
+    """
+    nodes = [-1] * len(folded)
+    for a, b, n in SequenceMatcher(None, wrapper.split("\n"), folded, autojunk=False).get_matching_blocks():
+        nodes[b:b + n] = range(a, a + n)
+    return nodes
+
+
+def read_page(page: str, main: list[list[str]], wrapper: str = "") -> list[tuple[str, list[int]]]:
+    """Blocks of a page's text, each with the wrapper's containers that it lies in.
+
+    Text counts in ``main`` regions and in no other-content region. The first kind
+    of region in which the page has text is read. A page that has none of the
+    regions is read as a whole.
     """
     parts = list(tokens(page))
-    paths = _regions([t for t, _ in parts])
+    stream = [token for token, _ in parts]
+    places = _open_tags(stream)
+    paths = _regions(stream, places)
     own = open_paths(paths)
     written = {path for (token, text), path in zip(parts, paths, strict=True) if token == TEXT and path in own and text.strip()}
     inside = ({path for path in where if not set(kind).isdisjoint(path)} for where in (written, own) for kind in main)
     read = next(filter(None, inside), own)
-    blocks: list[list[str]] = [[]]
-    for (token, text), path in zip(parts, paths, strict=True):
+
+    shaping = [i for i, token in enumerate(stream) if _shapes(token)]
+    folded, place = fold([stream[i] for i in shaping])
+    nodes = match(wrapper, tuple(folded))
+    container = {
+        i: nodes[at] for i, at in zip(shaping, place, strict=True)
+        if nodes[at] >= 0 and stream[i].partition(" ")[0] in CONTAINERS
+    }
+    blocks: list[tuple[list[str], list[int]]] = [([], [])]
+    for (token, text), path, tags in zip(parts, paths, places, strict=True):
         if token == TEXT:
             if path in read:
-                blocks[-1].append(text)
+                if not blocks[-1][0]:
+                    blocks[-1] = ([], [container[i] for i in tags if i in container])
+                blocks[-1][0].append(text)
         elif token.lstrip("/").partition(" ")[0] in BLOCK:
-            blocks.append([])
+            blocks.append(([], []))
         elif token == "br":
-            blocks[-1].append(" ")
-    joined = (SPACE.sub(" ", html.unescape("".join(b))).strip() for b in blocks if b)
-    return [b for b in joined if b]
+            blocks[-1][0].append(" ")
+    joined = ((SPACE.sub(" ", html.unescape("".join(b))).strip(), within) for b, within in blocks if b)
+    return [(b, within) for b, within in joined if b]
 
 
 def _host(url: Column) -> Column:
@@ -251,7 +289,8 @@ def _host(url: Column) -> Column:
 
 
 def infer_wrappers(pages: DataFrame) -> DataFrame:
-    """``host, wrapper, main``: each host's wrapper and the regions of its main text by kind.
+    """``host, wrapper, nodes, main``: each host's wrapper as an expression and as tokens,
+    one a line, and the regions of its main text by kind.
 
     Distinct layouts are aligned in two steps, first in parts of a host and
     then over the parts' wrappers, so a host with many layouts is shared out.
@@ -274,8 +313,12 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
 
     def label(frame: pd.DataFrame) -> pd.DataFrame:
         merged = merge(frame)
-        text = " ".join(f"({t}){'*' if o and r else '?' if o else '+' if r else ''}" for t, o, r in json.loads(merged["nodes"].iloc[0]))
-        return pd.DataFrame({"host": merged["host"], "wrapper": [text], "main": [json.loads(merged["main"].iloc[0])]})
+        nodes = json.loads(merged["nodes"].iloc[0])
+        return pd.DataFrame({
+            "host": merged["host"],
+            "wrapper": [" ".join(f"({t}){'*' if o and r else '?' if o else '+' if r else ''}" for t, o, r in nodes)],
+            "nodes": ["\n".join(t for t, _, _ in nodes)], "main": [json.loads(merged["main"].iloc[0])],
+        })
 
     distinct = (
         pages.select(_host(F.col("url")).alias("host"), F.coalesce("html", F.lit("")).alias("html"))
@@ -283,7 +326,34 @@ def infer_wrappers(pages: DataFrame) -> DataFrame:
     )
     return (
         distinct.groupBy("host", F.pmod(F.xxhash64("nodes"), F.lit(HOST_PARTS))).applyInPandas(merge, "host string, nodes string, main string")
-        .groupBy("host").applyInPandas(label, "host string, wrapper string, main array<array<string>>")
+        .groupBy("host").applyInPandas(label, "host string, wrapper string, nodes string, main array<array<string>>")
+    )
+
+
+def template_containers(read: DataFrame) -> DataFrame:
+    """``_host, template``: the containers of each host's wrapper that hold no page's own text.
+
+    ``read`` has the ``blocks`` of pages by ``_host``. A container is template if it
+    says the same on every page that has it, and those pages have at least
+    ``TEMPLATE_TEXTS`` different main texts. Copies of one page thus prove nothing.
+    """
+
+    def said(node: Column) -> Column:
+        return F.xxhash64(F.transform(F.filter("blocks", lambda b: F.array_contains(b["within"], node)), lambda b: b["text"]))
+
+    nodes = F.array_distinct(F.flatten(F.col("blocks.within")))
+    return (
+        read.select(
+            "_host", F.xxhash64("blocks.text").alias("page"),
+            F.explode(F.transform(nodes, lambda n: F.struct(n.alias("node"), said(n).alias("said")))).alias("found"),
+        )
+        .groupBy("_host", "found.node")
+        .agg(
+            (F.min("found.said") == F.max("found.said")).alias("constant"),
+            F.approx_count_distinct("page", 0.02).alias("texts"),
+        )
+        .where(F.col("constant") & (F.col("texts") >= TEMPLATE_TEXTS))
+        .groupBy("_host").agg(F.collect_list("node").alias("template"))
     )
 
 
@@ -293,13 +363,21 @@ def main_text(pages: DataFrame) -> DataFrame:
     A null page is an empty one. Pages without a readable host form one group.
     Repeated rows stay; other columns are ignored.
     """
-    wrappers = stored(infer_wrappers(pages), "wrappers").select(F.col("host").alias("_host"), "main")
+    wrappers = stored(infer_wrappers(pages), "wrappers").select(F.col("host").alias("_host"), "nodes", "main")
 
-    def read(html_: pd.Series, main: pd.Series) -> pd.Series:
-        return pd.Series([read_page(p, [list(kind) for kind in m]) for p, m in zip(html_, main, strict=True)], dtype=object)
+    def read(html_: pd.Series, main: pd.Series, nodes: pd.Series) -> pd.Series:
+        found = (read_page(p, [list(kind) for kind in m], w) for p, m, w in zip(html_, main, nodes, strict=True))
+        return pd.Series([[{"text": t, "within": within} for t, within in blocks] for blocks in found], dtype=object)
 
-    blocks = F.pandas_udf(read, "array<string>")(F.coalesce("html", F.lit("")), F.col("main"))
-    return (
+    blocks = F.pandas_udf(read, "array<struct<text string, within array<int>>>")(F.coalesce("html", F.lit("")), "main", "nodes")
+    found = stored(
         pages.select("page_id", "url", "html", _host(F.col("url")).alias("_host"))
-        .join(wrappers, "_host").select("page_id", "url", blocks.alias("blocks"))
+        .join(wrappers, "_host").select("page_id", "url", "_host", blocks.alias("blocks")),
+        "page-blocks",
+    )
+    template = F.coalesce("template", F.array().cast("array<int>"))
+    own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["within"], template))
+    return (
+        found.join(template_containers(found), "_host", "left")
+        .select("page_id", "url", F.transform(own, lambda b: b["text"]).alias("blocks"))
     )

@@ -126,7 +126,8 @@ def test_page_text():
         "<body><div id='cookie-notice'>c</div><nav><ul><li>m</ul></nav><article><h1>T &amp; U</h1><p>a <b>b</b>\n c<p>d"
         "<aside>s</aside><section class=comments><p>r</section><script>'</p>'</script></article><footer>f"
     )
-    assert html_text.read_page(page, html_text.main_regions(html_text.layout(page))) == ["T & U", "a b c", "d"]
+    read = html_text.read_page(page, html_text.main_regions(html_text.layout(page)))
+    assert [text for text, _ in read] == ["T & U", "a b c", "d"]
     assert html_text.read_page("", []) == []
 
 
@@ -237,6 +238,25 @@ def test_wrappers_named_like_sidebars_keep_their_article(spark):
     assert {r["page_id"]: list(r["blocks"]) for r in found} == {0: ["Kept one"], 1: ["Kept two"], 2: ["Kept three"], 3: []}
 
 
+def test_text_that_never_changes_on_a_host_is_template(spark):
+    # Made-up pages whose class names tell nothing; an article repeats a heading and holds an advert.
+    plain = '<body><div class="q1">Shop now</div><div class="q2"><h2>Summary</h2><p>Story {0}</p></div><div class="q3"><p>Firm</p></div></body>'
+    article = '<body><article><h2>Summary</h2><div class="z{1}"><p>Story {0}</p></div><div class="k"><p>Buy {2}</p></div></article></body>'
+    rows = [(i, "http://plain.example/", plain.format(i)) for i in range(6)]
+    rows += [(10 + i, "http://article.example/", article.format(i, i % 2, "it")) for i in range(6)]
+    rows += [(20 + i, "http://copies.example/", plain.format(0)) for i in range(9)]
+    rows += [(30 + i, "http://varied.example/", article.format(i, 0, i)) for i in range(6)]
+    pages = spark.createDataFrame(rows, "page_id bigint, url string, html string")
+    found = {r["page_id"]: list(r["blocks"]) for r in html_text.main_text(pages).collect()}
+    assert found == {
+        **{i: ["Summary", f"Story {i}"] for i in range(6)},
+        **{10 + i: ["Summary", f"Story {i}"] for i in range(6)},
+        **{20 + i: ["Shop now", "Summary", "Story 0", "Firm"] for i in range(9)},
+        **{30 + i: ["Summary", f"Story {i}", f"Buy {i}"] for i in range(6)},
+    }
+    assert html_text.main_text(pages.limit(0)).collect() == []
+
+
 def test_control_strings_of_a_text(spark):
     from tokenizers import Tokenizer
 
