@@ -375,9 +375,11 @@ def main_text(pages: DataFrame) -> DataFrame:
         .join(wrappers, "_host").select("page_id", "url", "_host", blocks.alias("blocks")),
         "page-blocks",
     )
+    # Written first, so that Spark knows its size and need not shuffle the texts to join it.
+    templates = stored(template_containers(found), "templates")
     template = F.coalesce("template", F.array().cast("array<int>"))
     own = F.filter("blocks", lambda b: ~F.arrays_overlap(b["within"], template))
     return (
-        found.join(template_containers(found), "_host", "left")
+        found.join(templates, "_host", "left")
         .select("page_id", "url", F.transform(own, lambda b: b["text"]).alias("blocks"))
     )
