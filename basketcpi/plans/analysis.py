@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketcpi.operators import analysis as A
 from basketcpi.operators import baskets as B
 from basketcpi.operators import prices as P
+from basketcpi.operators import segments as S
 from basketcpi.operators import transactions as T
 from basketcpi.plans import common
 from basketcpi.plans.common import INDEX_CTE, PRICES_CTE, WEIGHTS_CTE
@@ -85,6 +86,19 @@ def late_spend_estimate(spark: SparkSession, folder: str, cutoff: str = "2024-07
     return A.late_spend_estimate(purchases, cutoff)
 
 
+def spending_segments(spark: SparkSession, folder: str, store: TableStore | None = None) -> DataFrame:
+    """Users sorted into eight typical spending mixes.
+
+    Each segment's size and mean shares are stored as ``spending_segment_profiles``.
+    """
+    store = store or common.warehouse(spark)
+    mixes = common.materialized(spark, S.spending_mix(common.bucketed(spark, folder)), "spending_mix")
+    assigned = S.assign_segments(mixes, S.mix_centres(mixes))
+    profiles = common.materialized(spark, S.segment_profiles(assigned), "segment_profiles")
+    store.write(profiles.drop("_nearest"), "spending_segment_profiles")
+    return S.spending_segments(assigned, profiles)
+
+
 _YEARLY_CTE = r"""
 yearly AS (
   SELECT n.category, n.month, n.cpi_index AS p, b.cpi_index AS q
