@@ -8,6 +8,7 @@ from basketcpi.operators import analysis as A
 from basketcpi.operators import baskets as B
 from basketcpi.operators import prices as P
 from basketcpi.operators import segments as S
+from basketcpi.operators import tickets as K
 from basketcpi.operators import transactions as T
 from basketcpi.plans import common
 from basketcpi.plans.common import INDEX_CTE, PRICES_CTE, WEIGHTS_CTE
@@ -99,6 +100,11 @@ def spending_segments(spark: SparkSession, folder: str, store: TableStore | None
     return S.spending_segments(assigned, profiles)
 
 
+def ticket_inflation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether people's own purchases get dearer faster than official prices."""
+    return K.ticket_inflation(common.bucketed(spark, folder), common.cpi_norm(spark, folder))
+
+
 _YEARLY_CTE = r"""
 yearly AS (
   SELECT n.category, n.month, n.cpi_index AS p, b.cpi_index AS q
