@@ -61,26 +61,25 @@ COHORT_QUANTILES = (0.1, 0.25, 0.5, 0.75, 0.9)
 COHORT_QUANTILE_NAMES = ("p10", "p25", "median", "p75", "p90")
 
 
-def index_by_cohort(index: DataFrame, headline: DataFrame, accuracy: int = 10000) -> DataFrame:
+def index_by_cohort(index: DataFrame, headline: DataFrame) -> DataFrame:
     """Distribution of the personal index by base-month cohort and month, beside the headline.
 
     ``index`` carries each user's ``base_month`` beside the index (see
     ``personal_index_with_base``), so cohorts cost no second pass. For every
     cohort and index month: how many users have an index, their mean, the
     quantiles in :data:`COHORT_QUANTILES`, the headline value, the mean gap to
-    the headline and the share of users above it. Quantiles come from
-    ``percentile_approx``: its sketch has a fixed size whatever the cohort's
-    size, merges map-side before the shuffle, and is exact while a group has
-    fewer values than ``accuracy``.
+    the headline and the share of users above it. Quantiles are exact: Spark
+    counts users per distinct value, map-side first, and index values have two
+    decimals, so the counts stay small whatever the cohort's size.
     """
     head = headline.select("month", F.col("cpi_index").alias("headline_cpi"))
     rows = index.withColumnRenamed("base_month", "cohort").join(head, "month", "left")
     gap = F.col("personal_cpi") - F.col("headline_cpi")
-    quantiles = F.percentile_approx("personal_cpi", list(COHORT_QUANTILES), accuracy)
+    quantiles = [F.expr(f"percentile_disc({q}) WITHIN GROUP (ORDER BY personal_cpi)") for q in COHORT_QUANTILES]
     grouped = rows.groupBy("cohort", "month").agg(
         F.count("*").cast("int").alias("users"),
         F.avg("personal_cpi").alias("mean_cpi"),
-        quantiles.alias("_q"),
+        *[q.alias(name) for q, name in zip(quantiles, COHORT_QUANTILE_NAMES, strict=True)],
         F.first("headline_cpi", ignorenulls=True).alias("headline_cpi"),
         F.avg(gap).alias("mean_gap"),
         F.avg(F.when(F.col("headline_cpi").isNotNull(), (gap > 0).cast("double"))).alias("share_above_headline"),
@@ -90,7 +89,7 @@ def index_by_cohort(index: DataFrame, headline: DataFrame, accuracy: int = 10000
         "month",
         "users",
         "mean_cpi",
-        *[F.col("_q")[i].alias(name) for i, name in enumerate(COHORT_QUANTILE_NAMES)],
+        *COHORT_QUANTILE_NAMES,
         "headline_cpi",
         "mean_gap",
         "share_above_headline",
