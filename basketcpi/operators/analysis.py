@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from basketcpi.functions import month_of, round_half_away
 from basketcpi.operators import baskets as B
 from basketcpi.operators import index as I
+from basketcpi.operators.forecast import fit_partitions
 from basketcpi.taxonomy import BUCKET_COLUMNS, BUCKETS
 
 
@@ -41,17 +42,24 @@ def spend_growth_split(weights: DataFrame, cpi_norm: DataFrame) -> DataFrame:
     """The yearly change of spending per user and bucket, split into a price and a volume effect.
 
     A month counts when the user was active in it and 12 months earlier. A
-    bucket found on one side only has no spend on the other. The years are laid
-    side by side by moving the earlier one forward and adding up, so no bucket
+    bucket found on one side only has no spend on the other. Each row counts in
+    its own month and as the earlier side of the month a year later, so no bucket
     needs a match. Effects are null where the bucket is unpriced in either month.
+
+    Everything after the exchange by user runs in one task per partition. Their
+    number is set, since adaptive execution would merge them by their compressed
+    size, which is a small part of what sums and sorts hold in memory.
     """
-    spend = weights.groupBy("cc_num", "month", "category").agg(F.sum("spend").alias("spend"))
     none = F.lit(0.0)
-    both = spend.withColumn("spend_before", none).unionByName(
-        spend.select("cc_num", F.add_months("month", 12).alias("month"), "category", none.alias("spend"), F.col("spend").alias("spend_before"))
+    years = F.array(
+        F.struct("month", "spend", none.alias("spend_before")),
+        F.struct(F.add_months("month", 12).alias("month"), none.alias("spend"), F.col("spend").alias("spend_before")),
     )
+    spend = weights.select("cc_num", "month", "category", "spend").repartition(fit_partitions(weights), "cc_num")
     month = Window.partitionBy("cc_num", "month")
-    sides = both.groupBy("cc_num", "month", "category").agg(F.sum("spend").alias("spend"), F.sum("spend_before").alias("spend_before"))
+    sides = spend.select("cc_num", "category", F.inline(years)).groupBy("cc_num", "month", "category").agg(
+        F.sum("spend").alias("spend"), F.sum("spend_before").alias("spend_before")
+    )
     # Only positive amounts are spend, so an active month has a positive total.
     active = sides.withColumns({"_now": F.max("spend").over(month), "_before": F.max("spend_before").over(month)})
     ratio = F.col("cpi_index") / F.col("cpi_before")

@@ -45,6 +45,16 @@ def test_growth_splits_into_price_and_volume(spark, norm):
         ("a", D(2021, 1, 1), "Other", 0.0, 10.0, -0.5, -9.5)]
 
 
+def test_growth_is_not_merged_into_few_tasks(spark, norm):
+    # Made-up users whose rows are so few that adaptive execution would give them all to one task.
+    weights = spark.range(400).selectExpr(
+        "string(id % 100) AS cc_num", "make_date(int(2020 + id % 2), 1, 1) AS month", "if(id < 200, 'Other', 'Groceries') AS category", "1.0D AS spend"
+    )
+    weights = weights.unionByName(weights.withColumn("month", F.add_months("month", 12)))
+    users = A.spend_growth_split(weights, norm).select("cc_num", F.spark_partition_id().alias("task")).distinct().collect()
+    assert len({r["cc_num"] for r in users}) == len(users) == 100 and len({r["task"] for r in users}) == 8
+
+
 def test_regions_pool_their_cards(spark, norm):
     bought = [("NY", "1", D(2020, 1, 1), "Groceries", 30.0), ("NY", "2", D(2020, 1, 5), "Other", 10.0), ("NY", "1", D(2021, 1, 2), "Other", 1.0),
               (None, "1", D(2021, 1, 2), "Groceries", 1.0), (None, "nan", D(2021, 1, 2), "Groceries", 1.0), (None, "nan", D(2021, 1, 3), "Groceries", 1.0)]
