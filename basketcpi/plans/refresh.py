@@ -202,26 +202,38 @@ SPEND_GROUP = ("cc_num", "month", "category", "detail_category")
 SPEND = "cc_num string, month date, category string, detail_category string, spend double"
 INDEX = "cc_num string, month date, personal_cpi double"
 FORECAST = "cc_num string, month date, forecast double, lower double, upper double, method string"
-SPEND_LOG = "monthly_weights_changes"
+SPEND_LOG = "monthly_weights_additions"
 INDEX_LOG = "personal_index_changes"
 FORECAST_LOG = "personal_forecast_changes"
 # Refreshes after which the changed tables are written whole again.
 SNAPSHOT_EVERY = 20
 
 
-def current_spend(store: TableStore) -> DataFrame:
-    """Spend per user, month and detail category over all rows so far."""
-    return current(store, "monthly_weights", SPEND_LOG, SPEND_GROUP, SPEND)
+def current_spend(store: TableStore, users: DataFrame | None = None) -> DataFrame:
+    """Spend per user, month and detail category over all rows so far, of everyone or of ``users``.
+
+    Batches log what they add to a group, so the rows of a group add up.
+    """
+    spark = store.spark
+    empty = spark.createDataFrame([], SPEND)
+    rows = store.read("monthly_weights").select(*empty.columns) if store.exists("monthly_weights") else empty
+    added = store.parts_since(SPEND_LOG, "monthly_weights")
+    if added:
+        rows = rows.unionByName(spark.read.schema(empty.schema).parquet(*added))
+    if users is not None:
+        rows = T.for_users(rows, users)
+    # Dealt by user, the rows also lie right for the weights and the index.
+    return rows.repartition("cc_num").groupBy(*SPEND_GROUP).agg(F.sum("spend").alias("spend")) if added else rows
 
 
-def current_index(store: TableStore) -> DataFrame:
-    """``personal_index`` over all rows so far."""
-    return current(store, "personal_index", INDEX_LOG, ("cc_num", "month"), INDEX)
+def current_index(store: TableStore, users: DataFrame | None = None) -> DataFrame:
+    """``personal_index`` over all rows so far, of everyone or of ``users``."""
+    return current(store, "personal_index", INDEX_LOG, ("cc_num", "month"), INDEX, users)
 
 
-def current_forecast(store: TableStore) -> DataFrame:
-    """``personal_forecast`` for the index as of the last forecast refresh."""
-    return current(store, "personal_forecast", FORECAST_LOG, ("cc_num", "month"), FORECAST)
+def current_forecast(store: TableStore, users: DataFrame | None = None) -> DataFrame:
+    """``personal_forecast`` for the index as of the last forecast refresh, of everyone or of ``users``."""
+    return current(store, "personal_forecast", FORECAST_LOG, ("cc_num", "month"), FORECAST, users)
 
 
 def current_table(store: TableStore, name: str) -> DataFrame:
@@ -249,10 +261,10 @@ def refresh_index(
 ) -> DataFrame:
     """Append a batch of cleaned transactions and log the index rows it changes.
 
-    The batch goes to ``transactions_raw`` and ``transactions``, and the new
-    totals of the spend groups it adds to go to a log beside
-    ``monthly_weights``. Each user with a new purchase is then restated from all
-    of their totals, since a late purchase can move the base month. Users whose
+    The batch goes to ``transactions_raw`` and ``transactions``, and what it
+    adds to spend groups goes to a log beside ``monthly_weights``. Each user
+    with a new purchase is then restated from all of their
+    spend, since a late purchase can move the base month. Users whose
     index differs go to the log ``personal_index_changes`` with their whole new
     index, a month they lost with a null value; nobody else's rows are written.
 
@@ -262,17 +274,11 @@ def refresh_index(
     store.append_part(new_clean, "transactions_raw", batch_id)
     batch = store.read_parts("transactions_raw", schemas.TRANSACTIONS_RAW, only=[batch_id])
     store.append_part(T.categorize(T.positive_spend(batch), codes), "transactions", batch_id)
-    added = B.monthly_spend(T.categorize_with_bucket(T.positive_spend(batch), codes))
-    if not store.has_part(SPEND_LOG, batch_id):
-        before = current_spend(store)
-        groups = added.select(*SPEND_GROUP)
-        met = reduce(lambda a, b: a & b, (before[c].eqNullSafe(groups[c]) for c in SPEND_GROUP))
-        totals = before.join(groups, met, "left_semi").unionByName(added).groupBy(*SPEND_GROUP).agg(F.sum("spend").alias("spend"))
-        store.append_part(totals, SPEND_LOG, batch_id)
+    store.append_part(B.monthly_spend(T.categorize_with_bucket(T.positive_spend(batch), codes)), SPEND_LOG, batch_id)
     if not store.has_part(INDEX_LOG, batch_id):
         touched = store.read_parts(SPEND_LOG, only=[batch_id]).select("cc_num").distinct()
-        fresh = I.personal_index(B.monthly_weights(T.for_users(current_spend(store), touched)), norm)
-        store.append_part(changes(T.for_users(current_index(store), touched), fresh, ("cc_num", "month")), INDEX_LOG, batch_id)
+        fresh = I.personal_index(B.monthly_weights(current_spend(store, touched)), norm)
+        store.append_part(changes(current_index(store, touched), fresh, ("cc_num", "month")), INDEX_LOG, batch_id)
         if len(store.parts_since(INDEX_LOG, "personal_index")) >= snapshot_every:
             write_snapshot(store)
     return store.read_parts(INDEX_LOG, only=[batch_id])
@@ -286,8 +292,8 @@ def refresh_forecasts(store: TableStore, changed: DataFrame, batch_id: str) -> N
     """
     if not store.has_part(FORECAST_LOG, batch_id):
         users = changed.select("cc_num").distinct()
-        fresh = FC.forecast_all_users(T.for_users(current_index(store), users))
-        store.append_part(changes(T.for_users(current_forecast(store), users), fresh, ("cc_num", "month")), FORECAST_LOG, batch_id)
+        fresh = FC.forecast_all_users(current_index(store, users))
+        store.append_part(changes(current_forecast(store, users), fresh, ("cc_num", "month")), FORECAST_LOG, batch_id)
 
 
 def _split_by_landing(spark: SparkSession, folder: str, cutoff: str) -> tuple[DataFrame, DataFrame]:

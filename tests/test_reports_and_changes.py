@@ -73,6 +73,8 @@ def test_changes_rebuild_the_table(spark, tmp_path):
     store.append_part(found, "log", "z")
     store.append_part(changes(new, old, ("k", "m")), "log", "a")
     assert sorted(map(tuple, current(store, "t", "log", ("k", "m"), schema).collect())) == sorted(map(tuple, old.collect()))
+    # The changed keys grow with the table, so they are not collected to be sent to every task.
+    assert "Broadcast" not in current(store, "t", "log", ("k", "m"), schema)._jdf.queryExecution().executedPlan().toString()
 
 
 def test_quarterly_changes_lead_to_the_whole_index(spark):
