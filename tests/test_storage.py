@@ -4,6 +4,7 @@ import csv
 import os
 import tempfile
 
+from basketcpi.operators import baskets as B
 from basketcpi.plans import refresh as RF
 from basketcpi.sources import inputs
 from basketcpi.sources.csv_files import read_transactions_csv
@@ -89,7 +90,11 @@ def test_incremental_refresh_is_idempotent_and_resumes_between_writes(spark):
     assert _index_rows(RF.current_index(clean)) == expected
     assert clean.read("transactions_raw").count() == before.count() + after.count()
 
-    # A run stopped after the batch's spend totals were logged, before the index was.
+    # Spend of all batches is shuffled once on its way to the weights.
+    plan = B.monthly_weights(RF.current_spend(clean))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+    # A run stopped after the batch's spend was logged, before the index was.
     stopped = TableStore(spark, tempfile.mkdtemp(prefix="stopped-"))
     RF.refresh_index(stopped, before, codes, norm, "first")
     stopped.append_part(after, "transactions_raw", "second")
