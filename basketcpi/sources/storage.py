@@ -25,6 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 _SUCCESS = "_SUCCESS"
 _VERSION_PREFIX = "v="
 _PART_PREFIX = "part="
+# Card numbers, times and amounts, most of what is stored, shrink far more than with Spark's default.
+_COMPRESSION = "zstd"
 
 
 def _token(leaf: str) -> str:
@@ -91,7 +93,7 @@ class TableStore:
         """
         tag = f"{run_id}.{new_token()}" if run_id else new_token()
         path = f"{self.root}/{name}/{_VERSION_PREFIX}{tag}"
-        writer = df.write.mode("errorifexists")
+        writer = df.write.mode("errorifexists").option("compression", _COMPRESSION)
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
@@ -131,7 +133,8 @@ class TableStore:
         """
         if self.has_part(name, part_id):
             return False
-        df.write.mode("errorifexists").parquet(f"{self.root}/{name}/{_PART_PREFIX}{part_id}.{new_token()}")
+        writer = df.write.mode("errorifexists").option("compression", _COMPRESSION)
+        writer.parquet(f"{self.root}/{name}/{_PART_PREFIX}{part_id}.{new_token()}")
         return True
 
     def read_parts(self, name: str, schema=None, only: Iterable[str] | None = None) -> DataFrame:

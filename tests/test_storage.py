@@ -3,6 +3,9 @@
 import csv
 import os
 import tempfile
+from glob import glob
+
+from pyspark.sql import functions as F
 
 from basketcpi.operators import baskets as B
 from basketcpi.plans import refresh as RF
@@ -30,6 +33,16 @@ def test_parts_are_added_once(spark):
     assert store.read_parts("log", only=["b2"]).count() == 2
 
 
+def test_stored_ids_take_little_more_than_they_hold(spark):
+    # Made-up ids of 32 hexadecimal digits, which hold 16 bytes each.
+    ids = spark.range(20_000).select(F.md5(F.col("id").cast("string")).alias("id"))
+    store = TableStore(spark, tempfile.mkdtemp(prefix="small-"))
+    store.write(ids, "t")
+    store.append_part(ids, "log", "b1")
+    for name in ("t", "log"):
+        assert sum(map(os.path.getsize, glob(f"{store.root}/{name}/*/*.parquet"))) < 1.3 * 16 * 20_000
+
+
 def test_refresh_resumes_after_a_stop(spark):
     folder = data_dir("sf0.001")
     whole = TableStore(spark, tempfile.mkdtemp(prefix="whole-"))
